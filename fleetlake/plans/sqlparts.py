@@ -22,3 +22,13 @@ def duck_vehicle_key(x: str) -> str:
 
 def duck_utc(x: str) -> str:
     return f"timezone('UTC', {x})"
+
+
+def duck_crc32(x: str) -> str:
+    """CRC-32 (IEEE, reflected polynomial 0xEDB88320) of ASCII text, as decimal text."""
+    step = "xor((c >> 1), (CASE WHEN (c & 1) = 1 THEN 3988292384 ELSE 0 END))"
+    return (
+        f"CAST(xor(list_reduce(list_prepend(4294967295::BIGINT, list_transform(string_split({x}, ''), "
+        f"lambda ch: ord(ch)::BIGINT)), lambda acc, x: list_reduce(list_prepend(xor(acc, x), "
+        f"[0,0,0,0,0,0,0,0]::BIGINT[]), lambda c, z: {step})), 4294967295) AS VARCHAR)"
+    )
