@@ -54,7 +54,7 @@ def latest_with_ties(df: DataFrame, keys: Sequence[str], order_col: str) -> Data
     equi-join on (keys, maximum), which spreads a hot key over its values.
     """
     tops = df.groupBy(*keys).agg(F.max(order_col).alias(order_col))
-    return df.join(tops, on=[*keys, order_col], how="left_semi")
+    return df.join(tops, on=[*keys, order_col], how="left_semi").select(*df.columns)
 
 
 def next_row_values(
