@@ -149,9 +149,18 @@ class PartitionedTable:
         """
         touched = self.touched(changed).checkpoint()
         part = self.read().join(touched, self.partition_by, "left_semi")
-        new = transform(part).checkpoint()
-        self.replace_partitions(new)
-        emptied = touched.join(self.touched(new), self.partition_by, "left_anti")
+        self.replace_touched(touched, transform(part))
+
+    def replace_touched(self, touched: DataFrame, content: DataFrame) -> None:
+        """Make ``content`` the whole content of the ``touched`` partitions.
+
+        ``content`` is materialized first, since it is usually computed from
+        the table itself; touched partitions it leaves empty are dropped.
+        """
+        touched = touched.select(*self.partition_by).distinct().checkpoint()
+        content = content.checkpoint()
+        self.replace_partitions(content)
+        emptied = touched.join(self.touched(content), self.partition_by, "left_anti")
         if emptied.limit(1).count():
             self.drop_partitions(emptied)
 
