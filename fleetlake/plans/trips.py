@@ -140,13 +140,13 @@ def enrich_points_from_trips(trip_points: DataFrame, trip_summaries: DataFrame)
 def harmonize_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Harmonized trips, written partitioned by source and load date."""
     df = harmonize_trips(session.table(spark, tables_dir, "trip_summaries"))
-    return write_and_read(df, session.fresh_path(spark, "harmonized_trips"), ["source", "load_dt"])
+    return write_and_read(df, session.fresh_path(spark, "harmonized_trips"), ["source", "load_dt"], read_written=False)
 
 
 def harmonize_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Harmonized points, written partitioned by source and load hour."""
     df = harmonize_points(session.table(spark, tables_dir, "trip_points"))
-    return write_and_read(df, session.fresh_path(spark, "harmonized_points"), ["source", "load_hr_ts"])
+    return write_and_read(df, session.fresh_path(spark, "harmonized_points"), ["source", "load_hr_ts"], read_written=False)
 
 
 def trip_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

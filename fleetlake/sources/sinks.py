@@ -36,9 +36,19 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
-    """Write a table and return it read back (which also cuts the lineage)."""
+def write_and_read(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite", read_written: bool = True
+) -> DataFrame:
+    """Write a table and return its rows.
+
+    By default the rows are read back from the written table, which also cuts
+    the lineage. With ``read_written=False`` the computed rows are returned
+    instead: for tables with thousands of small partitions (hourly folders)
+    listing them again costs more than recomputing the rows.
+    """
     write_table(df, path, mode=mode, partition_by=partition_by)
+    if not read_written:
+        return df
     return read_back(df.sparkSession, path, df)
 
 
