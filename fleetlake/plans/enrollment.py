@@ -471,3 +471,42 @@ SELECT vehicle_id, instance_id, load_dt AS eff_date, {', '.join(LEGACY_TRACKED)}
   CASE WHEN lead(load_dt) OVER w IS NULL THEN 'Y' ELSE 'N' END AS current_flag
 FROM v WINDOW w AS (PARTITION BY vehicle_id, instance_id ORDER BY load_dt, {_NF})
 """
+
+
+# ---------------------------------------------------------------- nested enrollment messages
+
+AUTO_ENROLLMENT_DDL = (
+    "vehicle STRUCT<vin: STRING>, device STRUCT<id: STRING>, vendor STRING, state STRING, eventTime BIGINT, "
+    "programs ARRAY<STRUCT<collectionId: STRING, programStatus: STRING, collectionStatus: STRING, programType: STRING, "
+    "effectiveDate: STRING, term: STRUCT<begin: STRING, end: STRING>>>"
+)
+UNBOUNDED_BEGIN = "1000-01-01"
+
+
+def flatten_auto_enrollment(messages: DataFrame) -> DataFrame:
+    """Vehicle enrollment messages to one row per program. Absent term dates
+    become sentinels (1000-01-01, 9999-12-31); a term beginning after it ends
+    is dropped. A message without programs keeps one row of null program fields."""
+    from fleetlake.functions.columns import from_epoch_millis, unwrap_payload
+
+    doc = F.from_json(unwrap_payload(F.col("value")), AUTO_ENROLLMENT_DDL)
+    m = messages.select("topic", "partition", "offset", doc.alias("d"))
+    p = m.select("topic", "partition", "offset", "d", F.explode_outer("d.programs").alias("p"))
+    begin = F.coalesce(F.try_to_date(F.col("p.term.begin")), date_lit(UNBOUNDED_BEGIN))
+    end = F.coalesce(F.try_to_date(F.col("p.term.end")), date_lit(OPEN_HISTORY_DATE))
+    out = p.select(
+        "topic", "partition", "offset",
+        F.trim("d.vehicle.vin").alias("vehicle_id"),
+        F.col("d.device.id").alias("device_id"),
+        F.col("d.vendor").alias("vendor"),
+        F.col("d.state").alias("state"),
+        from_epoch_millis(F.col("d.eventTime")).alias("event_ts"),
+        F.col("p.collectionId").alias("collection_id"),
+        F.col("p.programStatus").alias("program_status"),
+        F.col("p.collectionStatus").alias("collection_status"),
+        F.col("p.programType").alias("program_type"),
+        F.try_to_date(F.col("p.effectiveDate")).alias("effective_date"),
+        begin.alias("term_begin"),
+        end.alias("term_end"),
+    )
+    return out.where(F.col("term_begin") <= F.col("term_end"))
