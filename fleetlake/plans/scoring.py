@@ -297,7 +297,7 @@ def daily_score_extract_job(spark: SparkSession, tables_dir: str, as_of: str | N
     from fleetlake.sources.sinks import write_and_read
 
     out = write_and_read(daily_score_extract(session.table(spark, tables_dir, "model_scores"), d), session.fresh_path(spark, "score_extract"))
-    export_text(out.orderBy("vehicle_id"), "record", session.fresh_path(spark, "score_extract_file"))
+    export_text(out, "record", session.fresh_path(spark, "score_extract_file"), order_by=["vehicle_id"])
     return out
 
 

@@ -57,6 +57,14 @@ def export_csv(df: DataFrame, path: str, drop: Sequence[str] = ()) -> None:
     df.drop(*drop).write.mode("overwrite").option("header", True).csv(path)
 
 
-def export_text(df: DataFrame, col: str, path: str) -> None:
-    """One line per row from a text column (e.g. fixed-width records), one file."""
-    df.select(F.col(col).alias("value")).coalesce(1).write.mode("overwrite").text(path)
+def export_text(df: DataFrame, col: str, path: str, order_by: Sequence[str] = ()) -> None:
+    """One line per row from a text column (e.g. fixed-width records), in one file.
+
+    The rows are computed in parallel and only moved to one task for the final
+    write (``repartition(1)``, not ``coalesce(1)``, which would pull the whole
+    computation into that task).
+    """
+    out = df.repartition(1)
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
+    out.select(F.col(col).alias("value")).write.mode("overwrite").text(path)
