@@ -72,3 +72,26 @@ def key_fields(
     out = out.withColumn("row_hash", F.xxhash64(F.struct(*[F.col(c) for c in row_cols])).cast("string"))
     all_cols = [c for c in df.columns] + ["_key", "_key_id", "row_hash"]
     return out.withColumn("_id", F.xxhash64(F.struct(*[F.col(c) for c in all_cols])).cast("string"))
+
+
+@dataclass(frozen=True)
+class Conform:
+    """How one target column is made: from a source expression (or absent), cast
+    to a type, with a default for nulls."""
+
+    name: str
+    type: str
+    source: str | None = None
+    default: object | None = None
+
+
+def conform(df: DataFrame, mapping: Sequence[Conform]) -> DataFrame:
+    """Rename, cast (a failed cast is null), default, and fill absent columns
+    with typed nulls - one feed's rows in the common shape."""
+    cols = []
+    for m in mapping:
+        value = F.expr(m.source).try_cast(m.type) if m.source else F.lit(None).cast(m.type)
+        if m.default is not None:
+            value = F.coalesce(value, F.lit(m.default).cast(m.type))
+        cols.append(value.alias(m.name))
+    return df.select(*cols)

@@ -68,3 +68,27 @@ def export_text(df: DataFrame, col: str, path: str, order_by: Sequence[str] = ()
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     out.select(F.col(col).alias("value")).write.mode("overwrite").text(path)
+
+
+class SchemaChangeError(ValueError):
+    """A write would add columns to a table that does not accept new ones."""
+
+
+def append_with_schema(df: DataFrame, path: str, evolve: bool) -> None:
+    """Append to a Parquet table, accepting new columns (``evolve``, as the stage
+    layer does) or rejecting them (the raw layer). Readers of an evolving table
+    use ``mergeSchema``."""
+    spark = df.sparkSession
+    try:
+        existing = spark.read.option("mergeSchema", True).parquet(path).schema
+    except Exception:
+        existing = None
+    if existing is not None:
+        known = {f.name.lower() for f in existing.fields}
+        added = [c for c in df.columns if c.lower() not in known]
+        if added and not evolve:
+            raise SchemaChangeError(f"new columns {added} are not accepted by {path}")
+        missing = [f for f in existing.fields if f.name not in df.columns]
+        for f in missing:
+            df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
+    df.write.mode("append").parquet(path)
