@@ -57,7 +57,7 @@ def scan_partitioned(spark: SparkSession, path: str, spec: PartitionSpec, as_of:
     when the terms name partition columns and pushes the rest to the Parquet
     reader. A null in a tested column excludes the row.
     """
-    return spark.read.parquet(path).where(F.coalesce(spec.predicate(as_of), F.lit(False)))
+    return spark.read.parquet(path).where(spec.predicate(as_of))
 
 
 def key_fields(
