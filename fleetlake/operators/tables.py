@@ -109,11 +109,13 @@ class PartitionedTable:
 
     @classmethod
     def create(cls, df: DataFrame, path: str, partition_by: Sequence[str], files_per_partition: int | None = None) -> "PartitionedTable":
-        out = df
         if files_per_partition:
-            out = out.repartition(files_per_partition * 8)
+            salt = F.floor(F.rand(17) * files_per_partition)
+            out = df.repartition(*[F.col(c) for c in partition_by], salt)
         else:
-            out = out.hint("rebalance", *partition_by)
+            from fleetlake.sources.sinks import write_layout
+
+            out = write_layout(df, partition_by)
         out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return cls(df.sparkSession, path, list(partition_by), owned=True, schema=df.schema)
 
@@ -137,8 +139,10 @@ class PartitionedTable:
         staging = f"{self.path.rstrip('/')}_staging_{id(new_content)}"
         new_content.write.mode("overwrite").partitionBy(*self.partition_by).parquet(staging)
         staged = self.spark.read.schema(new_content.schema).parquet(staging).select(*new_content.columns)
+        from fleetlake.sources.sinks import write_layout
+
         (
-            staged.hint("rebalance", *self.partition_by).write.mode("overwrite")
+            write_layout(staged, self.partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.path)
         )
 

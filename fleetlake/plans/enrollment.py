@@ -105,6 +105,8 @@ def trips_in_enrollment_terms(harmonized: DataFrame, events: DataFrame, legacy:
     """Each trip with the event-log terms containing its date; else the newest
     legacy terms containing it; else one row with null term fields."""
     t = usable_trips(harmonized).select("trip_id", "source", F.col("vehicle_key").alias("vehicle_id"), "trip_date")
+    session.shared_dir(t.sparkSession)
+    t = t.checkpoint()
     primary = events.where(F.col("term_begin").isNotNull() & F.col("term_end").isNotNull()).select(
         F.trim("vehicle_id").alias("t_vehicle"), F.col("collection_id").alias("term_id"), "term_begin", "term_end"
     ).distinct()

@@ -31,9 +31,12 @@ PURGE_SCOPE = ("2024-03-01 00:00:00", "2024-04-01 00:00:00")
 SNAPSHOT_RETENTION_DAYS = 7
 
 
-def _points_by_day(spark: SparkSession, tables_dir: str, name: str, files_per_partition: int | None = None) -> PartitionedTable:
+def _points_by_day(
+    spark: SparkSession, tables_dir: str, name: str, files_per_partition: int | None = None, by_source: bool = True
+) -> PartitionedTable:
     points = session.table(spark, tables_dir, "trip_points").withColumn("load_date", F.to_date("load_hr_ts"))
-    return PartitionedTable.create(points, session.fresh_path(spark, name), ["source", "load_date"], files_per_partition)
+    cols = ["source", "load_date"] if by_source else ["load_date"]
+    return PartitionedTable.create(points, session.fresh_path(spark, name), cols, files_per_partition)
 
 
 def fill_missing_event_end_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def fill_missing_event_end_job(spark: SparkSession, tables_dir: str) -> DataFram
 def delete_orphan_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points whose trip has no summary from the same source are deleted; only
     partitions holding such points are rewritten."""
-    t = _points_by_day(spark, tables_dir, "trip_points_orphans")
+    t = _points_by_day(spark, tables_dir, "trip_points_orphans", by_source=False)
     summaries = session.table(spark, tables_dir, "trip_summaries").select("trip_id", "source")
     orphans = delete_matching(t.read(), summaries, ["trip_id", "source"])
     t.rewrite(orphans, lambda part: delete_matching(part, summaries, ["trip_id", "source"], keep_matching=True))
@@ -70,7 +73,7 @@ def delete_old_snapshots_job(spark: SparkSession, tables_dir: str, as_of: str |
 
 def purge_duplicate_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the newest copy of each point within March loads; other loads are untouched."""
-    t = _points_by_day(spark, tables_dir, "trip_points_purge")
+    t = _points_by_day(spark, tables_dir, "trip_points_purge", by_source=False)
     lo, hi = (ts_lit(v) for v in PURGE_SCOPE)
     scope = (F.col("load_hr_ts") >= lo) & (F.col("load_hr_ts") < hi)
     order = [F.col("load_hr_ts").desc_nulls_last(), F.col("miles").desc_nulls_last(), F.col("speed").desc_nulls_last()]
@@ -92,7 +95,7 @@ def compact_partitions_job(spark: SparkSession, tables_dir: str, as_of: str | No
     """Compact yesterday's partitions (or those an expression selects) of a
     point table written with many small files; other partitions keep their files."""
     at = session.as_of(spark, as_of)
-    t = _points_by_day(spark, tables_dir, "trip_points_small_files", files_per_partition=4)
+    t = _points_by_day(spark, tables_dir, "trip_points_small_files", files_per_partition=3)
     selected = F.expr(expression) if expression else F.col("load_date") == F.date_sub(F.to_date(ts_lit(at)), 1)
     compact(t, selected)
     return t.read().select(*POINT_COLUMNS)

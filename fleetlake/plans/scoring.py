@@ -314,13 +314,16 @@ def driving_report_job(spark: SparkSession, tables_dir: str, as_of: str | None =
 
 
 def score_features_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
-    """Features for both programs."""
+    """Features for both programs; the per-vehicle enrollment and uptime tables
+    they share are computed once and checkpointed."""
     at = session.as_of(spark, as_of)
+    session.shared_dir(spark)
     trips = session.table(spark, tables_dir, "trip_summaries")
     integ = integrated_enrollment(
         session.table(spark, tables_dir, "auto_enrollment_events"), session.table(spark, tables_dir, "legacy_enrollment")
     )
-    up = _uptime(spark, tables_dir, at)
+    integ = integ.checkpoint()
+    up = _uptime(spark, tables_dir, at).checkpoint()
     return score_features(trips, integ, up, at, "STANDARD").unionByName(score_features(trips, integ, up, at, "EXTENDED"))
 
 
