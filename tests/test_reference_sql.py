@@ -40,3 +40,15 @@ def test_matches_reference(spark, request, which, module, job, sql):
 
     d = request.getfixturevalue(which)
     assert_same(getattr(module, job)(spark, d), duck(d, getattr(module, sql)))
+
+
+def test_second_replay_finds_nothing(spark, mid_dir):
+    from fleetlake import session
+
+    chlg = session.fresh_path(spark, "points_chlg_test")
+    first = reconcile.replay_missing_points_job(spark, mid_dir, changelog=chlg).count()
+    assert first > 0
+    assert reconcile.replay_missing_points_job(spark, mid_dir, changelog=chlg).count() == 0
+    trips_chlg = session.fresh_path(spark, "trips_chlg_test")
+    assert reconcile.replay_missing_trips_job(spark, mid_dir, changelog=trips_chlg).count() > 0
+    assert reconcile.replay_missing_trips_job(spark, mid_dir, changelog=trips_chlg).count() == 0
