@@ -40,6 +40,9 @@ __all__ = [
     "is_json_object",
     "hour_from_path",
     "ts_text",
+    "strip_leading_zeros",
+    "reorder_policy_number",
+    "fixed_width",
 ]
 
 # Sentinels of the warehouse: an unknown time, the open end of a device status
@@ -249,3 +252,28 @@ def hour_from_path(path: Column) -> Column:
     parts = [F.regexp_extract(path, _HOUR_FOLDERS, i) for i in range(1, 5)]
     text = F.concat(parts[0], F.lit("-"), parts[1], F.lit("-"), parts[2], F.lit(" "), parts[3], F.lit(":00:00"))
     return F.when(path.rlike(_HOUR_FOLDERS), F.try_to_timestamp(text))
+
+
+def strip_leading_zeros(col: Column) -> Column:
+    """Trimmed text without leading zeros (device ids compared across systems)."""
+    return F.regexp_replace(F.trim(col), "^0+", "")
+
+
+def reorder_policy_number(col: Column) -> Column:
+    """Policy numbers in the short layout (12th character blank) are rebuilt as
+    characters 1-4, 11, a blank, 8-10 and 5-7; others are trimmed."""
+    short = F.substring(col, 12, 1) == " "
+    rebuilt = F.concat(
+        F.substring(col, 1, 4), F.substring(col, 11, 1), F.lit(" "), F.substring(col, 8, 3), F.substring(col, 5, 3)
+    )
+    return F.when(short, rebuilt).otherwise(F.trim(col))
+
+
+def fixed_width(fields: list[tuple[Column, int, str, str]]) -> Column:
+    """A fixed-width record from (value, width, pad character, 'left' or 'right'
+    alignment) fields; nulls become padding and long values are cut to width."""
+    parts = []
+    for value, width, pad, align in fields:
+        text = F.coalesce(value.cast("string"), F.lit(""))
+        parts.append(F.lpad(text, width, pad) if align == "right" else F.rpad(text, width, pad))
+    return F.concat(*parts)
