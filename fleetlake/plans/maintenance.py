@@ -81,8 +81,7 @@ def purge_duplicate_points_job(spark: SparkSession, tables_dir: str) -> DataFram
             "driving", "idle", "stopped", "night", "plausible"]
     order += [F.col(c).desc_nulls_last() for c in rest]
     t.rewrite(t.read().where(scope), lambda part: purge_duplicates(part, ["trip_id", "utc_time"], order, scope))
-    cols = session.table(spark, tables_dir, "trip_points").columns
-    return t.read().select(*cols)
+    return t.read().select("trip_id", "vehicle_id", "source", "utc_time", "speed", "miles", "load_hr_ts")
 
 
 def repartition_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,12 +137,13 @@ _REST = ["vehicle_id", "device_id", "tzo", "latitude", "longitude", "too_gappy",
          "driving", "idle", "stopped", "night", "plausible"]
 
 PURGE_DUPLICATE_POINTS_SQL = f"""
+SELECT trip_id, vehicle_id, source, utc_time, speed, miles, load_hr_ts FROM (
 WITH s AS (SELECT * FROM trip_points WHERE timezone('UTC', load_hr_ts) >= TIMESTAMP '{PURGE_SCOPE[0]}' AND timezone('UTC', load_hr_ts) < TIMESTAMP '{PURGE_SCOPE[1]}'),
 k AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY trip_id, utc_time ORDER BY load_hr_ts DESC NULLS LAST,
   miles DESC NULLS LAST, speed DESC NULLS LAST, {', '.join(c + ' DESC NULLS LAST' for c in _REST)}) AS rn FROM s) WHERE rn = 1)
 SELECT * FROM k
 UNION ALL
-SELECT * FROM trip_points WHERE NOT (timezone('UTC', load_hr_ts) >= TIMESTAMP '{PURGE_SCOPE[0]}' AND timezone('UTC', load_hr_ts) < TIMESTAMP '{PURGE_SCOPE[1]}')
+SELECT * FROM trip_points WHERE NOT (timezone('UTC', load_hr_ts) >= TIMESTAMP '{PURGE_SCOPE[0]}' AND timezone('UTC', load_hr_ts) < TIMESTAMP '{PURGE_SCOPE[1]}'))
 """
 
 REPARTITION_POINTS_SQL = "SELECT trip_id, source, utc_time, miles, load_hr_ts, CAST(timezone('UTC', load_hr_ts) AS DATE) AS load_date FROM trip_points"
