@@ -100,7 +100,10 @@ class DeviceStatusStore:
         self._rewrite_timeline(vehicles)
 
     def _write_rows(self, rows: DataFrame, name: str, key: F.Column, batch_id: int) -> DataFrame:
-        out = rows.withColumn("key_bucket", _bucket(key))
+        """Store a batch's rows by key bucket, sorted by key inside each file so
+        that Parquet min/max statistics let later key lookups skip row groups."""
+        out = rows.withColumn("key_bucket", _bucket(key)).withColumn("_k", key)
+        out = out.repartition("key_bucket").sortWithinPartitions("_k").drop("_k")
         path = f"{self._path(name)}/batch_id={batch_id}"
         out.write.mode("overwrite").partitionBy("key_bucket").parquet(path)
         return self.spark.read.parquet(self._path(name))
