@@ -46,8 +46,13 @@ def compare_counts(trip_summaries: DataFrame, trip_points: DataFrame) -> DataFra
 
 def point_miles(trip_points: DataFrame) -> DataFrame:
     """Per trip: correct miles (sum over distinct seconds of the mean of their
-    copies), largest vehicle id and first point time. Two partial aggregates."""
-    per_second = trip_points.groupBy("trip_id", "utc_time").agg(
+    copies), largest vehicle id and first point time.
+
+    Points are clustered by trip once; the per-second and per-trip aggregates
+    both run inside that clustering (copies of a point are few, so a map-side
+    pre-aggregation before the shuffle would save little).
+    """
+    per_second = trip_points.repartition("trip_id").groupBy("trip_id", "utc_time").agg(
         F.avg("miles").alias("_m"), F.max("vehicle_id").alias("_v")
     )
     return per_second.groupBy("trip_id").agg(
