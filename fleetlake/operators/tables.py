@@ -136,15 +136,18 @@ class PartitionedTable:
         and read back from there, so the table is never read and overwritten
         by the same job.
         """
-        staging = f"{self.path.rstrip('/')}_staging_{id(new_content)}"
-        new_content.write.mode("overwrite").partitionBy(*self.partition_by).parquet(staging)
-        staged = self.spark.read.schema(new_content.schema).parquet(staging).select(*new_content.columns)
+        import uuid
+
         from fleetlake.sources.sinks import write_layout
 
+        staging = f"{self.path.rstrip('/')}_staging_{uuid.uuid4().hex}"
+        new_content.write.mode("overwrite").partitionBy(*self.partition_by).parquet(staging)
+        staged = self.spark.read.schema(new_content.schema).parquet(staging).select(*new_content.columns)
         (
             write_layout(staged, self.partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.path)
         )
+        self._remove(staging)
 
     def rewrite(self, changed: DataFrame, transform) -> None:
         """Apply ``transform`` to the partitions holding ``changed`` rows and replace them.
@@ -168,15 +171,34 @@ class PartitionedTable:
         if emptied.limit(1).count():
             self.drop_partitions(emptied)
 
+    def _remove(self, path: str) -> None:
+        """Delete a folder this object created in this run (staging output)."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
     def drop_partitions(self, values: DataFrame) -> None:
-        """Remove whole partitions (``values`` holds their partition values)."""
+        """Empty whole partitions (``values`` holds their partition values).
+
+        A table created by this run has the partition folders removed; any
+        other table gets each partition overwritten with an empty file, so no
+        folder of a caller's table is deleted.
+        """
+        rows = values.select(*self.partition_by).distinct().collect()
         if not self.owned:
-            raise PermissionError("partitions are only dropped from tables created by this run")
+            data_schema = [f for f in self.read().schema.fields if f.name not in self.partition_by]
+            from pyspark.sql.types import StructType
+
+            empty = self.spark.createDataFrame([], StructType(data_schema))
+            for row in rows:
+                sub = "/".join(f"{c}={_partition_text(row[c])}" for c in self.partition_by)
+                empty.coalesce(1).write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/{sub}")
+            return
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         base = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = base.getFileSystem(conf)
-        for row in values.select(*self.partition_by).distinct().collect():
+        for row in rows:
             sub = "/".join(f"{c}={_partition_text(row[c])}" for c in self.partition_by)
             fs.delete(jvm.org.apache.hadoop.fs.Path(base, sub), True)
 

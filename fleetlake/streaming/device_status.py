@@ -71,7 +71,7 @@ class DeviceStatusStore:
         return self.spark.read.parquet(path)
 
     def _table(self, name: str, like: DataFrame) -> PartitionedTable:
-        return PartitionedTable(self.spark, self._path(name), ["vehicle_bucket"], owned=True, schema=like.schema)
+        return PartitionedTable(self.spark, self._path(name), ["vehicle_bucket"], owned=False, schema=like.schema)
 
     # -- one micro-batch -------------------------------------------------
 

@@ -74,3 +74,17 @@ def test_upsert_laws(spark, small_dir):
             assert r["first_effective_ts"] == t[r["vehicle_id"]]["first_effective_ts"]
     job = dimensions.upsert_vehicle_dimension_job(spark, small_dir)
     assert normalize(job.collect()) == normalize(once.select(*job.columns).collect())
+
+
+def test_emptied_partitions_of_a_given_table(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from fleetlake.operators.tables import PartitionedTable
+
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id INT, part STRING")
+    path = session.fresh_path(spark, "given_table")
+    df.write.partitionBy("part").parquet(path)
+    t = PartitionedTable(spark, path, ["part"], owned=False, schema=df.schema)
+    t.rewrite(df.where("part = 'a'"), lambda part: part.where(F.lit(False)))
+    assert sorted(r["id"] for r in t.read().collect()) == [3]
+    assert os.path.isdir(os.path.join(session.local_path(path), "part=a"))
