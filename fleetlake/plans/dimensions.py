@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake import session
 from fleetlake.functions.columns import NOKEY, SENTINEL_TS, strict_vin, ts_lit, vehicle_key
-from fleetlake.operators.joins import bounded_broadcast, salted_join
+from fleetlake.operators.joins import salted_join
 from fleetlake.operators.tables import PartitionedTable, upsert
 from fleetlake.operators.windows import latest_by_aggregate, ranked_ids
 from fleetlake.plans import trips as trip_plans

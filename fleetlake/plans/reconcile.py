@@ -11,7 +11,6 @@ from fleetlake import session
 from fleetlake.functions.columns import NOKEY, SENTINEL_TS, ts_lit
 from fleetlake.operators.joins import affected_rows, missing_rows
 from fleetlake.plans import trips as trip_plans
-from fleetlake.plans.timeline import newest_trip_rows
 
 # Tolerance, in miles, before a reported distance counts as inflated.
 INFLATION_TOLERANCE = 0.01

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fleetlake import session
 from fleetlake.functions.columns import (
     CURRENT_REVISION_DATE,
-    MILES_TO_KM,
     NOKEY,
     SENTINEL_TS,
     bounded_rate,
