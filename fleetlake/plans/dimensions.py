@@ -250,3 +250,27 @@ SELECT vehicle_id, device_id, source, load_hr_ts AS last_load_hr_ts FROM (
 """
 
 EXTRACT_DIMENSIONS_SQL = EXTRACT_DIMENSIONS_SQL.replace("{crc}", duck_crc32(trip_plans._duck_vin("vehicle_id")))
+
+_REDUCED = """
+SELECT vehicle_id, device_id, source, first_effective_ts, last_load_hr_ts FROM (
+  SELECT upper(trim(vehicle_id)) AS vehicle_id, device_id, source, load_hr_ts AS last_load_hr_ts,
+    min(load_hr_ts) OVER (PARTITION BY upper(trim(vehicle_id))) AS first_effective_ts,
+    row_number() OVER (PARTITION BY upper(trim(vehicle_id)) ORDER BY load_hr_ts DESC NULLS LAST,
+      device_id DESC NULLS LAST, source DESC NULLS LAST) AS rn
+  FROM device_events
+  WHERE upper(trim(vehicle_id)) <> '' AND NOT regexp_matches(upper(trim(vehicle_id)), '^0+$') AND {cond})
+WHERE rn = 1
+"""
+
+UPSERT_VEHICLE_DIMENSION_SQL = f"""
+WITH t0 AS ({_REDUCED.format(cond=f"load_hr_ts < TIMESTAMPTZ '{UPSERT_CUTOFF}+00'")}),
+t AS (SELECT *, row_number() OVER (ORDER BY CAST(vehicle_id AS BLOB)) AS dim_id FROM t0),
+b AS ({_REDUCED.format(cond=f"load_hr_ts >= TIMESTAMPTZ '{UPSERT_CUTOFF}+00'")}),
+fresh AS (SELECT b.*, (SELECT coalesce(max(dim_id), 0) FROM t) + row_number() OVER (ORDER BY CAST(b.vehicle_id AS BLOB)) AS dim_id
+          FROM b WHERE b.vehicle_id NOT IN (SELECT vehicle_id FROM t))
+SELECT t.vehicle_id, t.dim_id, CASE WHEN b.vehicle_id IS NULL THEN t.device_id ELSE b.device_id END AS device_id,
+  t.source, t.first_effective_ts, CASE WHEN b.vehicle_id IS NULL THEN t.last_load_hr_ts ELSE b.last_load_hr_ts END AS last_load_hr_ts
+FROM t LEFT JOIN b ON t.vehicle_id = b.vehicle_id
+UNION ALL
+SELECT vehicle_id, dim_id, device_id, source, first_effective_ts, last_load_hr_ts FROM fresh
+"""

@@ -358,6 +358,21 @@ SELECT event_set_id, event_type, start_ts, vehicle_id, device_id, source, end_ts
 FROM ({_DEDUP_EVENTS_SQL})
 """
 
+def _events_timeline_sql(event_filter: str) -> str:
+    """Timeline of device events only (no trips) matching a filter, as a query."""
+    return f"""
+SELECT vid AS vehicle_id, fp AS fingerprint, s AS effective_ts,
+  coalesce(lead(s) OVER w, TIMESTAMP '9999-01-01 00:00:00') AS expiry_ts
+FROM (
+  SELECT {duck_vehicle_key('vehicle_id')} AS vid, device_id, source, event_type, {duck_utc('start_ts')} AS s,
+    md5({duck_vehicle_key('vehicle_id')} || event_type || strftime({duck_utc('start_ts')}, '%Y-%m-%d %H:%M:%S.%f')) AS fp
+  FROM ({_DEDUP_EVENTS_SQL.replace("FROM device_events)", f"FROM device_events WHERE {event_filter})")})
+) WHERE vid IS NOT NULL
+WINDOW w AS (PARTITION BY vid ORDER BY s, CASE WHEN event_type = 'DISCONNECT_EVENT' THEN 0 ELSE 1 END,
+              fp, coalesce(device_id, ''), coalesce(source, ''))
+"""
+
+
 _TIMELINE_CTE = f"""
 WITH tr AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -425,3 +440,17 @@ FROM device_events
 WHERE event_type = 'HEARTBEAT' AND vehicle_id IS NOT NULL AND trim(vehicle_id) <> ''
 GROUP BY 1
 """
+
+_CUT = f"TIMESTAMPTZ '{SPLICE_CUTOVER}+00'"
+
+SPLICE_HISTORY_SQL = f"""
+WITH o AS ({_events_timeline_sql(f"load_hr_ts < {_CUT}")}),
+n AS ({_events_timeline_sql(f"load_hr_ts >= {_CUT}")}),
+f AS (SELECT vehicle_id, min(effective_ts) AS first_new FROM n GROUP BY 1),
+kept AS (SELECT o.*, f.first_new FROM o LEFT JOIN f USING (vehicle_id) WHERE f.first_new IS NULL OR o.effective_ts <= f.first_new),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY effective_ts DESC, fingerprint DESC) AS rn FROM kept)
+SELECT vehicle_id, fingerprint, 'old' AS origin, effective_ts,
+  CASE WHEN first_new IS NOT NULL AND rn = 1 THEN first_new ELSE expiry_ts END AS expiry_ts FROM ranked
+UNION ALL
+SELECT vehicle_id, fingerprint, 'new', effective_ts, expiry_ts FROM n
+"""

@@ -88,3 +88,12 @@ def test_emptied_partitions_of_a_given_table(spark, small_dir):
     t.rewrite(df.where("part = 'a'"), lambda part: part.where(F.lit(False)))
     assert sorted(r["id"] for r in t.read().collect()) == [3]
     assert os.path.isdir(os.path.join(session.local_path(path), "part=a"))
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_upsert_and_splice_match_reference(spark, request, which):
+    from fleetlake.plans import timeline
+
+    d = request.getfixturevalue(which)
+    assert_same(dimensions.upsert_vehicle_dimension_job(spark, d), duck(d, dimensions.UPSERT_VEHICLE_DIMENSION_SQL))
+    assert_same(timeline.splice_history_job(spark, d), duck(d, timeline.SPLICE_HISTORY_SQL))
