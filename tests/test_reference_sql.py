@@ -52,3 +52,30 @@ def test_second_replay_finds_nothing(spark, mid_dir):
     trips_chlg = session.fresh_path(spark, "trips_chlg_test")
     assert reconcile.replay_missing_trips_job(spark, mid_dir, changelog=trips_chlg).count() > 0
     assert reconcile.replay_missing_trips_job(spark, mid_dir, changelog=trips_chlg).count() == 0
+
+
+def test_redelivery_and_missing_points_on_built_rows(spark):
+    from datetime import date, datetime
+
+    from fleetlake.plans import checks as chk, reconcile as rec
+
+    from tests.conftest import data_root
+
+    summaries = spark.read.parquet(f"{data_root()}/sf0.001/trip_summaries.parquet").limit(0)
+    cols = summaries.columns
+
+    def row(trip, load_day, distance=1.0):
+        base = {c: None for c in cols}
+        base.update(trip_id=trip, source="CCAR_A", trip_start="2024-01-01T00:00:00.000-05:00",
+                    trip_end="2024-01-01T00:10:00.000-05:00", distance=distance,
+                    load_dt=date(2024, 1, load_day), load_hr_ts=datetime(2024, 1, load_day, 1))
+        return tuple(base[c] for c in cols)
+
+    # Made-up deliveries: A redelivered in the newest load, B only in it, C twice within it.
+    rows = [row("A", 1), row("A", 3), row("B", 3), row("C", 3), row("C", 3), row("D", 1)]
+    df = spark.createDataFrame(rows, summaries.schema)
+    got = [(r["trip_id"], r["first_load_dt"], r["load_count"]) for r in chk.check_redelivery(df).collect()]
+    assert got == [("A", date(2024, 1, 1), 2)]
+    points = spark.createDataFrame([("A",), (None,)], "trip_id string")
+    missing = sorted(r["trip_id"] for r in rec.trips_without_points(df, points).collect())
+    assert missing == ["B", "C", "D"]
