@@ -92,3 +92,28 @@ def list_files(path: str, suffix: str = ".parquet") -> list[str]:
             if f.endswith(suffix) and not f.startswith((".", "_")):
                 out.append(os.path.join(root, f))
     return sorted(out)
+
+
+def scale_settings(
+    input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024 * 1024
+) -> dict[str, str]:
+    """Session settings for a run over ``input_bytes`` of feed data on
+    ``total_cores`` executor cores.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    (at least two waves of tasks), scans split at 256 MB, and adaptive
+    execution coalesces small partitions, splits skewed joins and rebalanced
+    writes, and may turn a join into a broadcast only from measured sizes.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    }

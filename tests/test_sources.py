@@ -124,3 +124,11 @@ def test_routed_ingestion(spark):
     assert raw.count() == 1 and errors.count() == 1
     assert [r["file_path"] for r in quarantine.collect()] == ["home/README.txt"]
     assert log[0]["files_read"] == 1 and log[0]["rows_loaded"] == 1 and log[0]["status"] == "partial"
+
+
+def test_scale_settings():
+    from fleetlake.session import scale_settings
+
+    s = scale_settings(100 * 2**40, 8000)
+    assert int(s["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_settings(1, 8)["spark.sql.shuffle.partitions"] == "16"
