@@ -43,8 +43,8 @@ def _event_key() -> F.Column:
     return F.concat_ws("|", F.col("event_set_id"), F.col("event_type"), ts_text(F.col("start_ts")))
 
 
-def _bucket(col: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(KEY_BUCKETS)).cast("int")
+def _bucket(col: F.Column, buckets: int = KEY_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -56,10 +56,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class DeviceStatusStore:
     """The stored state of incremental device timelines."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str):
+    def __init__(self, spark: SparkSession, root: str, as_of: str, key_buckets: int = KEY_BUCKETS):
+        """``key_buckets`` splits the stored change-log rows; a batch's key lookup
+        reads only the buckets its keys fall in, so grow it with the history."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.as_of = as_of
+        self.key_buckets = key_buckets
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -102,7 +105,7 @@ class DeviceStatusStore:
     def _write_rows(self, rows: DataFrame, name: str, key: F.Column, batch_id: int) -> DataFrame:
         """Store a batch's rows by key bucket, sorted by key inside each file so
         that Parquet min/max statistics let later key lookups skip row groups."""
-        out = rows.withColumn("key_bucket", _bucket(key)).withColumn("_k", key)
+        out = rows.withColumn("key_bucket", _bucket(key, self.key_buckets)).withColumn("_k", key)
         out = out.repartition("key_bucket").sortWithinPartitions("_k").drop("_k")
         path = f"{self._path(name)}/batch_id={batch_id}"
         out.write.mode("overwrite").partitionBy("key_bucket").parquet(path)
@@ -110,7 +113,9 @@ class DeviceStatusStore:
 
     def _fold_trips(self, trips: DataFrame, batch_id: int):
         stored = self._write_rows(trips, "trip_rows", F.col("trip_id"), batch_id)
-        ids = trips.select("trip_id").where(F.col("trip_id").isNotNull()).distinct().withColumn("key_bucket", _bucket(F.col("trip_id")))
+        ids = trips.select("trip_id").where(F.col("trip_id").isNotNull()).distinct().withColumn(
+            "key_bucket", _bucket(F.col("trip_id"), self.key_buckets)
+        )
         rows = stored.join(F.broadcast(ids.select("key_bucket").distinct()), "key_bucket", "left_semi").join(ids, ["trip_id", "key_bucket"], "left_semi")
         before = rows.where(F.col("batch_id") != batch_id).select(*TRIP_COLUMNS)
         after = rows.select(*TRIP_COLUMNS)
@@ -122,7 +127,9 @@ class DeviceStatusStore:
 
     def _fold_events(self, events: DataFrame, batch_id: int):
         stored = self._write_rows(events, "event_rows", _event_key(), batch_id)
-        ids = events.select(_event_key().alias("ekey")).distinct().withColumn("key_bucket", _bucket(F.col("ekey")))
+        ids = events.select(_event_key().alias("ekey")).distinct().withColumn(
+            "key_bucket", _bucket(F.col("ekey"), self.key_buckets)
+        )
         rows = stored.join(F.broadcast(ids.select("key_bucket").distinct()), "key_bucket", "left_semi").withColumn(
             "ekey", _event_key()
         ).join(ids, ["ekey", "key_bucket"], "left_semi")

@@ -97,3 +97,23 @@ def test_upsert_and_splice_match_reference(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(dimensions.upsert_vehicle_dimension_job(spark, d), duck(d, dimensions.UPSERT_VEHICLE_DIMENSION_SQL))
     assert_same(timeline.splice_history_job(spark, d), duck(d, timeline.SPLICE_HISTORY_SQL))
+
+
+def test_z_order_files_cover_narrow_ranges(spark, mid_dir):
+    import pyarrow.parquet as pq
+
+    from fleetlake.plans import maintenance
+
+    points = session.table(spark, mid_dir, "trip_points")
+    path = session.fresh_path(spark, "zorder_test")
+    maintenance.z_order_points(points, path, files=8)
+    files = session.list_files(path)
+    assert len(files) > 1
+    total = points.select("vehicle_id").distinct().count()
+    spans = []
+    for f in files:
+        t = pq.read_table(f, columns=["vehicle_id", "utc_time"]).to_pandas()
+        spans.append((t["vehicle_id"].nunique(), t["utc_time"].max() - t["utc_time"].min()))
+    full_span = points.agg({"utc_time": "max"}).first()[0] - points.agg({"utc_time": "min"}).first()[0]
+    assert sum(n for n, _s in spans) / len(spans) < total
+    assert sum((s.total_seconds() for _n, s in spans)) / len(spans) < full_span.total_seconds()
