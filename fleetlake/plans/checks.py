@@ -124,28 +124,34 @@ def check_trip_times_job(spark: SparkSession, tables_dir: str, as_of: str | None
 
 
 def check_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip summaries with negative distance or duration, or positive distance with negative adjusted miles, one row per broken rule."""
     return check_measures(session.table(spark, tables_dir, "trip_summaries"))
 
 
 def check_point_references_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load date, trips with points but no summary and summaries without points."""
     return check_point_references(
         session.table(spark, tables_dir, "trip_points"), session.table(spark, tables_dir, "trip_summaries")
     )
 
 
 def check_redelivery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business rows of the newest load that an earlier load already delivered."""
     return check_redelivery(session.table(spark, tables_dir, "trip_summaries"))
 
 
 def duplicate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip keys delivered more than once, with counts, first and last delivery and days between."""
     return duplicate_trip_keys(session.table(spark, tables_dir, "trip_summaries"))
 
 
 def source_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest real delivery time and row count per feed table and source."""
     return source_freshness({t: session.table(spark, tables_dir, t) for t in FRESHNESS_TABLES})
 
 
 def load_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct trips and vehicles, and distance statistics per source and load date."""
     return load_profile(session.table(spark, tables_dir, "trip_summaries"))
 
 

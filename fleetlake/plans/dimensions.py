@@ -152,10 +152,12 @@ def resolve_fleet_vehicles(trip_summaries: DataFrame) -> DataFrame:
 
 
 def dense_trip_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A consecutive number per distinct trip id of the point table, from 2."""
     return dense_trip_ids(session.table(spark, tables_dir, "trip_points"))
 
 
 def surrogate_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surrogate ids for harmonized vehicle keys, continuing after the dimension's maximum."""
     return surrogate_ids(trip_plans.harmonize_trips(session.table(spark, tables_dir, "trip_summaries")))
 
 
@@ -187,15 +189,18 @@ def upsert_vehicle_dimension_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def backfill_trip_bounds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harmonized trips with unparsable bounds filled from their points' first and last times."""
     h = trip_plans.harmonize_trips(session.table(spark, tables_dir, "trip_summaries"))
     return backfill_trip_bounds(h, session.table(spark, tables_dir, "trip_points"))
 
 
 def salted_vehicle_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip point with its vehicle's latest connect event, busy vehicles spread over tasks."""
     return points_with_latest_connect(session.table(spark, tables_dir, "trip_points"), session.table(spark, tables_dir, "device_events"))
 
 
 def resolve_fleet_vehicles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fleet trips with the vehicle of the newest account-and-car mapping."""
     return resolve_fleet_vehicles(session.table(spark, tables_dir, "trip_summaries"))
 
 

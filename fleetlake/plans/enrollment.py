@@ -294,6 +294,7 @@ def integrated_enrollment_job(spark: SparkSession, tables_dir: str, as_of: str |
 
 
 def trips_in_enrollment_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harmonized trips with the enrollment terms containing their date, event log first, then the legacy system."""
     return trips_in_enrollment_terms(
         trip_plans.harmonize_trips(session.table(spark, tables_dir, "trip_summaries")),
         session.table(spark, tables_dir, "auto_enrollment_events"),
@@ -302,6 +303,7 @@ def trips_in_enrollment_terms_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def trip_enrollment_asof_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harmonized trips with the latest enrollment event effective on or before their date."""
     return trip_enrollment_asof(
         trip_plans.harmonize_trips(session.table(spark, tables_dir, "trip_summaries")),
         session.table(spark, tables_dir, "auto_enrollment_events"),
@@ -324,22 +326,27 @@ def daily_mileage_job(spark: SparkSession, tables_dir: str, as_of: str | None =
 
 
 def latest_legacy_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All rows of the newest legacy enrollment snapshot."""
     return latest_snapshot(session.table(spark, tables_dir, "legacy_enrollment"), "load_dt")
 
 
 def latest_enrollment_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrollment events tied for the newest event time of their data collection."""
     return latest_with_ties(session.table(spark, tables_dir, "auto_enrollment_events"), ["collection_id"], "event_time")
 
 
 def compare_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Program revisions whose values changed between the last two legacy snapshots, column by column."""
     return compare_values(session.table(spark, tables_dir, "legacy_enrollment"))
 
 
 def set_difference_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rows of the newest legacy snapshot the previous snapshot did not hold."""
     return set_difference_snapshots(session.table(spark, tables_dir, "legacy_enrollment"))
 
 
 def check_open_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles holding more than one open program revision in a legacy snapshot."""
     return check_open_intervals(session.table(spark, tables_dir, "legacy_enrollment"))
 
 

@@ -101,31 +101,38 @@ TRIP_SLICE = PartitionSpec(within={"source": ["CCAR_A", "MOBILE"]}, date_offsets
 
 
 def parse_feed_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip bounds as UTC instants (sentinel when unparsable) and decimal UTC offsets."""
     return parse_feed_times(session.table(spark, tables_dir, "trip_summaries"))
 
 
 def calendar_fields_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Week anchor, month label and age in days and months per load date."""
     return calendar_fields(session.table(spark, tables_dir, "trip_summaries"), session.as_of(spark, as_of))
 
 
 def key_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key text, key id, row hash and row id of every trip summary."""
     return trip_key_fields(session.table(spark, tables_dir, "trip_summaries"))
 
 
 def bounded_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brakes and stops per kilometre of every trip summary, clamped."""
     return trip_rates(session.table(spark, tables_dir, "trip_summaries"))
 
 
 def derive_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip summaries with the configured columns added or replaced (distance in km, trip year)."""
     df = derive_columns(session.table(spark, tables_dir, "trip_summaries"), TRIP_DERIVED_COLUMNS)
     return df.select("trip_id", "source", "distance", "load_dt", "trip_year")
 
 
 def recode_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical program of every feed source code seen in the trip and event feeds."""
     return recode_sources({t: session.table(spark, tables_dir, t) for t in ("trip_summaries", "device_events")})
 
 
 def union_distinct_ignoring_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redelivered trip summaries collapsed to distinct business rows with first load and copies."""
     df = union_distinct(
         [session.table(spark, tables_dir, "trip_summaries")], ignore=("load_dt", "load_hr_ts"), load_col="load_hr_ts"
     )
@@ -133,6 +140,7 @@ def union_distinct_ignoring_load_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def scan_partitioned_slice_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Yesterday's connected-car and mobile trip summaries, read as a table slice."""
     session.prepare(spark)
     df = scan_partitioned(spark, f"{tables_dir.rstrip('/')}/trip_summaries.parquet", TRIP_SLICE, session.as_of(spark, as_of))
     return df.select("trip_id", "source", "vehicle_id", "distance", "load_dt", "load_hr_ts")
@@ -164,6 +172,7 @@ def fewest_point_trips(trip_points: DataFrame, k: int = 10) -> DataFrame:
 
 
 def fewest_point_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten trips with the fewest distinct points."""
     return fewest_point_trips(session.table(spark, tables_dir, "trip_points"))
 
 

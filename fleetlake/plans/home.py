@@ -77,6 +77,7 @@ def home_device_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def home_device_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The home device summary under the legacy consumer column names, as a temporary view."""
     return home_device_view(home_device_summary(session.table(spark, tables_dir, "home_device_status")), "home_device_view")
 
 

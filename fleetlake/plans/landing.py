@@ -260,26 +260,32 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed file with each job that takes it; unmatched files have no job (quarantine)."""
     return route_files(_files(spark, tables_dir))
 
 
 def home_report_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All records of the five home-sensor reports."""
     return home_report_records(_files(spark, tables_dir))
 
 
 def home_report_exceptions_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Failing required fields of the home-sensor reports, with counts and affected dates."""
     return home_report_exceptions(_files(spark, tables_dir), session.as_of(spark, as_of))
 
 
 def leak_event_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leak events breaking the message-type rule or missing their reference or device."""
     return leak_event_checks(_files(spark, tables_dir))
 
 
 def assist_control_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver-assistance trip sums that disagree with the declared weekly totals."""
     return assist_control_totals(_files(spark, tables_dir))
 
 
 def assist_audit_scorecard_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """The four-row weekly audit of the driver-assistance files."""
     return assist_audit_scorecard(_files(spark, tables_dir), session.as_of(spark, as_of))
 
 
@@ -294,4 +300,5 @@ def assist_report_job(spark: SparkSession, tables_dir: str, as_of: str | None =
 
 
 def landing_file_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-byte landed files and weekly deliveries with too few files."""
     return landing_file_checks(_files(spark, tables_dir))

@@ -178,6 +178,7 @@ def _changelog(spark: SparkSession, path: str | None, like: DataFrame) -> DataFr
 
 
 def compare_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load dates on which summaries and points disagree on the number of trips."""
     return compare_counts(session.table(spark, tables_dir, "trip_summaries"), session.table(spark, tables_dir, "trip_points"))
 
 
@@ -194,10 +195,12 @@ def inflated_mileage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mileage_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle-days where point mileage exceeds reported mileage by more than ten miles."""
     return mileage_drift(session.table(spark, tables_dir, "trip_points"), session.table(spark, tables_dir, "trip_summaries"))
 
 
 def affected_points_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Trip points of the trips in yesterday's summary batch."""
     return affected_points(
         session.table(spark, tables_dir, "trip_points"),
         session.table(spark, tables_dir, "trip_summaries"),
@@ -206,10 +209,12 @@ def affected_points_job(spark: SparkSession, tables_dir: str, as_of: str | None
 
 
 def trips_without_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summarized trips with no point at all."""
     return trips_without_points(session.table(spark, tables_dir, "trip_summaries"), session.table(spark, tables_dir, "trip_points"))
 
 
 def needs_rescore_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles with trips ending after their last score, or never scored."""
     t = trip_plans.harmonize_trips(session.table(spark, tables_dir, "trip_summaries"))
     return needs_rescore(t, session.table(spark, tables_dir, "model_scores")).select(
         "vehicle_id", "last_trip_end", "last_scored_ts", "reason"

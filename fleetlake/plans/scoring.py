@@ -279,12 +279,14 @@ def participation_report(
 
 
 def rated_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every model score with its rated score."""
     return score_rows(session.table(spark, tables_dir, "model_scores")).select(
         "request_id", "model", "score", "installed_pct", "plausible_pct", "rated_score"
     )
 
 
 def format_duration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disconnected time of every score row as DDD:HH:MM:SS."""
     s = session.table(spark, tables_dir, "model_scores").select("request_id", "model", "disconnected_seconds").distinct()
     return s.withColumn("disconnected_text", format_duration(F.col("disconnected_seconds")))
 
@@ -307,6 +309,7 @@ def _uptime(spark: SparkSession, tables_dir: str, at: str) -> DataFrame:
 
 
 def driving_report_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Per-vehicle trips, distance, hours, observed days, connected share and latest rated score."""
     at = session.as_of(spark, as_of)
     h = trip_plans.harmonize_trips(session.table(spark, tables_dir, "trip_summaries"))
     return driving_report(h, _uptime(spark, tables_dir, at), session.table(spark, tables_dir, "model_scores"))
@@ -327,6 +330,7 @@ def score_features_job(spark: SparkSession, tables_dir: str, as_of: str | None =
 
 
 def participation_report_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Stalled-enrollment flags per legacy program."""
     at = session.as_of(spark, as_of)
     return participation_report(
         session.table(spark, tables_dir, "auto_enrollment_events"), session.table(spark, tables_dir, "legacy_enrollment"),
