@@ -197,7 +197,7 @@ def score_features(
         F.sum("driving_seconds").alias("driving_seconds"),
         F.sum("plausible_seconds").alias("plausible_seconds"),
         F.sum("plausible_idle_seconds").alias("plausible_idle_seconds"),
-        F.first("connected_seconds").alias("connected_seconds"),
+        F.max("connected_seconds").alias("connected_seconds"),
         F.count(F.lit(1)).alias("trip_count"),
     )
     days = F.col("connected_seconds") / 86400.0
