@@ -38,3 +38,11 @@ def set_difference(a: DataFrame, b: DataFrame) -> DataFrame:
 def top_k(df: DataFrame, order: Sequence, k: int) -> DataFrame:
     """The first ``k`` rows in a multi-key order (Spark plans a TakeOrderedAndProject)."""
     return df.orderBy(*order).limit(k)
+
+
+def new_distinct_rows(batch: DataFrame, stored: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+    """Distinct business rows of a daily batch that the stored table does not
+    hold yet (null equals null); ``ignore`` names load columns left out of the
+    comparison. The result keeps the batch's business columns."""
+    business = [c for c in batch.columns if c not in ignore]
+    return batch.select(*business).distinct().subtract(stored.select(*business))

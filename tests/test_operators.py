@@ -116,3 +116,12 @@ def test_bounded_broadcast_checks_size(spark):
     big = spark.range(100)
     assert "broadcast" in joins.bounded_broadcast(small, max_rows=10)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in joins.bounded_broadcast(big, max_rows=10)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_new_distinct_rows(spark):
+    from fleetlake.operators.setops import new_distinct_rows
+
+    batch = spark.createDataFrame([("a", None, 1), ("a", None, 2), ("b", "x", 1), ("c", "y", 1)], "k string, v string, load int")
+    stored = spark.createDataFrame([("a", None, 9), ("c", "z", 9)], "k string, v string, load int")
+    got = sorted(tuple(r) for r in new_distinct_rows(batch, stored, ["load"]).collect())
+    assert got == [("b", "x"), ("c", "y")]
