@@ -50,3 +50,45 @@ def test_checks_match_direct_reading(spark):
                 FROM f WHERE file_path ILIKE 'landing/home/{report}/%.json' AND json_valid(content)) WHERE r.{col} IS NULL"""
             ).fetchone()[0]
             assert exc.get((f"home_{report}", col), 0) == n
+
+
+def _assist(d, kind):
+    import csv
+    import io
+    import re
+
+    rows = []
+    for path, content in duckdb.sql(f"SELECT file_path, content FROM '{d}/landing_files.parquet'").fetchall():
+        m = re.search(rf"assist/{kind}/[^/]*_(\d{{8}})\.csv$", path, re.I)
+        if not m or not content:
+            continue
+        reader = csv.DictReader(io.StringIO(content.replace("\r", "")))
+        for r in reader:
+            r["load"] = m.group(1)
+            rows.append(r)
+    return rows
+
+
+def test_assist_control_totals_brute_force(spark):
+    d = os.path.join(data_root(), "sf0.1")
+    def num(v):
+        return float(v) if v not in (None, "") else None
+
+    sums = {}
+    for r in _assist(d, "trips"):
+        s = sums.setdefault((r["vin"], r["load"]), [0.0, 0.0, 0.0, 0.0])
+        for i, c in enumerate(["distance", "duration", "av_distance", "av_duration"]):
+            s[i] += num(r[c]) or 0.0
+    totals = {(r["vin"], r["load"]): r for r in _assist(d, "totals")}
+    bad = set()
+    for key in set(sums) | set(totals):
+        t = totals.get(key)
+        s = sums.get(key, [0.0] * 4)
+        declared = [round(num(t[c]) or 0.0, 3) if t else 0.0 for c in ["total_distance", "total_duration", "av_total_distance", "av_total_duration"]]
+        if any(abs(round(a, 3) - b) > 1e-9 for a, b in zip(s, declared)):
+            bad.add(key)
+        elif t and num(t["total_distance"]) and num(t["av_score"]) is not None:
+            if round(num(t["av_total_distance"]) / num(t["total_distance"]), 2) != round(num(t["av_score"]), 2):
+                bad.add(key)
+    got = {(r["vin"], r["load_dt"].strftime("%Y%m%d")) for r in landing.assist_control_totals_job(spark, d).collect()}
+    assert got == bad
