@@ -61,12 +61,13 @@ def check_arrivals(observed: DataFrame, expected: DataFrame, keys: Sequence[str]
 
 
 def check_references(child: DataFrame, parent: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Distinct orphan keys in either direction within each scope (e.g. a load)."""
-    c = child.select(*scope, key).where(F.col(key).isNotNull()).distinct()
-    p = parent.select(*scope, key).where(F.col(key).isNotNull()).distinct()
-    a = c.join(p, [*scope, key], "left_anti").withColumn("direction", F.lit("child_without_parent"))
-    b = p.join(c, [*scope, key], "left_anti").withColumn("direction", F.lit("parent_without_child"))
-    return a.unionByName(b)
+    """Distinct orphan keys in either direction within each scope (e.g. a load),
+    found with one grouping of both sides tagged by origin."""
+    c = child.select(*scope, key, F.lit(1).alias("_c"), F.lit(0).alias("_p"))
+    p = parent.select(*scope, key, F.lit(0).alias("_c"), F.lit(1).alias("_p"))
+    g = c.unionByName(p).where(F.col(key).isNotNull()).groupBy(*scope, key).agg(F.max("_c").alias("_c"), F.max("_p").alias("_p"))
+    direction = F.when(F.col("_p") == 0, F.lit("child_without_parent")).when(F.col("_c") == 0, F.lit("parent_without_child"))
+    return g.select(*scope, key, direction.alias("direction")).where(F.col("direction").isNotNull())
 
 
 def check_redelivery(df: DataFrame, load_col: str, ignore: Sequence[str] = ()) -> DataFrame:

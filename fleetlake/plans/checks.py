@@ -57,17 +57,24 @@ def check_measures(trip_summaries: DataFrame) -> DataFrame:
 
 
 def check_point_references(trip_points: DataFrame, trip_summaries: DataFrame) -> DataFrame:
-    """Per load date: trips with points but no summary, and summaries without points."""
-    p = trip_points.select(F.to_date("load_hr_ts").alias("load_date"), "trip_id").where(
-        F.col("trip_id").isNotNull()
-    ).distinct()
-    s = trip_summaries.select(F.col("load_dt").alias("load_date"), "trip_id").where(
-        F.col("trip_id").isNotNull()
-    ).distinct()
-    keys = ["load_date", "trip_id"]
-    a = p.join(s, keys, "left_anti").select("load_date", F.lit("points_without_summary").alias("direction"), "trip_id")
-    b = s.join(p, keys, "left_anti").select("load_date", F.lit("summary_without_points").alias("direction"), "trip_id")
-    return a.unionByName(b)
+    """Per load date: trips with points but no summary, and summaries without points.
+
+    Both feeds are tagged and grouped by (load date, trip) in one shuffle,
+    with a partial aggregate on each side first; a key seen on one side only
+    is an orphan in that direction.
+    """
+    p = trip_points.select(F.to_date("load_hr_ts").alias("load_date"), "trip_id", F.lit(1).alias("in_points"), F.lit(0).alias("in_summaries"))
+    s = trip_summaries.select(F.col("load_dt").alias("load_date"), "trip_id", F.lit(0).alias("in_points"), F.lit(1).alias("in_summaries"))
+    g = (
+        p.unionByName(s)
+        .where(F.col("trip_id").isNotNull())
+        .groupBy("load_date", "trip_id")
+        .agg(F.max("in_points").alias("in_points"), F.max("in_summaries").alias("in_summaries"))
+    )
+    direction = F.when(F.col("in_summaries") == 0, F.lit("points_without_summary")).when(
+        F.col("in_points") == 0, F.lit("summary_without_points")
+    )
+    return g.select("load_date", direction.alias("direction"), "trip_id").where(F.col("direction").isNotNull())
 
 
 def check_redelivery(trip_summaries: DataFrame) -> DataFrame:
