@@ -233,10 +233,16 @@ def history_from_snapshots(legacy: DataFrame) -> DataFrame:
 
     Equivalent to merging the snapshots one by one in load order: unchanged
     versions are skipped (A, B, A gives three versions), keys missing from a
-    snapshot are left as they are.
+    snapshot are left as they are. Rows are clustered by revision key once;
+    the de-duplication and both windows run inside that clustering.
     """
     keys = ["vehicle_id", "instance_id"]
-    rows = legacy.withColumn("vehicle_id", F.trim("vehicle_id")).select(*keys, *LEGACY_TRACKED, "load_dt").distinct()
+    rows = (
+        legacy.withColumn("vehicle_id", F.trim("vehicle_id"))
+        .select(*keys, *LEGACY_TRACKED, "load_dt")
+        .repartition(*keys)
+        .distinct()
+    )
     order = ["load_dt", *LEGACY_TRACKED]
     versions = drop_unchanged(rows, keys, order, LEGACY_TRACKED).withColumnRenamed("load_dt", "eff_date")
     w = Window.partitionBy(*keys).orderBy("eff_date", *LEGACY_TRACKED)
