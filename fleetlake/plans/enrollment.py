@@ -44,30 +44,32 @@ def newest_legacy(legacy: DataFrame) -> DataFrame:
 def integrated_enrollment(events: DataFrame, legacy: DataFrame) -> DataFrame:
     """One row per vehicle over both systems, event log preferred.
 
-    All per-vehicle choices are partial aggregates (``max`` of a struct), so a
-    vehicle with many events is pre-reduced in every task.
+    The event log is reduced in two partial aggregates - per (vehicle,
+    collection): term bounds, best row and latest valid device; per vehicle:
+    the collection with the best row - so a vehicle with many events is
+    pre-reduced in every task and no join is needed before the legacy side.
     """
     q = qualifying_events(events)
-    chosen = latest_by_aggregate(
-        q,
-        ["vehicle_id"],
-        [F.col("effective_date"), F.col("event_time"), F.col("collection_id"), F.col("device_id")],
-        ["collection_id", "device_id"],
+    valid_dev = F.when(valid_device(F.col("device_id")), F.struct("event_time", "device_id"))
+    per_collection = q.groupBy("vehicle_id", "collection_id").agg(
+        F.min("term_begin").alias("term_begin"),
+        F.max("term_end").alias("term_end"),
+        F.max(F.struct("effective_date", "event_time", "collection_id", "device_id")).alias("best"),
+        F.max(valid_dev).alias("valid_dev"),
     )
-    bounds = q.groupBy("vehicle_id", "collection_id").agg(
-        F.min("term_begin").alias("term_begin"), F.max("term_end").alias("term_end")
+    per_vehicle = per_collection.groupBy("vehicle_id").agg(
+        F.max(F.struct("best", "term_begin", "term_end")).alias("chosen"),
+        F.max("valid_dev").alias("valid_dev"),
     )
-    ev = (
-        chosen.join(bounds, ["vehicle_id", "collection_id"], "left")
-        .withColumnRenamed("device_id", "ev_device")
-        .withColumn("_in_log", F.lit(True))
+    ev = per_vehicle.select(
+        "vehicle_id",
+        F.col("chosen.best.collection_id").alias("collection_id"),
+        F.col("chosen.best.device_id").alias("ev_device"),
+        F.col("chosen.term_begin").alias("term_begin"),
+        F.col("chosen.term_end").alias("term_end"),
+        F.col("valid_dev.device_id").alias("ev_valid_device"),
+        F.lit(True).alias("_in_log"),
     )
-    latest_valid = latest_by_aggregate(
-        q.where(valid_device(F.col("device_id"))),
-        ["vehicle_id"],
-        [F.col("event_time"), F.col("device_id")],
-        ["device_id"],
-    ).withColumnRenamed("device_id", "ev_valid_device")
     leg = newest_legacy(legacy).where(
         (F.col("status") == "E") & (F.col("active_end") == date_lit(CURRENT_REVISION_DATE))
     )
@@ -75,7 +77,7 @@ def integrated_enrollment(events: DataFrame, legacy: DataFrame) -> DataFrame:
         leg, ["vehicle_id"], [F.col("instance_id"), F.col("device_id")],
         ["instance_id", "device_id", "active_begin", "active_end"],
     ).withColumnRenamed("device_id", "leg_device")
-    j = ev.join(latest_valid, "vehicle_id", "left").join(leg, "vehicle_id", "full")
+    j = ev.join(leg, "vehicle_id", "full")
     in_log = F.col("_in_log").isNotNull()
     device = (
         F.when(valid_device(F.col("ev_device")), F.col("ev_device"))
