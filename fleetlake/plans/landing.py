@@ -72,7 +72,7 @@ def route_files(files: DataFrame, routes: dict[str, str] = LANDING_ROUTES) -> Da
     return files.select("file_path", "length", F.explode_outer(jobs).alias("job"))
 
 
-def load_date_from_path(path: Column, pattern: str = r"(\d{4})_(\d{2})_(\d{2})\.json$") -> tuple[Column, Column]:
+def load_date_from_path(path: Column, pattern: str = r"(?i)(\d{4})_(\d{2})_(\d{2})\.json$") -> tuple[Column, Column]:
     """(load_dt, load_hr_ts) from three date groups of the path; the hour is midnight."""
     d = F.try_to_date(F.concat_ws("-", *[F.regexp_extract(path, pattern, i) for i in (1, 2, 3)]))
     return d, F.to_timestamp(d)
@@ -148,7 +148,7 @@ def assist_rows(files: DataFrame, kind: str) -> DataFrame:
     """Rows of one kind of weekly assist CSV file, with load date from the name
     and lineage; header and empty lines are skipped."""
     mine = files.where(F.col("file_path").rlike("(?i)" + LANDING_ROUTES[f"assist_{kind}"] + "$"))
-    load_dt = F.try_to_date(F.regexp_extract("file_path", r"_(\d{8})\.csv$", 1), "yyyyMMdd")
+    load_dt = F.try_to_date(F.regexp_extract("file_path", r"(?i)_(\d{8})\.csv$", 1), "yyyyMMdd")
     lines = mine.select(
         "file_path", load_dt.alias("load_dt"),
         F.posexplode(F.split(F.regexp_replace("content", "\r", ""), "\n")).alias("line_no", "line"),
@@ -195,8 +195,8 @@ def assist_audit_scorecard(files: DataFrame, as_of: str) -> DataFrame:
     kinds = list(ASSIST_DDL)
     spark = files.sparkSession
     observed = files.where(F.col("length") > 0).select(
-        F.regexp_extract("file_path", r"assist/([a-z]+)/", 1).alias("kind"),
-        F.try_to_date(F.regexp_extract("file_path", r"_(\d{8})\.csv$", 1), "yyyyMMdd").alias("load_dt"),
+        F.regexp_extract("file_path", r"(?i)assist/([a-z]+)/", 1).alias("kind"),
+        F.try_to_date(F.regexp_extract("file_path", r"(?i)_(\d{8})\.csv$", 1), "yyyyMMdd").alias("load_dt"),
     )
     expected = spark.createDataFrame([(k,) for k in kinds], "kind STRING").select(
         "kind", F.explode(F.array(this_week, F.date_sub(this_week, 7))).alias("load_dt")
@@ -244,7 +244,7 @@ def landing_file_checks(files: DataFrame, min_files: int = 5) -> DataFrame:
     """Zero-byte files, and weekly assist deliveries with fewer than ``min_files`` files."""
     empty = files.where(F.col("length") == 0).select(F.col("file_path").alias("subject"), F.lit("zero_byte_file").alias("finding"), F.lit(0).cast("long").alias("files"))
     assist = files.where(F.col("file_path").rlike(r"(?i)assist/[a-z]+/[^/]*_\d{8}\.csv$")).select(
-        F.regexp_extract("file_path", r"_(\d{8})\.csv$", 1).alias("delivery"), "file_path"
+        F.regexp_extract("file_path", r"(?i)_(\d{8})\.csv$", 1).alias("delivery"), "file_path"
     )
     short = assist.groupBy("delivery").agg(F.count_distinct("file_path").alias("files")).where(F.col("files") < min_files).select(
         F.concat(F.lit("assist delivery "), F.col("delivery")).alias("subject"), F.lit("too_few_files").alias("finding"), "files"

@@ -92,3 +92,22 @@ def test_assist_control_totals_brute_force(spark):
                 bad.add(key)
     got = {(r["vin"], r["load_dt"].strftime("%Y%m%d")) for r in landing.assist_control_totals_job(spark, d).collect()}
     assert got == bad
+
+
+def test_records_and_load_times_from_made_up_files(spark):
+    from datetime import date, datetime
+
+    # Made-up landed files for the test: a good report, an empty one, a truncated one, and a leak file.
+    good = '{"number_of_records": 1, "records": [{"partner_member_id": "m1", "live_status": "on", "subscriptions": "x"}], "report_date_created": "2024-02-03"}'
+    rows = [
+        ("landing/home/live_systems/live_systems_1_2024_02_03.JSON", 10, good),
+        ("landing/home/live_systems/live_systems_2_2024_02_04.json", 10, '{"number_of_records": 0, "records": [], "report_date_created": "x"}'),
+        ("landing/home/live_systems/live_systems_3_2024_02_05.json", 10, '{"number_of_records": 1, "records": [{"partner_'),
+        ("landing/leak/load_date=2024-03-08/2100/leak_1.json", 10, '[{"event_id": "e1", "event_type": "DEVICE_REMOVED", "message_type": null}]'),
+    ]
+    files = spark.createDataFrame(rows, "file_path STRING, length BIGINT, content STRING")
+    recs = landing.explode_records(files, "live_systems").collect()
+    assert [(r["partner_member_id"], r["load_dt"]) for r in recs] == [("m1", date(2024, 2, 3))]
+    leak = landing.leak_events(files).collect()
+    assert [(r["event_id"], r["load_hr_ts"]) for r in leak] == [("e1", datetime(2024, 3, 8, 21))]
+    assert landing.leak_event_checks(files).where("rule LIKE 'message_type%'").count() == 0
