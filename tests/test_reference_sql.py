@@ -79,3 +79,41 @@ def test_redelivery_and_missing_points_on_built_rows(spark):
     points = spark.createDataFrame([("A",), (None,)], "trip_id string")
     missing = sorted(r["trip_id"] for r in rec.trips_without_points(df, points).collect())
     assert missing == ["B", "C", "D"]
+
+
+def test_slice_prunes_partitions(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    from fleetlake import session
+    from fleetlake.operators.transforms import PartitionSpec, scan_partitioned
+
+    path = session.fresh_path(spark, "summaries_by_day")
+    session.table(spark, mid_dir, "trip_summaries").write.partitionBy("source", "load_dt").parquet(path)
+    spec = fields.TRIP_SLICE
+    df = scan_partitioned(spark, path, spec, "2024-03-30 00:00:00")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "load_dt" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    expected = session.table(spark, mid_dir, "trip_summaries").where(
+        F.col("source").isin("CCAR_A", "MOBILE") & (F.col("load_dt") == F.lit("2024-03-29").cast("date"))
+    )
+    assert df.count() == expected.count() > 0
+    override = PartitionSpec(within={"source": ["CCAR_A"]}, expression="source = 'MOBILE'")
+    assert {r[0] for r in scan_partitioned(spark, path, override, "2024-03-30 00:00:00").select("source").distinct().collect()} == {"MOBILE"}
+
+
+def test_harmonized_tables_are_partitioned(spark, small_dir):
+    import os
+
+    from fleetlake import session
+    from fleetlake.plans import trips
+
+    before = set(os.listdir(os.path.join(session.local_path(session.shared_dir(spark)), "fleetlake", "harmonized_trips"))) if os.path.isdir(
+        os.path.join(session.local_path(session.shared_dir(spark)), "fleetlake", "harmonized_trips")) else set()
+    trips.harmonize_trips_job(spark, small_dir).count()
+    root = os.path.join(session.local_path(session.shared_dir(spark)), "fleetlake", "harmonized_trips")
+    new = [d for d in os.listdir(root) if d not in before]
+    assert len(new) == 1
+    top = os.listdir(os.path.join(root, new[0]))
+    assert any(d.startswith("source=") for d in top)
+    first = next(d for d in top if d.startswith("source="))
+    assert all(d.startswith("load_dt=") for d in os.listdir(os.path.join(root, new[0], first)) if not d.startswith("."))
