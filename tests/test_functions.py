@@ -53,3 +53,29 @@ def test_rates_indicators_and_records(spark):
     assert rec == "AB   007**TOO"
     m = spark.createDataFrame([(" ccar_a ",), ("x",), (None,)], "s string").select(c.recode(F.col("s"), c.SOURCE_PROGRAMS, "UNKNOWN")).collect()
     assert [r[0] for r in m] == ["CONNECTED_CAR", "UNKNOWN", "UNKNOWN"]
+
+
+def test_feed_time_round_trip(spark):
+    import random
+    from datetime import timedelta
+
+    rnd = random.Random(5)
+    rows, expected = [], []
+    for _ in range(400):
+        utc = datetime(2024, 1, 1) + timedelta(seconds=rnd.randrange(0, 90 * 86400))
+        minutes = rnd.choice([-1, 1]) * rnd.randrange(0, 14 * 60 + 1, 15)
+        local = utc + timedelta(minutes=minutes)
+        sign = "-" if minutes < 0 else "+"
+        hh, mm = divmod(abs(minutes), 60)
+        iso = local.strftime("%Y-%m-%dT%H:%M:%S") + f".{rnd.randrange(1000):03d}{sign}{hh:02d}:{mm:02d}"
+        mobile = local.strftime("%Y-%m-%d %H:%M:%S") + f" {sign}{hh}{mm:02d}"
+        tzo = f"{sign}{hh:02d}:{mm:02d}:00" if rnd.random() < 0.5 else f"{sign}{hh}{mm:02d}"
+        rows.append((iso, mobile, tzo))
+        expected.append((utc, round((-1 if sign == "-" else 1) * (hh + mm / 100), 2)))
+    df = spark.createDataFrame(rows, "iso string, mobile string, tzo string")
+    got = df.select(
+        c.parse_feed_time(F.col("iso")).alias("a"), c.parse_feed_time(F.col("mobile")).alias("b"), c.utc_offset(F.col("tzo")).alias("o")
+    ).collect()
+    for (utc, off), r in zip(expected, got):
+        assert r["a"].replace(microsecond=0) == utc and r["b"] == utc
+        assert float(r["o"]) == off
