@@ -53,3 +53,47 @@ def test_score_features_and_participation_run(spark, mid_dir):
     p = scoring.participation_report_job(spark, mid_dir).collect()
     assert p and all(r["include_flag"] in ("Include", "Exclude") for r in p)
     assert all(r["latest_discount"] != 995 for r in p if r["latest_discount"] is not None)
+
+
+def test_score_feature_formulas(spark, small_dir):
+    from datetime import date, datetime
+
+    from fleetlake import session
+
+    cols = session.table(spark, small_dir, "trip_summaries").schema
+
+    def trip(tid, vin, state, miles, adj, plaus, brakes, accels, stops, drive, plaus_s, idle_s):
+        base = {f.name: None for f in cols.fields}
+        base.update(trip_id=tid, source="CCAR_A", vehicle_id=vin, enrolled_vehicle_id=vin, device_serial="123",
+                    trip_start="2024-03-10T10:00:00.000-05:00", trip_end="2024-03-10T10:30:00.000-05:00",
+                    distance=miles, adjusted_miles=adj, plausible_miles=plaus, brake_count=brakes, accel_count=accels,
+                    stop_count=stops, driving_seconds=drive, plausible_seconds=plaus_s, plausible_idle_seconds=idle_s,
+                    state=state, load_dt=date(2024, 3, 10), load_hr_ts=datetime(2024, 3, 10, 16))
+        return tuple(base[f.name] for f in cols.fields)
+
+    # Made-up vehicles: A drives two trips, B one trip in the excluded state, C has no connected time.
+    va, vb, vc = "1AAAAAAAAAAAAAAAA", "1BBBBBBBBBBBBBBBB", "1CCCCCCCCCCCCCCCC"
+    trips = spark.createDataFrame([
+        trip("t1", va, "OH", 10.0, 20.0, 8.0, 30, 10, 2, 1000, 900, 90),
+        trip("t2", va, "OH", 10.0, 20.0, 8.0, 30, 10, 2, 1000, 900, 90),
+        trip("t3", vb, "CA", 5.0, 5.0, 5.0, 1, 1, 1, 100, 100, 0),
+        trip("t4", vc, "OH", 1.0, None, None, 1, 1, 1, 0, None, None),
+    ], cols)
+    terms = spark.createDataFrame(
+        [(v, date(2024, 1, 1), date(2024, 12, 31), "123") for v in (va, vb, vc)],
+        "vehicle_id string, term_begin date, term_end date, device_id string",
+    )
+    uptime = spark.createDataFrame(
+        [(va, datetime(2024, 1, 1), 2 * 86400), (vb, datetime(2024, 1, 1), 86400), (vc, datetime(2024, 1, 1), 0)],
+        "vehicle_id string, first_status_ts timestamp, connected_seconds bigint",
+    )
+    rows = {r["vehicle_id"]: r for r in scoring.score_features(trips, terms, uptime, "2024-04-01 00:00:00").collect()}
+    assert set(rows) == {va, vc}
+    a = rows[va]
+    assert a["time_of_day_weight"] == 1.5
+    assert abs(a["brakes_per_km"] - 60 / (20 * 1.60934)) < 1e-12 and abs(a["stops_per_km"] - 4 / (20 * 1.60934)) < 1e-12
+    assert a["average_distance"] == 20.0 and a["brakes_per_day"] == 7.0 and a["accels_per_day"] == 4.0
+    assert a["idle_share"] == 0.1 and a["plausible_pct"] == 90.0 and a["annual_mileage"] == 8.0 * 365
+    c_ = rows[vc]
+    assert c_["brakes_per_day"] == 0.0 and c_["annual_mileage"] == 0.0 and c_["average_distance"] == 0.0
+    assert c_["plausible_pct"] == 100.0 and c_["idle_share"] == 0.0
