@@ -97,3 +97,39 @@ def test_score_feature_formulas(spark, small_dir):
     c_ = rows[vc]
     assert c_["brakes_per_day"] == 0.0 and c_["annual_mileage"] == 0.0 and c_["average_distance"] == 0.0
     assert c_["plausible_pct"] == 100.0 and c_["idle_share"] == 0.0
+
+
+def test_participation_flags(spark):
+    from datetime import date, datetime
+
+    # Made-up programs: V1 long enrolled and installed, V2 cancelled early and never installed, V3 new.
+    legacy = spark.createDataFrame([
+        ("V1 ", 1, "D1", "OH", "E", date(2024, 1, 1), date(2024, 1, 1), date(3500, 1, 1), date(2024, 3, 29)),
+        ("V2", 2, "D2", "OH", "C", date(2024, 3, 1), date(2024, 3, 1), date(3500, 1, 1), date(2024, 3, 29)),
+        ("V3", 3, "D3", "OH", "E", date(2024, 3, 20), date(2024, 3, 20), date(3500, 1, 1), date(2024, 3, 29)),
+        ("V3", 3, "D3", "OH", "E", date(2024, 3, 20), date(2024, 3, 20), date(3500, 1, 1), date(2024, 3, 22)),
+    ], "vehicle_id string, instance_id bigint, device_id string, state string, status string, enrolled_date date, "
+       "active_begin date, active_end date, load_dt date")
+    events = spark.createDataFrame(
+        [("V2", "c2", "D2", "V", "OH", "CANCELLED", "ACTIVE", "P", 1, date(2024, 3, 10), date(2024, 3, 1), date(2025, 3, 1), date(2024, 3, 10))],
+        "vehicle_id string, collection_id string, device_id string, vendor string, state string, program_status string, "
+        "collection_status string, program_type string, event_time bigint, effective_date date, term_begin date, term_end date, load_dt date",
+    )
+    dev = spark.createDataFrame(
+        [("e1", "V1", "D1", "CCAR_A", "HEARTBEAT", datetime(2024, 2, d), datetime(2024, 2, d), None, None, None, datetime(2024, 2, d))
+         for d in (1, 2, 2, 3)]
+        + [("e2", "V3", "D3", "CCAR_A", "HEARTBEAT", datetime(2024, 3, 25), datetime(2024, 3, 25), None, None, None, datetime(2024, 3, 25))],
+        "event_set_id string, vehicle_id string, device_id string, source string, event_type string, start_ts timestamp, "
+        "end_ts timestamp, latitude double, longitude double, reference_value double, load_hr_ts timestamp",
+    )
+    scores = spark.createDataFrame([
+        (1, "V1", "D1", "E1", "DRV7", 999, datetime(2024, 3, 1), 99.0, 99.0, 1.0, 1, 1, 1, date(2024, 3, 1)),
+        (2, "V3", "D3", "E3", "DRV7", 500, datetime(2024, 3, 28), 99.0, 99.0, 1.0, 1, 1, 1, date(2024, 3, 28)),
+    ], "request_id bigint, vehicle_id string, device_id string, enrollment_id string, model string, score int, "
+       "scored_ts timestamp, installed_pct double, plausible_pct double, annual_miles double, disconnected_seconds bigint, "
+       "connect_count int, disconnect_count int, load_dt date")
+    got = {r["vehicle_id"]: r for r in scoring.participation_report(events, legacy, dev, scores, "2024-04-01 00:00:00").collect()}
+    assert (got["V1"]["days_of_data"], got["V1"]["include_flag"], got["V1"]["installed_days"], got["V1"]["latest_discount"]) == (91, "Include", 3, None)
+    assert (got["V2"]["days_of_data"], got["V2"]["include_flag"], got["V2"]["install_flag"]) == (9, "Exclude", "Not Installed")
+    assert (got["V3"]["days_of_data"], got["V3"]["installed_days"], got["V3"]["latest_discount"], got["V3"]["bad_data_flag"]) == (12, 1, 500, "N")
+    assert got["V1"]["first_heartbeat_ts"] == datetime(2024, 2, 1) and got["V1"]["last_heartbeat_ts"] == datetime(2024, 2, 3)
