@@ -133,3 +133,44 @@ def test_participation_flags(spark):
     assert (got["V2"]["days_of_data"], got["V2"]["include_flag"], got["V2"]["install_flag"]) == (9, "Exclude", "Not Installed")
     assert (got["V3"]["days_of_data"], got["V3"]["installed_days"], got["V3"]["latest_discount"], got["V3"]["bad_data_flag"]) == (12, 1, 500, "N")
     assert got["V1"]["first_heartbeat_ts"] == datetime(2024, 2, 1) and got["V1"]["last_heartbeat_ts"] == datetime(2024, 2, 3)
+
+
+def test_resolve_fleet_vehicles(spark, small_dir):
+    from datetime import datetime
+
+    from fleetlake import session
+    from fleetlake.plans import dimensions
+
+    cols = session.table(spark, small_dir, "trip_summaries").schema
+
+    def trip(tid, serial, enrolled, detected, hour):
+        base = {f.name: None for f in cols.fields}
+        base.update(trip_id=tid, source="CCAR_A", device_serial=serial, enrolled_vehicle_id=enrolled,
+                    vehicle_id=detected, load_hr_ts=datetime(2024, 3, 1, hour))
+        return tuple(base[f.name] for f in cols.fields)
+
+    # Made-up fleet trips: car S1 first mapped to an enrolled VIN, later only detected; car S2 has no VIN at all.
+    df = spark.createDataFrame([
+        trip("a", "S1", "1EEEEEEEEEEEEEEEE", "1DDDDDDDDDDDDDDDD", 1),
+        trip("b", "S1", None, "1FFFFFFFFFFFFFFFF", 2),
+        trip("c", "S2", "bad", None, 3),
+    ], cols)
+    got = {r["trip_id"]: r["vehicle_id"] for r in dimensions.resolve_fleet_vehicles(df).collect()}
+    assert got == {"a": "1FFFFFFFFFFFFFFFF", "b": "1FFFFFFFFFFFFFFFF", "c": "NOKEY"}
+
+
+def test_replay_messages(spark):
+    from datetime import datetime
+
+    from fleetlake.plans import home_enrollment as he
+    from fleetlake.sources.messages import MESSAGE_DDL
+
+    # Made-up enrollment messages: P1 fails once (no enrollment id) and has a later good message.
+    good = b'{"context":{"id":"c","time":5},"homeEnrollment":{"policy":{"policyNumber":"P1","home":{"program":{"enrollmentId":"E1","dataCollection":{"device":{"deviceId":"D"}}}}}}}'
+    bad = b'{"context":{"id":"c","time":4},"homeEnrollment":{"policy":{"policyNumber":"P1"}}}'
+    rows = [(b"P1", bad, "home-enrollment", 0, 1, datetime(2024, 3, 1), 0, []), (b"P1", good, "home-enrollment", 0, 2, datetime(2024, 3, 2), 0, [])]
+    msgs = spark.createDataFrame(rows, MESSAGE_DDL)
+    out = he.replay_messages(msgs).collect()
+    assert len(out) == 1 and out[0]["key"] == b"P1" and out[0]["topic"] == he.REPLAY_TOPIC
+    assert b"E1" in out[0]["value"]
+    assert he.replay_messages(msgs, already_replayed=spark.createDataFrame(out)).count() == 0
