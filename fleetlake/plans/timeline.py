@@ -148,14 +148,15 @@ def status_events(trip_summaries: DataFrame | None, device_events: DataFrame | N
     return out
 
 
-def build_timeline(events: DataFrame, as_of: str) -> DataFrame:
+def build_timeline(events: DataFrame, as_of: str, split: str = "day") -> DataFrame:
     """Timeline rows from status events (vehicle_id, fingerprint, device_id, source,
     event_type, start_ts, end_ts).
 
     Order per vehicle: start, a disconnect before other events at one instant,
     fingerprint, then device and source. The next row's start and end come from
-    ``next_row_values``, which windows per (vehicle, day) and stitches the days,
-    so a busy vehicle is spread over many tasks.
+    ``next_row_values``, which windows per (vehicle, ``split``) - a day, or an
+    hour for keys busy enough that one day is too much for a task - and
+    stitches the pieces, so a busy vehicle is spread over many tasks.
     """
     e = events.withColumns(
         {
@@ -170,7 +171,7 @@ def build_timeline(events: DataFrame, as_of: str) -> DataFrame:
         key=["vehicle_id"],
         order=order,
         values=["start_ts", "end_ts"],
-        bucket=F.to_date("start_ts"),
+        bucket=F.date_trunc(split, F.col("start_ts")),
         prefix="_next_",
     )
     horizon = F.coalesce(F.col("_next_end_ts"), ts_lit(as_of))

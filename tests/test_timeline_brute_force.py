@@ -5,6 +5,8 @@ spread over many days so the per-day stitching is exercised."""
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from fleetlake.plans.timeline import build_timeline
 from tests.conftest import normalize
 
@@ -29,7 +31,8 @@ def _expected(rows):
     return out
 
 
-def test_timeline_equals_python(spark):
+@pytest.mark.parametrize("split", ["day", "hour"])
+def test_timeline_equals_python(spark, split):
     rnd = random.Random(11)
     rows = []
     base = datetime(2024, 1, 1)
@@ -46,7 +49,7 @@ def test_timeline_equals_python(spark):
              ("VEH00000000000099", "fpz3", "D9", "CCAR_A", "HEARTBEAT", t + timedelta(days=20), t + timedelta(days=20))]
     df = spark.createDataFrame(rows, "vehicle_id string, fingerprint string, device_id string, source string, "
                                      "event_type string, start_ts timestamp, end_ts timestamp")
-    got = build_timeline(df, AS_OF).collect()
+    got = build_timeline(df, AS_OF, split).collect()
     assert normalize(got) == normalize(_expected(rows))
     special = sorted((r["event_type"], r["connected_in"], r["unavailable_in"]) for r in got if r["vehicle_id"] == "VEH00000000000099")
     assert special == [("CONNECT_EVENT", "1", "Y"), ("DISCONNECT_EVENT", "0", "N"), ("HEARTBEAT", "1", "Y")]
