@@ -302,3 +302,28 @@ def assist_report_job(spark: SparkSession, tables_dir: str, as_of: str | None =
 def landing_file_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-byte landed files and weekly deliveries with too few files."""
     return landing_file_checks(_files(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _route_sql() -> str:
+    hits = ", ".join(
+        f"CASE WHEN regexp_matches(file_path, '{pattern}$', 'i') THEN '{job}' END" for job, pattern in LANDING_ROUTES.items()
+    )
+    return f"""
+WITH h AS (SELECT file_path, length, list_filter([{hits}], lambda x: x IS NOT NULL) AS jobs FROM landing_files)
+SELECT file_path, length, unnest(CASE WHEN len(jobs) = 0 THEN [NULL] ELSE jobs END) AS job FROM h
+"""
+
+
+ROUTE_LANDING_FILES_SQL = _route_sql()
+
+LANDING_FILE_CHECKS_SQL = """
+SELECT file_path AS subject, 'zero_byte_file' AS finding, CAST(0 AS BIGINT) AS files FROM landing_files WHERE length = 0
+UNION ALL
+SELECT 'assist delivery ' || delivery, 'too_few_files', count(DISTINCT file_path) FROM (
+  SELECT regexp_extract(file_path, '_(\\d{8})\\.csv$', 1, 'i') AS delivery, file_path FROM landing_files
+  WHERE regexp_matches(file_path, 'assist/[a-z]+/[^/]*_\\d{8}\\.csv$', 'i'))
+GROUP BY delivery HAVING count(DISTINCT file_path) < 5
+"""

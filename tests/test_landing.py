@@ -4,6 +4,7 @@ checks against a direct DuckDB reading of the same files."""
 import os
 
 import duckdb
+import pytest
 
 from fleetlake.plans import landing
 from tests.conftest import data_root
@@ -111,3 +112,12 @@ def test_records_and_load_times_from_made_up_files(spark):
     leak = landing.leak_events(files).collect()
     assert [(r["event_id"], r["load_hr_ts"]) for r in leak] == [("e1", datetime(2024, 3, 8, 21))]
     assert landing.leak_event_checks(files).where("rule LIKE 'message_type%'").count() == 0
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_route_and_file_checks_match_reference(spark, request, which):
+    from tests.conftest import assert_same, duck
+
+    d = request.getfixturevalue(which)
+    assert_same(landing.route_landing_files_job(spark, d), duck(d, landing.ROUTE_LANDING_FILES_SQL))
+    assert_same(landing.landing_file_checks_job(spark, d), duck(d, landing.LANDING_FILE_CHECKS_SQL))
