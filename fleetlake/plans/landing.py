@@ -327,3 +327,19 @@ SELECT 'assist delivery ' || delivery, 'too_few_files', count(DISTINCT file_path
   WHERE regexp_matches(file_path, 'assist/[a-z]+/[^/]*_\\d{8}\\.csv$', 'i'))
 GROUP BY delivery HAVING count(DISTINCT file_path) < 5
 """
+
+_LEAK_JSON = "[{" + ", ".join(f'"{f}": "VARCHAR"' for f in LEAK_FIELDS) + "}]"
+
+LEAK_EVENT_CHECKS_SQL = f"""
+WITH f AS (SELECT file_path, content FROM landing_files
+           WHERE regexp_matches(file_path, '{LANDING_ROUTES["leak_events"]}$', 'i') AND json_valid(content)),
+e AS (SELECT file_path,
+        strptime(regexp_extract(file_path, 'load_date=(\\d{{4}}-\\d{{2}}-\\d{{2}})/', 1) || ' '
+                 || substr(regexp_extract(file_path, 'load_date=[0-9-]+/(\\d{{4}})/', 1), 1, 2), '%Y-%m-%d %H') AS load_hr_ts,
+        unnest(from_json(content, '{_LEAK_JSON}')) AS ev FROM f)
+SELECT file_path, load_hr_ts, ev.event_id, ev.event_type, ev.message_type, 'message_type null iff DEVICE_REMOVED' AS rule
+FROM e WHERE (ev.message_type IS NULL) <> coalesce(ev.event_type = 'DEVICE_REMOVED', false)
+UNION ALL
+SELECT file_path, load_hr_ts, ev.event_id, ev.event_type, ev.message_type, 'missing partner_reference or device_id'
+FROM e WHERE coalesce(trim(ev.partner_reference), '') = '' OR coalesce(trim(ev.device_id), '') = ''
+"""
