@@ -343,3 +343,27 @@ UNION ALL
 SELECT file_path, load_hr_ts, ev.event_id, ev.event_type, ev.message_type, 'missing partner_reference or device_id'
 FROM e WHERE coalesce(trim(ev.partner_reference), '') = '' OR coalesce(trim(ev.device_id), '') = ''
 """
+
+
+def _home_exceptions_sql(as_of: str) -> str:
+    parts = []
+    for report, fields in HOME_REPORTS.items():
+        shape = '{"records": [{' + ", ".join(f'"{f}": "VARCHAR"' for f in fields) + "}]}"
+        recs = (
+            f"SELECT CAST(strptime(regexp_extract(file_path, '(\\d{{4}}_\\d{{2}}_\\d{{2}})\\.json$', 1, 'i'), '%Y_%m_%d') AS DATE) AS load_dt, "
+            f"unnest(from_json(content, '{shape}').records) AS rec FROM landing_files "
+            f"WHERE regexp_matches(file_path, '{LANDING_ROUTES['home_' + report]}$', 'i') AND json_valid(content)"
+        )
+        for col in HOME_REQUIRED[report]:
+            parts.append(
+                f"SELECT 'home_{report}' AS \"table\", "
+                f"'{col} IS NULL AND load_dt IN (''' || array_to_string(list_sort(list_distinct(list(CAST(load_dt AS VARCHAR)) "
+                f"FILTER (WHERE rec.{col} IS NULL))), ''', ''') || ''')' AS where_clause, "
+                f"CAST(count(*) FILTER (WHERE rec.{col} IS NULL) AS INTEGER) AS record_count, "
+                f"'{col}: null check failed' AS exception_reason, TIMESTAMP '{as_of}' AS exception_timestamp "
+                f"FROM ({recs}) HAVING count(*) FILTER (WHERE rec.{col} IS NULL) > 0"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+HOME_REPORT_EXCEPTIONS_SQL = _home_exceptions_sql(session.DEFAULT_AS_OF)

@@ -122,6 +122,7 @@ def test_route_and_file_checks_match_reference(spark, request, which):
     assert_same(landing.route_landing_files_job(spark, d), duck(d, landing.ROUTE_LANDING_FILES_SQL))
     assert_same(landing.landing_file_checks_job(spark, d), duck(d, landing.LANDING_FILE_CHECKS_SQL))
     assert_same(landing.leak_event_checks_job(spark, d), duck(d, landing.LEAK_EVENT_CHECKS_SQL))
+    assert_same(landing.home_report_exceptions_job(spark, d), duck(d, landing.HOME_REPORT_EXCEPTIONS_SQL))
 
 
 def test_leak_checks_match_reference_at_sf01(spark):
@@ -129,3 +130,4 @@ def test_leak_checks_match_reference_at_sf01(spark):
 
     d = os.path.join(data_root(), "sf0.1")
     assert_same(landing.leak_event_checks_job(spark, d), duck(d, landing.LEAK_EVENT_CHECKS_SQL))
+    assert_same(landing.home_report_exceptions_job(spark, d), duck(d, landing.HOME_REPORT_EXCEPTIONS_SQL))
