@@ -71,6 +71,7 @@ def ts_lit(value: str) -> Column:
 
 
 def date_lit(value: str) -> Column:
+    """A date literal."""
     return F.to_date(F.lit(value))
 
 

@@ -61,4 +61,5 @@ def first_milestones(date_col: str, status_col: str, statuses: dict[str, str]) -
 
 
 def activity_span(df: DataFrame, key: str, ts: str) -> DataFrame:
+    """First and last time per key."""
     return df.groupBy(key).agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))

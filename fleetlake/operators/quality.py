@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 
 def blank(col: Column) -> Column:
+    """True when the value is null or blank after trimming."""
     return col.isNull() | (F.trim(col.cast("string")) == "")
 
 

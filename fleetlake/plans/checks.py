@@ -91,6 +91,7 @@ def check_redelivery(trip_summaries: DataFrame) -> DataFrame:
 
 
 def duplicate_trip_keys(trip_summaries: DataFrame) -> DataFrame:
+    """Trip keys (trip, source) delivered more than once."""
     return aggregates.duplicate_keys(trip_summaries, ["trip_id", "source"], "load_hr_ts")
 
 
@@ -108,6 +109,7 @@ def source_freshness(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def load_profile(trip_summaries: DataFrame) -> DataFrame:
+    """Rows, distinct trips and vehicles, and distance statistics per source and load date."""
     out = aggregates.load_profile(
         trip_summaries,
         ["source", "load_dt"],

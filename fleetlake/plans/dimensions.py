@@ -56,6 +56,7 @@ def dimension_candidates(trip_summaries: DataFrame, device_events: DataFrame) ->
 
 
 def new_vehicles(candidates: DataFrame, cutoff: str) -> DataFrame:
+    """Vehicles first seen at or after the cut-off, with their newest attributes."""
     known = candidates.where(F.col("load_hr_ts") < ts_lit(cutoff)).select("vehicle_id").distinct()
     fresh = candidates.join(known, "vehicle_id", "left_anti")
     out = latest_by_aggregate(
@@ -65,6 +66,7 @@ def new_vehicles(candidates: DataFrame, cutoff: str) -> DataFrame:
 
 
 def new_devices(candidates: DataFrame, cutoff: str) -> DataFrame:
+    """Devices (by serial) first seen at or after the cut-off, with their newest attributes."""
     d = candidates.where(F.col("serial").isNotNull() & (F.trim("serial") != ""))
     known = d.where(F.col("load_hr_ts") < ts_lit(cutoff)).select("serial").distinct()
     fresh = d.join(known, "serial", "left_anti")

@@ -214,6 +214,7 @@ def compare_values(legacy: DataFrame) -> DataFrame:
 
 
 def set_difference_snapshots(legacy: DataFrame) -> DataFrame:
+    """Distinct rows of the newest snapshot that the previous one did not hold."""
     newest, previous = two_newest_loads(legacy)
     cols = [c for c in legacy.columns if c != "load_dt"]
     a = legacy.where(F.col("load_dt") == F.lit(newest)).select(*cols)

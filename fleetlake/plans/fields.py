@@ -27,6 +27,7 @@ from fleetlake.sources.sinks import write_and_read
 
 
 def parse_feed_times(trip_summaries: DataFrame) -> DataFrame:
+    """Trip bounds as UTC instants (sentinel when unparsable) and decimal offsets."""
     return trip_summaries.select(
         "trip_id",
         "source",
@@ -51,6 +52,7 @@ def calendar_fields(trip_summaries: DataFrame, as_of: str) -> DataFrame:
 
 
 def trip_key_fields(trip_summaries: DataFrame) -> DataFrame:
+    """Key text, key id, row hash and row id of trip summaries."""
     row_cols = [c for c in trip_summaries.columns if c not in ("load_dt", "load_hr_ts")]
     return key_fields(trip_summaries, ["trip_id", "source"], row_cols).select(
         "trip_id", "source", "load_hr_ts", "_key", "_key_id", "row_hash", "_id"
@@ -58,6 +60,7 @@ def trip_key_fields(trip_summaries: DataFrame) -> DataFrame:
 
 
 def trip_rates(trip_summaries: DataFrame) -> DataFrame:
+    """Brakes and stops per kilometre of each trip summary, clamped."""
     return trip_summaries.select(
         "trip_id",
         "source",
@@ -75,6 +78,7 @@ TRIP_DERIVED_COLUMNS = {
 
 
 def recode_sources(tables: dict[str, DataFrame]) -> DataFrame:
+    """Canonical program of each distinct (table, source) pair."""
     parts = [df.select(F.lit(name).alias("table_name"), "source") for name, df in tables.items()]
     u = parts[0]
     for p in parts[1:]:

@@ -17,6 +17,7 @@ PAYLOAD = ["status", "first_status_date", "last_status_date", "quote_user_id", "
 
 
 def status_rank(col: F.Column) -> F.Column:
+    """Position of a status in a device's life (0 when unknown)."""
     expr = F.lit(0)
     for i, s in enumerate(STATUS_ORDER, start=1):
         expr = F.when(col == s, F.lit(i)).otherwise(expr)

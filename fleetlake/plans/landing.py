@@ -109,6 +109,7 @@ def home_report_records(files: DataFrame) -> DataFrame:
 
 
 def home_report_exceptions(files: DataFrame, as_of: str) -> DataFrame:
+    """Exception summaries of the required fields of all five reports."""
     parts = [
         quality.exception_summary(explode_records(files, r), f"home_{r}", req, "load_dt", as_of)
         for r, req in HOME_REQUIRED.items()

@@ -130,6 +130,7 @@ def needs_rescore(harmonized_trips: DataFrame, model_scores: DataFrame) -> DataF
 
 
 def replay_window(df: DataFrame, as_of: str, days: int = REPLAY_DAYS, lag: int = REPLAY_LAG_DAYS) -> DataFrame:
+    """Rows loaded from as_of - days up to as_of - lag."""
     now = ts_lit(as_of)
     lo = now - F.expr(f"INTERVAL {days} DAYS")
     hi = now - F.expr(f"INTERVAL {lag} DAYS")
@@ -137,6 +138,7 @@ def replay_window(df: DataFrame, as_of: str, days: int = REPLAY_DAYS, lag: int =
 
 
 def target_window(target: DataFrame, as_of: str, days: int = REPLAY_DAYS, lookback: int = TARGET_LOOKBACK_DAYS) -> DataFrame:
+    """Target rows loaded in the look-back window up to as_of."""
     now = ts_lit(as_of)
     lo = now - F.expr(f"INTERVAL {days + lookback} DAYS")
     return target.where((F.col("load_hr_ts") >= lo) & (F.col("load_hr_ts") < now))

@@ -120,10 +120,12 @@ def daily_score_extract(model_scores: DataFrame, day: Column) -> DataFrame:
 
 
 def usable_trips(harmonized: DataFrame) -> DataFrame:
+    """Harmonized trips with a vehicle key and a parsed start."""
     return harmonized.where((F.col("vehicle_key") != NOKEY) & (F.col("start_ts") != ts_lit(SENTINEL_TS)))
 
 
 def latest_drv7_rated(model_scores: DataFrame) -> DataFrame:
+    """Per vehicle, the rated score of its newest DRV7 row (ties: larger request id)."""
     s = score_rows(model_scores.where(F.col("model") == "DRV7"))
     return latest_by_aggregate(s, ["vehicle_id"], [F.col("scored_ts"), F.col("request_id")], ["rated_score"]).withColumnRenamed(
         "rated_score", "latest_rated_score"

@@ -5,6 +5,7 @@ The reference SQL states each job's result independently of Spark, for tests.
 
 # Feed time text to a UTC timestamp (null when neither layout matches).
 def duck_feed_time(x: str) -> str:
+    """Reference SQL for feed time text to a UTC timestamp."""
     return (
         f"(CASE WHEN regexp_matches({x}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?([+-]\\d{{2}}:\\d{{2}}|Z)$') "
         f"THEN timezone('UTC', TRY_CAST({x} AS TIMESTAMPTZ)) "
@@ -16,11 +17,13 @@ def duck_feed_time(x: str) -> str:
 
 
 def duck_vehicle_key(x: str) -> str:
+    """Reference SQL for the trimmed, upper-cased vehicle key."""
     v = f"upper(trim({x}))"
     return f"(CASE WHEN {v} <> '' AND NOT regexp_matches({v}, '^0+$') THEN {v} END)"
 
 
 def duck_utc(x: str) -> str:
+    """Reference SQL for an instant as UTC wall time."""
     return f"timezone('UTC', {x})"
 
 

@@ -137,6 +137,7 @@ def device_status_events(device_events: DataFrame) -> DataFrame:
 
 
 def status_events(trip_summaries: DataFrame | None, device_events: DataFrame | None) -> DataFrame:
+    """Trips and device events as one set of status events."""
     parts = []
     if trip_summaries is not None:
         parts.append(trip_status_events(trip_summaries))
@@ -208,6 +209,7 @@ def write_timeline(timeline: DataFrame, path: str, mode: str = "overwrite") -> N
 
 
 def read_timeline(spark: SparkSession, path: str) -> DataFrame:
+    """A stored timeline, without its partition column."""
     return spark.read.parquet(path).select(*TIMELINE_COLUMNS)
 
 

@@ -81,6 +81,7 @@ def local_path(path: str) -> str:
 
 
 def is_local_path(path: str) -> bool:
+    """True for paths on the local file system."""
     return path.startswith("/") or path.startswith("file:")
 
 

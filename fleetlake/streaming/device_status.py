@@ -213,6 +213,7 @@ def event_status_rows(rows: DataFrame) -> DataFrame:
 
 
 def build_timeline_schema(spark: SparkSession):
+    """Schema of an empty stored timeline."""
     return (
         "vehicle_id STRING, fingerprint STRING, device_id STRING, source STRING, event_type STRING, "
         "connected_in STRING, effective_ts TIMESTAMP, last_activity_ts TIMESTAMP, expiry_ts TIMESTAMP, unavailable_in STRING"

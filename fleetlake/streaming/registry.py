@@ -24,10 +24,12 @@ _REGISTRY: dict[tuple[str, str], Feed] = {}
 
 
 def register(program: str, name: str, schema: str | None, transform: Transform) -> None:
+    """Register a feed's schema and transform."""
     _REGISTRY[(program, name)] = Feed(schema, transform)
 
 
 def resolve(program: str, name: str, schema: str | None = None, transform: Transform | None = None) -> Feed:
+    """The feed's schema and transform: supplied ones first, then registered, else identity."""
     found = _REGISTRY.get((program, name))
     return Feed(
         schema if schema is not None else (found.schema if found else None),

@@ -32,6 +32,7 @@ class RoutedJob:
 
 
 def ingest_routed(spark: SparkSession, landing_root: str, jobs: list[RoutedJob], target: str, checkpoint: str, max_files: int = 50) -> None:
+    """Ingest everything available below the landing folder into the routed jobs' tables."""
     routes = {j.name: j.pattern for j in jobs}
     stream = (
         spark.readStream.format("text").schema(WHOLE_FILE_DDL).option("wholetext", True)
