@@ -288,13 +288,20 @@ def splice_timelines(old: DataFrame, new: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def device_status_timeline_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+def device_status_timeline_job(
+    spark: SparkSession, tables_dir: str, as_of: str | None = None, split: str = "day"
+) -> DataFrame:
     """Build every vehicle's timeline from trips and device events, store it
-    partitioned by vehicle hash bucket, and return the stored table."""
+    partitioned by vehicle hash bucket, and return the stored table.
+
+    ``split`` ("day" or "hour") is how finely a vehicle's events are cut into
+    pieces for the next-event window; "hour" suits fleets busy enough that a
+    day of one vehicle is too much for one task.
+    """
     at = session.as_of(spark, as_of)
     trips = session.table(spark, tables_dir, "trip_summaries")
     events = session.table(spark, tables_dir, "device_events")
-    timeline = build_timeline(status_events(trips, events), at)
+    timeline = build_timeline(status_events(trips, events), at, split)
     path = session.fresh_path(spark, "device_status")
     write_timeline(timeline, path)
     return read_timeline(spark, path)

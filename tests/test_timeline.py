@@ -29,3 +29,11 @@ def test_one_open_row_per_vehicle(spark, mid_dir):
     opened = df.where("expiry_ts = timestamp'9999-01-01 00:00:00'").groupBy("vehicle_id").count()
     assert opened.where("count <> 1").count() == 0
     assert opened.count() == df.select("vehicle_id").distinct().count()
+
+
+def test_hourly_split_gives_the_same_timeline(spark, odd_dir):
+    from tests.conftest import normalize
+
+    day = timeline.device_status_timeline_job(spark, odd_dir).collect()
+    hour = timeline.device_status_timeline_job(spark, odd_dir, split="hour").collect()
+    assert normalize(day) == normalize(hour)
