@@ -24,7 +24,7 @@ from fleetlake.llm.merges import Merger, Splitter, Vocabulary, read_vocabulary
 from fleetlake.llm.tables import small_batches, text_table
 
 # So many of the most frequent words are compiled.
-LEXICON_WORDS = 150_000
+LEXICON_WORDS = 100_000
 VOCABULARY_FILE = "word_bpe_49k.json"
 WORDS_HELD = 150_000
 

@@ -205,7 +205,7 @@ def window_starts(n_words: int) -> range:
 def window_rows(rows: np.ndarray) -> np.ndarray:
     """A text's word rows cut into windows, the last one filled up with -1."""
     starts = window_starts(len(rows))
-    padded = np.full(starts[-1] + WINDOW, -1, np.int64)
+    padded = np.full(starts[-1] + WINDOW, -1, np.int32)
     padded[: len(rows)] = rows
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[:: STRIDE]
 

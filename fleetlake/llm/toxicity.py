@@ -27,7 +27,7 @@ from fleetlake.llm.recurrent import (
 from fleetlake.llm.tables import in_fold, text_table
 
 # At most so many labelled documents of each class are used for training.
-SAMPLE_PER_CLASS = 2000
+SAMPLE_PER_CLASS = 1000
 FOLDS, HELD_OUT_FOLD = 5, 0
 # A word's log-odds count from so many texts on.
 COMMON_WORD = 4
@@ -45,8 +45,8 @@ def _windows_of(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     windows, owner = [], []
     for i, text in enumerate(texts):
         words = words_of(text)
-        windows.append(window_rows(np.array([rows.setdefault(w, len(rows)) for w in words], np.int64)))
-        owner.append(np.full(len(windows[-1]), i))
+        windows.append(window_rows(np.array([rows.setdefault(w, len(rows)) for w in words], np.int32)))
+        owner.append(np.full(len(windows[-1]), i, np.int32))
     return list(rows), np.concatenate(windows), np.concatenate(owner)
 
 
@@ -75,7 +75,7 @@ def _informed(net: dict[str, np.ndarray], words: list[str], held: np.ndarray, ow
     odds, rare = _log_odds(held, owner, labels, len(words))
     spelled = [hashed_rows([words[i] for i in group]) for group in word_groups(words)]
     groups = list(word_groups(words))
-    pairs = np.unique(held * len(labels) + owner)
+    pairs = np.unique(held.astype(np.int64) * len(labels) + owner)
     word, text = np.divmod(pairs, len(labels))
     where = np.searchsorted(word, np.arange(len(words) + 1))
     counts = np.diff(where)
@@ -85,9 +85,10 @@ def _informed(net: dict[str, np.ndarray], words: list[str], held: np.ndarray, ow
         texts = np.concatenate([text[where[i] : where[i + 1]] for i in group])
         rows = np.repeat(np.arange(len(group)), counts[group])
         inside = valid[rows]
-        features.append(grams[rows][inside])
-        owners.append(np.repeat(texts, inside.sum(axis=1)))
+        features.append(grams[rows][inside].astype(np.int32))
+        owners.append(np.repeat(texts.astype(np.int32), inside.sum(axis=1)))
     gram_odds, _ = _log_odds(np.concatenate(features), np.concatenate(owners), labels, len(net["gram"]))
+    del features, owners
     net["gram"][:, 1] += gram_odds
     for group, (row, grams, valid) in zip(groups, spelled):
         net["word"][row, 0] = odds[group]
