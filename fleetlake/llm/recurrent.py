@@ -221,10 +221,10 @@ class WindowScorer:
 
     def clear(self) -> None:
         self.rows: dict[str, int] = {}
-        self.projected = np.zeros((0, 6 * HIDDEN), np.float32)
+        self.projected = np.zeros((1, 6 * HIDDEN), np.float32)  # row 0 is no word
 
     def learn(self, new: list[str]) -> None:
-        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+        self.rows.update(zip(new, range(len(self.projected), len(self.projected) + len(new))))
         self.projected = np.concatenate([self.projected, project(self.net, new)])
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
