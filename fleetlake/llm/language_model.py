@@ -35,7 +35,7 @@ FREQUENT_WORDS = 20_000
 # A word with a larger share of the corpus has its pairs dealt out by both words.
 LARGE_SHARE = 0.001
 # Pairs that one task gets on average.
-TASK_PAIRS = 5_000_000
+TASK_PAIRS = 2_000_000
 END = b"\n"
 RARE_CONTEXT, CONTEXT_SHARE = 5.0, 0.5
 CACHED_WORDS = 300_000
@@ -215,7 +215,7 @@ def scored(docs: DataFrame) -> DataFrame:
     top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
     known = {r["word"].encode("utf-8"): r["count"] for r in top} | ({END: ends} if ends else {})
     frequent = spark.sparkContext.broadcast(Frequent(known, total))
-    tasks = max(6, -(-total // TASK_PAIRS))
+    tasks = max(12, -(-total // TASK_PAIRS))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # All pairs of a task arrive together: they are counted first and scored then.
