@@ -105,6 +105,8 @@ def indicator(col: Column) -> Column:
 # Feed time layouts: ISO-8601 with fraction and a +-HH:mm offset (or Z), and the
 # mobile layout 'yyyy-MM-dd HH:mm:ss +-HMM' with a three- or four-digit offset.
 _ISO_TIME = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.\d{1,9})?([+-]\d{2}:\d{2}|Z)$"
+# Trip feeds always write milliseconds and a numeric offset.
+_FEED_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{2}:\d{2}$"
 _MOBILE_TIME = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}) ([+-])(\d{3,4})$"
 
 
@@ -125,8 +127,10 @@ def parse_feed_time(col: Column) -> Column:
 
 
 def feed_time_or_sentinel(col: Column) -> Column:
-    """As ``parse_feed_time``, with 9999-12-31 00:00:00 for text that does not parse."""
-    return F.coalesce(parse_feed_time(col), ts_lit(SENTINEL_TS))
+    """A trip feed's time text to a UTC instant: ISO-8601 with milliseconds and a
+    numeric offset, or the mobile layout. Anything else gives 9999-12-31 00:00:00."""
+    known = F.when(col.rlike(_FEED_TIME) | col.rlike(_MOBILE_TIME), parse_feed_time(col))
+    return F.coalesce(known, ts_lit(SENTINEL_TS))
 
 
 def utc_offset(col: Column) -> Column:
@@ -235,7 +239,7 @@ def recode(col: Column, mapping: dict[str, str], default: str | None = None) ->
 
 def unwrap_payload(value: Column) -> Column:
     """Message bytes to the JSON text from the first '{' to the last '}'; null if none."""
-    text = F.decode(value, "UTF-8")
+    text = F.make_valid_utf8(value.cast("string"))
     body = F.regexp_extract(text, r"(?s)(\{.*\})", 1)
     return F.when(body != "", body)
 
