@@ -186,7 +186,9 @@ def upsert_vehicle_dimension_job(spark: SparkSession, tables_dir: str) -> DataFr
     batch_keys = reduce_vehicle_events(batch).select("vehicle_id").withColumn("bucket", vehicle_bucket(F.col("vehicle_id")))
     current = table.read().drop("bucket")
     merged = upsert_vehicle_dimension(current, batch).withColumn("bucket", vehicle_bucket(F.col("vehicle_id")))
-    table.rewrite(batch_keys, lambda part: merged.join(part.select("bucket").distinct(), "bucket", "left_semi").select(*part.columns))
+    # A new vehicle's bucket may hold no stored vehicle yet, so the batch names the buckets.
+    buckets = batch_keys.select("bucket").distinct()
+    table.replace_touched(buckets, merged.join(buckets, "bucket", "left_semi").select(*table.read().columns))
     return table.read().drop("bucket")
 
 

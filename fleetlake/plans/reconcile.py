@@ -4,6 +4,8 @@ reached the harmonized tables and must be queued again."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -228,8 +230,9 @@ def replay_missing_points_job(
 ) -> DataFrame:
     """Queue raw points that never reached the harmonized point table.
 
-    The missing rows are appended to the change-log table (a fresh one unless
-    given); rows already queued there are not queued again.
+    The missing rows are appended whole to the change-log table (a fresh one
+    unless given), each run in a folder of its own; rows already queued there
+    are not queued again.
     """
     at = session.as_of(spark, as_of)
     raw = session.table(spark, tables_dir, "trip_points")
@@ -237,12 +240,11 @@ def replay_missing_points_job(
     keys = ["source", "trip_id", "utc_time"]
     path = changelog or session.fresh_path(spark, "trip_points_chlg")
     cols = ["source", "trip_id", "utc_time", "miles", "load_hr_ts"]
-    queued_before = _changelog(spark, changelog, raw.select(*cols))
-    missing = replay_missing(raw, target, keys, at, queued_before).select(*cols).distinct()
-    missing.write.mode("append").parquet(path)
-    out = spark.read.schema(missing.schema).parquet(path)
-    if queued_before is not None:
-        out = out.join(queued_before, on=cols, how="left_anti")
+    queued_before = _changelog(spark, changelog, raw)
+    missing = replay_missing(raw, target, keys, at, queued_before)
+    run = f"{path}/run={uuid.uuid4().hex}"
+    missing.write.parquet(run)
+    out = spark.read.schema(missing.schema).parquet(run).select(*cols).distinct()
     replay_report(out, "trip_points").write.mode("overwrite").parquet(path + "_report")
     return out
 

@@ -9,7 +9,7 @@ silent for more than eight days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake import session
@@ -21,7 +21,6 @@ from fleetlake.functions.columns import (
     ts_text,
     vehicle_key,
 )
-from fleetlake.operators.joins import bounded_broadcast
 from fleetlake.operators.windows import latest_per_key, next_row_values
 from fleetlake.plans.sqlparts import duck_feed_time, duck_utc, duck_vehicle_key
 
@@ -265,7 +264,7 @@ def splice_timelines(old: DataFrame, new: DataFrame) -> DataFrame:
     expires at F. Vehicles only in the stored timeline are unchanged.
     """
     firsts = new.groupBy("vehicle_id").agg(F.min("effective_ts").alias("_first_new"))
-    o = old.join(bounded_broadcast(firsts), on="vehicle_id", how="left")
+    o = old.join(firsts, on="vehicle_id", how="left")
     o = o.where(F.col("_first_new").isNull() | (F.col("effective_ts") <= F.col("_first_new")))
     last = (
         o.where(F.col("_first_new").isNotNull())
@@ -273,13 +272,16 @@ def splice_timelines(old: DataFrame, new: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("effective_ts", "fingerprint")).alias("_l"))
         .select("vehicle_id", F.col("_l.effective_ts").alias("effective_ts"), F.col("_l.fingerprint").alias("fingerprint"), F.lit(True).alias("_is_last"))
     )
+    # Of several rows with that start and fingerprint, only one is closed.
+    same = Window.partitionBy("vehicle_id", "effective_ts", "fingerprint").orderBy(F.desc_nulls_first("expiry_ts"))
+    o = o.withColumn("_copy", F.row_number().over(same))
     o = o.join(last, on=["vehicle_id", "effective_ts", "fingerprint"], how="left")
     old_out = o.select(
         "vehicle_id",
         "fingerprint",
         F.lit("old").alias("origin"),
         "effective_ts",
-        F.when(F.col("_is_last"), F.col("_first_new")).otherwise(F.col("expiry_ts")).alias("expiry_ts"),
+        F.when(F.col("_is_last") & (F.col("_copy") == 1), F.col("_first_new")).otherwise(F.col("expiry_ts")).alias("expiry_ts"),
     )
     new_out = new.select("vehicle_id", "fingerprint", F.lit("new").alias("origin"), "effective_ts", "expiry_ts")
     return old_out.unionByName(new_out)
