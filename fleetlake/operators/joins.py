@@ -14,20 +14,6 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import NOKEY
 
-# Largest lookup broadcast without question; larger sides are shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side is proven to have at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; beyond the bound the side
-    is returned unhinted and Spark shuffles it.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def enrich_from_parent(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner equi-join giving child rows their parent's attributes."""
@@ -53,7 +39,7 @@ def decode_lookup(
         *[F.col(src).alias(f"_lv_{dst}") for src, dst in take.items()],
     )
     cond = [F.col(lc) == F.col(f"_lk{i}") for i, lc in enumerate(left_keys)]
-    joined = df.join(bounded_broadcast(lk), on=cond, how="left")
+    joined = df.join(lk, on=cond, how="left")
     out = joined.select(
         *df.columns,
         *[
@@ -148,8 +134,9 @@ def interval_join(
     so one busy key is spread over its months.
     """
     lo, hi = facts.agg(F.min(fact_date), F.max(fact_date)).first()
-    lo_c = F.lit(lo).cast("date") if lo is not None else F.lit(None).cast("date")
-    hi_c = F.lit(hi).cast("date") if hi is not None else F.lit(None).cast("date")
+    if lo is None:  # nothing to match: no term needs its months
+        terms = terms.where(F.lit(False))
+    lo_c, hi_c = F.lit(lo).cast("date"), F.lit(hi).cast("date")
     t = terms.withColumn("_m", F.explode(month_buckets(F.col(begin), F.col(end), lo_c, hi_c)))
     f = facts.withColumn("_fm", F.trunc(F.col(fact_date), "month"))
     cond = (

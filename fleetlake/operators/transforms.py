@@ -69,9 +69,13 @@ def key_fields(
     key = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key_cols])
     out = df.withColumn("_key", key)
     out = out.withColumn("_key_id", F.xxhash64("_key").cast("string"))
-    out = out.withColumn("row_hash", F.xxhash64(F.struct(*[F.col(c) for c in row_cols])).cast("string"))
-    all_cols = [c for c in df.columns] + ["_key", "_key_id", "row_hash"]
-    return out.withColumn("_id", F.xxhash64(F.struct(*[F.col(c) for c in all_cols])).cast("string"))
+    out = out.withColumn("row_hash", _hash_with_nulls(row_cols))
+    return out.withColumn("_id", _hash_with_nulls([*df.columns, "_key", "_key_id", "row_hash"]))
+
+
+def _hash_with_nulls(cols: Sequence[str]) -> Column:
+    """Hash of columns that tells apart which of them are null (the hash itself skips nulls)."""
+    return F.xxhash64(*[x for c in cols for x in (F.isnull(c), F.col(c))]).cast("string")
 
 
 @dataclass(frozen=True)

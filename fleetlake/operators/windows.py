@@ -120,19 +120,12 @@ def ranked_ids(spark_df: DataFrame, key: str, start: int, partitions: int | None
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     ).checkpoint(eager=True)
-    counts = dict(
-        (r["_pid"], r["count"]) for r in ranged.groupBy("_pid").count().collect()
-    )
-    offsets, acc = [], 0
-    for pid in range(max(counts, default=-1) + 1):
-        offsets.append(acc)
-        acc += counts.get(pid, 0)
-    if not offsets:
-        offsets = [0]
-    offset_arr = F.array(*[F.lit(o).cast("long") for o in offsets])
+    # One row for each partition: how many values come before it.
+    ahead = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_pid").count().select("_pid", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("_ahead"))
     local_index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    seq = F.lit(start).cast("long") + F.element_at(offset_arr, F.col("_pid") + 1) + local_index
-    return ranged.select(key, seq.alias("seq"))
+    numbered = ranged.join(offsets, "_pid")
+    return numbered.select(key, (F.lit(start).cast("long") + F.col("_ahead") + local_index).alias("seq"))
 
 
 def drop_unchanged(

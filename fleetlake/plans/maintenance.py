@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetlake import session
 from fleetlake.functions.columns import ts_lit
-from fleetlake.operators.joins import bounded_broadcast
 from fleetlake.operators.tables import (
     PartitionedTable,
     cluster,
@@ -105,7 +104,7 @@ def z_order_points(points: DataFrame, path: str, files: int) -> None:
     ranks = ranked_ids(points, "vehicle_id", 0).withColumnRenamed("seq", "_vrank")
     top = ranks.agg(F.max("_vrank")).first()[0] or 0
     lo, hi = points.agg(F.min(F.unix_seconds("utc_time")), F.max(F.unix_seconds("utc_time"))).first()
-    p = points.join(bounded_broadcast(ranks), "vehicle_id", "left")
+    p = points.join(ranks, "vehicle_id", "left")
     v = scaled(F.coalesce(F.col("_vrank"), F.lit(0)), F.lit(0), F.lit(top))
     ts = scaled(F.coalesce(F.unix_seconds("utc_time"), F.lit(lo or 0)), F.lit(lo or 0), F.lit(hi or 0))
     keyed = p.withColumns({"_v": v, "_t": ts}).drop("_vrank")

@@ -177,12 +177,12 @@ def score_features(
     t = usable_trips(h).join(raw, ["trip_id", "source"])
     t = t.where(~F.coalesce(F.trim("state").isin(*EXCLUDED_STATES), F.lit(False)))
     terms = integrated.select(F.col("vehicle_id").alias("vehicle_key"), "term_begin", "term_end", F.col("device_id").alias("enrolled_device"))
-    span = uptime.select(F.col("vehicle_id").alias("vehicle_key"), "first_status_ts", "connected_seconds")
+    span = uptime.select(F.col("vehicle_id").alias("vehicle_key"), "first_status_ts", "last_status_ts", "connected_seconds")
     t = t.join(terms, "vehicle_key").join(span, "vehicle_key")
     trip_date = F.to_date("start_ts")
     t = t.where(
         (trip_date >= F.col("term_begin")) & (trip_date <= F.col("term_end"))
-        & (F.col("start_ts") >= F.col("first_status_ts")) & (F.col("start_ts") <= ts_lit(as_of))
+        & F.col("start_ts").between(F.col("first_status_ts"), F.col("last_status_ts")) & (F.col("start_ts") <= ts_lit(as_of))
     )
     if program == "EXTENDED":
         t = t.where(
@@ -213,8 +213,8 @@ def score_features(
         bounded_rate(F.col("stops"), F.col("miles")).alias("stops_per_km"),
         bounded_rate(F.col("brakes"), F.col("miles")).alias("brakes_per_km"),
         F.when(zero_days, F.lit(0.0)).otherwise(F.coalesce(F.col("adjusted_miles"), F.lit(0.0)) / days).alias("average_distance"),
-        F.when(zero_days, F.lit(0.0)).otherwise(F.least(F.col("brakes") / days, F.lit(7.0))).alias("brakes_per_day"),
-        F.when(zero_days, F.lit(0.0)).otherwise(F.least(F.col("accels") / days, F.lit(4.0))).alias("accels_per_day"),
+        F.when(zero_days, F.lit(0.0)).otherwise(F.least(F.coalesce("brakes", F.lit(0)) / days, F.lit(7.0))).alias("brakes_per_day"),
+        F.when(zero_days, F.lit(0.0)).otherwise(F.least(F.coalesce("accels", F.lit(0)) / days, F.lit(4.0))).alias("accels_per_day"),
         F.coalesce(F.try_divide(F.col("plausible_idle_seconds"), F.col("plausible_seconds")), F.lit(0.0)).alias("idle_share"),
         F.when(F.col("plausible_seconds").isNull() | F.col("driving_seconds").isNull(), F.lit(100.0))
         .when(F.col("driving_seconds") == 0, F.lit(0.0))

@@ -1,11 +1,7 @@
 """Table sinks: partitioned Parquet writes, CSV reports and fixed-width text.
 
-A partitioned write of a large DataFrame uses the ``rebalance`` hint on the
-partition columns, so AQE sizes the files and splits a skewed partition value
-over several tasks instead of one. A small one (by Catalyst's size estimate)
-is clustered by partition value over the shuffle partitions instead: AQE
-would otherwise coalesce it into one task that writes every partition folder
-in turn.
+A partitioned write uses the ``rebalance`` hint on the partition columns, so AQE
+sizes the files and splits a skewed partition value over several tasks.
 """
 
 from __future__ import annotations
@@ -16,24 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Outputs estimated below this size are clustered by partition value.
-SMALL_WRITE_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a DataFrame's optimized plan, if available."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
-
-
 def write_layout(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """The distribution a partitioned write should use (see the module note)."""
-    size = estimated_bytes(df)
-    if size is not None and size <= SMALL_WRITE_BYTES:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        return df.repartition(n, *[F.col(c) for c in partition_by])
+    """Rows of a partition value together, with large partitions split over several tasks."""
     return df.hint("rebalance", *partition_by)
 
 

@@ -111,13 +111,6 @@ def test_small_joins_and_updates(spark):
     assert [(r["exp"], r["cur"]) for r in iv] == [(3, "N"), (4, "N"), (99, "Y")]
 
 
-def test_bounded_broadcast_checks_size(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    assert "broadcast" in joins.bounded_broadcast(small, max_rows=10)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in joins.bounded_broadcast(big, max_rows=10)._jdf.queryExecution().logical().toString().lower()
-
-
 def test_new_distinct_rows(spark):
     from fleetlake.operators.setops import new_distinct_rows
 
