@@ -109,14 +109,15 @@ class PartitionedTable:
 
     @classmethod
     def create(cls, df: DataFrame, path: str, partition_by: Sequence[str], files_per_partition: int | None = None) -> "PartitionedTable":
+        from fleetlake.sources.sinks import many_writers, write_layout
+
         if files_per_partition:
             salt = F.floor(F.rand(17) * files_per_partition)
             out = df.repartition(*[F.col(c) for c in partition_by], salt)
         else:
-            from fleetlake.sources.sinks import write_layout
-
             out = write_layout(df, partition_by)
-        out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        with many_writers(df.sparkSession):
+            out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return cls(df.sparkSession, path, list(partition_by), owned=True, schema=df.schema)
 
     def read(self) -> DataFrame:
@@ -129,25 +130,28 @@ class PartitionedTable:
         """Distinct partition values of ``rows``."""
         return rows.select(*self.partition_by).distinct()
 
-    def replace_partitions(self, new_content: DataFrame) -> None:
+    def replace_partitions(self, new_content: DataFrame) -> DataFrame:
         """Overwrite exactly the partitions present in ``new_content``.
 
         The new content is first written to a staging folder beside the table
         and read back from there, so the table is never read and overwritten
-        by the same job.
+        by the same job. Returns the partition values it holds.
         """
         import uuid
 
-        from fleetlake.sources.sinks import write_layout
+        from fleetlake.sources.sinks import many_writers, write_layout
 
         staging = f"{self.path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-        new_content.write.mode("overwrite").partitionBy(*self.partition_by).parquet(staging)
+        new_content.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.schema(new_content.schema).parquet(staging).select(*new_content.columns)
-        (
-            write_layout(staged, self.partition_by).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.path)
-        )
+        with many_writers(self.spark):
+            (
+                write_layout(staged, self.partition_by).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.path)
+            )
+        filled = self.touched(staged).checkpoint()
         self._remove(staging)
+        return filled
 
     def rewrite(self, changed: DataFrame, transform) -> None:
         """Apply ``transform`` to the partitions holding ``changed`` rows and replace them.
@@ -165,9 +169,8 @@ class PartitionedTable:
         the table itself; touched partitions it leaves empty are dropped.
         """
         touched = touched.select(*self.partition_by).distinct().checkpoint()
-        content = content.checkpoint()
-        self.replace_partitions(content)
-        emptied = touched.join(self.touched(content), self.partition_by, "left_anti")
+        filled = self.replace_partitions(content)
+        emptied = touched.join(filled, self.partition_by, "left_anti")
         if emptied.limit(1).count():
             self.drop_partitions(emptied)
 

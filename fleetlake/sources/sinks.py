@@ -1,12 +1,15 @@
 """Table sinks: partitioned Parquet writes, CSV reports and fixed-width text.
 
 A partitioned write uses the ``rebalance`` hint on the partition columns, so AQE
-sizes the files and splits a skewed partition value over several tasks.
+splits a large partition value over several tasks. Small ones are not merged into
+fewer tasks: creating a folder takes far longer than writing a few rows to it, so
+one task should not create them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,18 @@ def write_layout(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
+@contextmanager
+def many_writers(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffle partitions apart while a partitioned table is written."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -33,7 +48,8 @@ def write_table(
         w = w.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    with many_writers(df.sparkSession):
+        w.parquet(path)
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
