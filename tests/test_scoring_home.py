@@ -84,8 +84,8 @@ def test_score_feature_formulas(spark, small_dir):
         "vehicle_id string, term_begin date, term_end date, device_id string",
     )
     uptime = spark.createDataFrame(
-        [(va, datetime(2024, 1, 1), 2 * 86400), (vb, datetime(2024, 1, 1), 86400), (vc, datetime(2024, 1, 1), 0)],
-        "vehicle_id string, first_status_ts timestamp, connected_seconds bigint",
+        [(v, datetime(2024, 1, 1), datetime(2024, 4, 1), n * 86400) for v, n in ((va, 2), (vb, 1), (vc, 0))],
+        "vehicle_id string, first_status_ts timestamp, last_status_ts timestamp, connected_seconds bigint",
     )
     rows = {r["vehicle_id"]: r for r in scoring.score_features(trips, terms, uptime, "2024-04-01 00:00:00").collect()}
     assert set(rows) == {va, vc}
