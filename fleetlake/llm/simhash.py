@@ -3,10 +3,17 @@
 Two fingerprints link when they differ in at most ``max_bits`` bits. Links are
 found without comparing all pairs: a fingerprint's 32 two-bit segments are
 mapped to their bit counts, and the Manhattan distance of two count vectors
-never exceeds the fingerprints' bit distance. Cut into ``max_bits + 2`` groups
-of segments, two linked vectors must agree wholly on two groups at least, so
-each vector goes to one grid cell for every two groups, and only vectors that
-share a cell are compared: first by Manhattan distance, then bit by bit.
+never exceeds the fingerprints' bit distance. Cut into ``max_bits + 3`` groups
+of segments, two linked vectors must agree wholly on three groups at least, so
+each vector goes to one grid cell for every three groups. A cell is split by
+which bits make up its counts, as linked fingerprints agree on those too. Only
+vectors that share a cell are compared: first by Manhattan distance, then bit
+by bit.
+
+Families of near copies can fill a cell with so many fingerprints that their
+pairs would outgrow the input. Those are linked through midpoints instead: two
+fingerprints are near exactly when some value lies halfway between them, so all
+that surround a value are linked to one of them.
 """
 
 from __future__ import annotations
@@ -24,6 +31,7 @@ from fleetlake.llm.tables import small_batches, stored, text_table
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEGMENTS = 32
+SHARED_GROUPS = 3
 EVEN_BITS = 0x5555555555555555
 
 
@@ -50,29 +58,55 @@ def _signed(mask: int) -> int:
 
 
 def cell_masks(max_bits: int) -> list[int]:
-    """One mask for every two of ``max_bits + 2`` groups of segments."""
-    if not 0 <= max_bits <= SEGMENTS - 2:
-        raise ValueError(f"max_bits must lie between 0 and {SEGMENTS - 2}")
-    n = max_bits + 2
+    """One mask for every three of ``max_bits + 3`` groups of segments."""
+    n = max_bits + SHARED_GROUPS
+    if not SHARED_GROUPS <= n <= SEGMENTS:
+        raise ValueError(f"max_bits must lie between 0 and {SEGMENTS - SHARED_GROUPS}")
     groups = [sum(3 << (2 * s) for s in range(SEGMENTS) if s * n // SEGMENTS == g) for g in range(n)]
-    return [_signed(x | y) for x, y in combinations(groups, 2)]
+    return [_signed(sum(chosen)) for chosen in combinations(groups, SHARED_GROUPS)]
 
 
-def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs (a, b), a < b, of distinct values of ``fingerprint`` at most ``max_bits`` bits apart."""
-    points = fingerprints.select("fingerprint").distinct().withColumn("counts", segment_counts(F.col("fingerprint")))
-    cells = points.select(
-        "fingerprint", F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in cell_masks(max_bits)]))
-    )
-    left = cells.select("pos", "col", F.col("fingerprint").alias("a"))
-    right = cells.select("pos", "col", F.col("fingerprint").alias("b"))
+def distance(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def midpoint_links(points: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs (a, b) that connect all of ``points`` (fingerprint) at most ``max_bits`` apart.
+
+    Each fingerprint lists the values up to half of ``max_bits`` away. Around one
+    value, the smallest fingerprint within the half rounded down is linked to all
+    within the half rounded up: never further apart than ``max_bits``.
+    """
+    flips = F.array(F.lit(0).cast("long"), *[F.lit(_signed(1 << bit)) for bit in range(64)])
+    around = points.select("fingerprint", F.col("fingerprint").alias("middle"))
+    for _ in range((max_bits + 1) // 2):
+        around = around.withColumn("flip", F.explode(flips)).select(
+            "fingerprint", F.col("middle").bitwiseXOR(F.col("flip")).alias("middle")
+        )
+    centres = around.where(distance("fingerprint", "middle") <= max_bits // 2).groupBy("middle").agg(F.min("fingerprint").alias("a"))
+    linked = around.join(centres, "middle").where("a <> fingerprint")
+    return linked.select("a", F.col("fingerprint").alias("b")).distinct()
+
+
+def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, crowd: int | None = None) -> DataFrame:
+    """Pairs (a, b) of distinct values of ``fingerprint`` at most ``max_bits`` bits apart.
+
+    They connect all values that near pairs connect. Every near pair is among
+    them, except within cells of over ``crowd`` values, by default the number of
+    midpoints that a value has to list.
+    """
+    crowd = 65 ** ((max_bits + 1) // 2) if crowd is None else crowd
+    points = fingerprints.select("fingerprint").distinct()
+    masks = [F.col("fingerprint").bitwiseAND(F.lit(m)) for m in cell_masks(max_bits)]
+    cells = points.select("fingerprint", F.posexplode(F.array(*masks)).alias("groups", "cell"))
+    crowded = stored(cells.groupBy("groups", "cell").count().where(F.col("count") > crowd).drop("count"), "crowded_cells")
+    sparse = cells.join(crowded, ["groups", "cell"], "left_anti")
+    left, right = (sparse.withColumnRenamed("fingerprint", side) for side in "ab")
     manhattan = F.bit_count(segment_counts(F.col("a")).bitwiseXOR(segment_counts(F.col("b"))))
-    near = (
-        (F.col("a") < F.col("b"))
-        & (manhattan <= max_bits)
-        & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    )
-    return left.join(right, ["pos", "col"]).where(near).select("a", "b")
+    near = (F.col("a") < F.col("b")) & (manhattan <= max_bits) & (distance("a", "b") <= max_bits)
+    pairs = left.join(right, ["groups", "cell"]).where(near).select("a", "b")
+    members = cells.join(crowded, ["groups", "cell"], "left_semi").select("fingerprint").distinct()
+    return pairs.unionByName(midpoint_links(members, max_bits))
 
 
 def fingerprint_groups(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

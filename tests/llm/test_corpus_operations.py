@@ -114,6 +114,19 @@ def test_links_equal_all_pairs(spark):
     assert {tuple(r) for r in got} == want
 
 
+@pytest.mark.parametrize("max_bits", [3, 4])
+def test_crowded_cells_connect_the_same_fingerprints(spark, max_bits):
+    rng = random.Random(3)
+    base = rng.getrandbits(63)
+    values = [base] + [base ^ sum(1 << b for b in rng.sample(range(63), rng.randint(1, 7))) for _ in range(80)]
+    rows = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    links = simhash.fingerprint_links(rows, max_bits, crowd=0)
+    assert all((a ^ b).bit_count() <= max_bits for a, b in links.collect())
+    near = [(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= max_bits]
+    want = connected_components(spark.createDataFrame(near, "a long, b long")).collect()
+    assert len(want) > 10 and set(connected_components(links).collect()) == set(want)
+
+
 def test_mixing(spark, docs):
     sized = mixing.sized_documents(docs)
     plan = {r["source"]: r for r in mixing.mixing_plan(sized, mixing.cyclic_weights(sized)).collect()}
