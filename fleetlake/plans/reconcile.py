@@ -169,7 +169,8 @@ def replay_report(queued: DataFrame, table_name: str) -> DataFrame:
     return queued.groupBy(F.lit(table_name).alias("table_name"), "source").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _changelog(spark: SparkSession, path: str | None, like: DataFrame) -> DataFrame | None:
+def queued_rows(spark: SparkSession, path: str | None, like: DataFrame) -> DataFrame | None:
+    """Rows that earlier runs queued in the change-log table at ``path``; None without one."""
     if path is None:
         return None
     try:
@@ -240,7 +241,7 @@ def replay_missing_points_job(
     keys = ["source", "trip_id", "utc_time"]
     path = changelog or session.fresh_path(spark, "trip_points_chlg")
     cols = ["source", "trip_id", "utc_time", "miles", "load_hr_ts"]
-    queued_before = _changelog(spark, changelog, raw)
+    queued_before = queued_rows(spark, changelog, raw)
     missing = replay_missing(raw, target, keys, at, queued_before)
     run = f"{path}/run={uuid.uuid4().hex}"
     missing.write.parquet(run)
@@ -259,7 +260,7 @@ def replay_missing_trips_job(
     target = trip_plans.harmonize_trips(raw.where(F.col("load_hr_ts") < ts_lit(TARGET_CUTOFF)))
     keys = ["source", "trip_id"]
     path = changelog or session.fresh_path(spark, "trip_summaries_chlg")
-    queued_before = _changelog(spark, changelog, raw)
+    queued_before = queued_rows(spark, changelog, raw)
     missing = replay_missing(raw, target, keys, at, queued_before)
     missing.write.mode("append").parquet(path)
     replay_report(missing, "trip_summaries").write.mode("overwrite").parquet(path + "_report")

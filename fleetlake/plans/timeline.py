@@ -23,6 +23,7 @@ from fleetlake.functions.columns import (
 )
 from fleetlake.operators.windows import latest_per_key, next_row_values
 from fleetlake.plans.sqlparts import duck_feed_time, duck_utc, duck_vehicle_key
+from fleetlake.sources.sinks import write_table
 
 TIMELINE_COLUMNS = [
     "vehicle_id",
@@ -197,14 +198,9 @@ def vehicle_bucket(col: Column, buckets: int = TIMELINE_BUCKETS) -> Column:
 
 
 def write_timeline(timeline: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store a timeline partitioned by vehicle hash bucket."""
-    (
-        timeline.withColumn("vehicle_bucket", vehicle_bucket(F.col("vehicle_id")))
-        .repartition("vehicle_bucket")
-        .write.mode(mode)
-        .partitionBy("vehicle_bucket")
-        .parquet(path)
-    )
+    """Store a timeline partitioned by vehicle hash bucket; large buckets are written by several tasks."""
+    bucketed = timeline.withColumn("vehicle_bucket", vehicle_bucket(F.col("vehicle_id")))
+    write_table(bucketed, path, mode=mode, partition_by=["vehicle_bucket"])
 
 
 def read_timeline(spark: SparkSession, path: str) -> DataFrame:

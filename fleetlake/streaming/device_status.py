@@ -33,6 +33,7 @@ from fleetlake.plans.timeline import (
     trip_status_events,
     vehicle_bucket,
 )
+from fleetlake.sources.sinks import write_layout
 
 KEY_BUCKETS = 32
 TRIP_COLUMNS = ["trip_id", "source", "vehicle_id", "enrolled_vehicle_id", "device_serial", "trip_start", "trip_end", "load_hr_ts"]
@@ -106,7 +107,7 @@ class DeviceStatusStore:
         """Store a batch's rows by key bucket, sorted by key inside each file so
         that Parquet min/max statistics let later key lookups skip row groups."""
         out = rows.withColumn("key_bucket", _bucket(key, self.key_buckets)).withColumn("_k", key)
-        out = out.repartition("key_bucket").sortWithinPartitions("_k").drop("_k")
+        out = write_layout(out, ["key_bucket"]).sortWithinPartitions("key_bucket", "_k").drop("_k")
         path = f"{self._path(name)}/batch_id={batch_id}"
         out.write.mode("overwrite").partitionBy("key_bucket").parquet(path)
         return self.spark.read.parquet(self._path(name))

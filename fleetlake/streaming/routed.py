@@ -33,16 +33,22 @@ class RoutedJob:
 
 def ingest_routed(spark: SparkSession, landing_root: str, jobs: list[RoutedJob], target: str, checkpoint: str, max_files: int = 50) -> None:
     """Ingest everything available below the landing folder into the routed jobs' tables."""
-    routes = {j.name: j.pattern for j in jobs}
     stream = (
         spark.readStream.format("text").schema(WHOLE_FILE_DDL).option("wholetext", True)
         .option("recursiveFileLookup", True).option("maxFilesPerTrigger", max_files).load(landing_root)
         .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("length"), F.col("value").alias("content"))
     )
     prefix = landing_root.rstrip("/").removeprefix("file:") + "/"
+    files = stream.select(F.expr(f"substring_index(path, '{prefix}', -1)").alias("file_path"), "length", "content")
+    ingest_file_rows(files, jobs, target, checkpoint)
+
+
+def ingest_file_rows(stream: DataFrame, jobs: list[RoutedJob], target: str, checkpoint: str) -> None:
+    """Ingest a stream of whole files (file_path, length, content) into the routed jobs' tables."""
+    routes = {j.name: j.pattern for j in jobs}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select(F.expr(f"substring_index(path, '{prefix}', -1)").alias("file_path"), "length", "content").persist()
+        files = batch.select("file_path", "length", "content").persist()
         routed = route_files(files, routes).persist()
         try:
             routed.where(F.col("job").isNull()).write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")

@@ -5,8 +5,9 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from fleetlake.plans import landing
+from fleetlake.plans import landing, landing_ingest
 from tests.conftest import data_root
 
 
@@ -131,3 +132,21 @@ def test_leak_checks_match_reference_at_sf01(spark):
     d = os.path.join(data_root(), "sf0.1")
     assert_same(landing.leak_event_checks_job(spark, d), duck(d, landing.LEAK_EVENT_CHECKS_SQL))
     assert_same(landing.home_report_exceptions_job(spark, d), duck(d, landing.HOME_REPORT_EXCEPTIONS_SQL))
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_ingestion_of_all_landed_files(spark, request, tables, tmp_path):
+    tables = request.getfixturevalue(tables)
+    target = str(tmp_path / "landing")
+    log = {r["batch"]: r for r in landing_ingest.ingest_landing_files_job(spark, tables, target).collect()}
+    files = spark.read.parquet(f"{tables}/landing_files.parquet")
+    routed = landing.route_files(files)
+    taken = {r["job"]: r["n"] for r in routed.groupBy("job").agg(F.count_distinct("file_path").alias("n")).collect()}
+    assert spark.read.parquet(f"{target}/quarantine").select("file_path").distinct().count() == taken.pop(None, 0)
+    assert {job: row["files_read"] for job, row in log.items()} == taken
+    for job in landing_ingest.landing_jobs():
+        loaded, refused, staged = (spark.read.parquet(f"{target}/{job.name}/{part}").count() for part in ("raw", "errors", "stage"))
+        assert loaded + refused == staged == job.parse(files).count()
+        assert log[job.name]["rows_loaded"] == loaded if job.name in log else not staged
+    landing_ingest.ingest_landing_files_job(spark, tables, target)
+    assert spark.read.parquet(f"{target}/batch_log").count() == len(log)

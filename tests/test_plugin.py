@@ -3,6 +3,7 @@ zipfile and json, on the generated and the odd tables."""
 
 import io
 import json
+import re
 import zipfile
 import zlib
 from datetime import datetime, timezone
@@ -10,7 +11,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from fleetlake.plans import plugin
+from fleetlake.plans import plugin, plugin_replay
 from tests.conftest import normalize
 
 
@@ -108,3 +109,30 @@ def test_replay_manifest_and_summary(spark, tables):
     docs = list(_docs(tables, "trip_"))
     assert len(summary) == len(docs)
     assert sum(r["point_count"] for r in summary) == sum(len(d.get("points") or []) for _p, _n, d in docs)
+
+
+def test_replay_of_missing_records(spark, tables, tmp_path):
+    def hour(path):
+        found = re.search(r"(\d{4})/(\d{2})/(\d{2})/(\d{2})", path)
+        return datetime(*map(int, found.groups())) if found else None
+
+    rows = []
+    for path, doc in ((p, d) for prefix in ("trip_", "events_") for p, _, d in _docs(tables, prefix)):
+        trip, event_set = doc.get("tripId"), doc.get("eventSetId")
+        rows += [("events", trip, hour(path)) for _ in doc.get("events") or [] if trip is not None]
+        rows += [("scores", trip, hour(path)) for _ in (doc.get("scoring") or {}).get("components") or []]
+        rows += [("histograms", trip, hour(path)) for _ in doc.get("histograms") or []]
+        rows += [("non_trip_events", event_set, hour(path)) for _ in doc.get("events") or [] if event_set is not None]
+        rows.append(("vehicles", (doc.get("vehicle") or {}).get("enrolledVin"), hour(path)))
+        rows.append(("devices", (doc.get("device") or {}).get("serialNumber"), hour(path)))
+    rows = [r for r in rows if r[1] is not None and r[2] is not None]
+    arrived = {r[:2] for r in rows if datetime(2024, 3, 16) <= r[2] < datetime(2024, 3, 27)}
+    missing = {}
+    for table, key, at in rows:
+        if datetime(2024, 3, 22) <= at < datetime(2024, 3, 31) and (table, key) not in arrived:
+            newest, count = missing.get((table, key), (at, 0))
+            missing[table, key] = max(newest, at), count + 1
+    changelog = str(tmp_path / "queued")
+    got = plugin_replay.replay_missing_plugin_records_job(spark, tables, changelog=changelog).collect()
+    assert normalize(got) == normalize([(*k, *v) for k, v in missing.items()])
+    assert plugin_replay.replay_missing_plugin_records_job(spark, tables, changelog=changelog).count() == 0
