@@ -100,11 +100,14 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, crowd:
     masks = [F.col("fingerprint").bitwiseAND(F.lit(m)) for m in cell_masks(max_bits)]
     cells = points.select("fingerprint", F.posexplode(F.array(*masks)).alias("groups", "cell"))
     crowded = stored(cells.groupBy("groups", "cell").count().where(F.col("count") > crowd).drop("count"), "crowded_cells")
-    sparse = cells.join(crowded, ["groups", "cell"], "left_anti")
+    some_crowded = not crowded.isEmpty()
+    sparse = cells.join(crowded, ["groups", "cell"], "left_anti") if some_crowded else cells
     left, right = (sparse.withColumnRenamed("fingerprint", side) for side in "ab")
     manhattan = F.bit_count(segment_counts(F.col("a")).bitwiseXOR(segment_counts(F.col("b"))))
     near = (F.col("a") < F.col("b")) & (manhattan <= max_bits) & (distance("a", "b") <= max_bits)
     pairs = left.join(right, ["groups", "cell"]).where(near).select("a", "b")
+    if not some_crowded:
+        return pairs
     members = cells.join(crowded, ["groups", "cell"], "left_semi").select("fingerprint").distinct()
     return pairs.unionByName(midpoint_links(members, max_bits))
 
