@@ -12,9 +12,10 @@ from fleetlake.operators.transforms import key_fields
 from fleetlake.operators.windows import ranked_ids
 from fleetlake.plans.dimensions import upsert_vehicle_dimension_job
 from fleetlake.plans.home_enrollment import CURRENT_DDL
+from fleetlake.plans.plugin import shred_archives
 from fleetlake.plans.reconcile import replay_missing_points_job
 from fleetlake.plans.timeline import splice_timelines
-from fleetlake.sources.archives import archive_errors, archive_members, readable_members
+from fleetlake.sources.archives import archive_errors, archive_members, damaged_archives, readable_members
 from fleetlake.sources.messages import parse_payload
 
 
@@ -36,6 +37,16 @@ def test_large_and_damaged_members(spark):
     assert {"empty", "none"} <= {r["file_path"] for r in archive_errors(members).collect()} - {"whole"}
 
 
+def test_members_too_large_are_named_as_errors(spark):
+    rows = [("both", zipped(small=b"abc", large=b"x" * 5000)), ("one", zipped(large=b"x" * 5000)), ("broken", b"PK no zip")]
+    files = spark.createDataFrame(rows, "file_path string, content binary")
+    members = archive_members(files, limit=1000)
+    want = {("both", "large"), ("one", "large"), ("broken", None)}
+    assert {(r["file_path"], r["member_name"]) for r in archive_errors(members).collect()} == want
+    assert {(r["file_path"], r["member_name"]) for r in shred_archives(files, members)["quarantine"].collect()} == want
+    assert [r["file_path"] for r in damaged_archives(members).collect()] == ["broken"]
+
+
 def test_payloads_with_invalid_bytes_or_other_shapes(spark):
     rows = [
         (0, b'\xff\xfe\x00\x00\x05{"context": {"id": "a", "time": 5}}'),
