@@ -248,6 +248,19 @@ def test_passages(spark):
     assert passages.repeated_passages(empty(spark)).count() == 0
 
 
+def test_two_passages_with_unlike_words_between(spark):
+    rng = random.Random(9)
+    rows, want = [], set()
+    for n, gap in enumerate([20, 40, 80]):
+        first, second = made_up_text(rng, 60), made_up_text(rng, 60)
+        for doc_id in (2 * n, 2 * n + 1):
+            rows.append((doc_id, " ".join([made_up_text(rng, 30), first, made_up_text(rng, gap), second, made_up_text(rng, 30)])))
+        want |= {(2 * n + 1, 30), (2 * n + 1, 90 + gap)}
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    near = {(d, s) for d, s in want for r in found if r["doc_id"] == d and abs(r["start"] - s) < 6 and abs(r["end"] - s - 60) < 6}
+    assert near == want and len(found) == len(want)
+
+
 def test_toxicity(spark):
     rng = random.Random(7)
     # Made-up insults, so that nothing but the labels tells them from other words.
