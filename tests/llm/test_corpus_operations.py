@@ -261,6 +261,25 @@ def test_two_passages_with_unlike_words_between(spark):
     assert near == want and len(found) == len(want)
 
 
+def test_passages_of_stock_sentences_and_with_many_changes(spark):
+    rng = random.Random(10)
+    rows, want = [], set()
+    for n in range(60):
+        parts, size = [(4, 15), (3, 20)][n % 2]
+        sentences = [made_up_text(rng, size) for _ in range(parts)]
+        rows += [(10 * n + i, f"{made_up_text(rng, 30)} {s} {made_up_text(rng, 30)}") for i, s in enumerate(sentences)]
+        rows += [(10 * n + i, " ".join([made_up_text(rng, 30), *sentences, made_up_text(rng, 30)])) for i in (5, 6)]
+        want.add((10 * n + 6, 10 * n + 5))
+        changed = made_up_text(rng, 60).split()
+        rows.append((10 * n + 7, f"{made_up_text(rng, 30)} {' '.join(changed)} {made_up_text(rng, 30)}"))
+        for i in rng.sample(range(60), 9):
+            changed[i] = f"changed{i}"
+        rows.append((10 * n + 8, f"{made_up_text(rng, 30)} {' '.join(changed)} {made_up_text(rng, 30)}"))
+        want.add((10 * n + 8, 10 * n + 7))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found} == want
+
+
 def test_toxicity(spark):
     rng = random.Random(7)
     # Made-up insults, so that nothing but the labels tells them from other words.
