@@ -2,13 +2,14 @@
 
 The chance of a word v after u mixes the pair's count with the word's own
 share: (c(u, v) + m(u) p(v)) / (c(u) + m(u)), where p(v) = (c(v) + 1) / (N + V + 1).
-m(u) grows with the count of u for the corpus's most frequent words and is small
-for all others.
+m(u) grows with the count of u.
 
 The model is never in one place. Texts are cut into words where they lie, and
 every pair goes to the task that its second word's hash names. That task counts
 the training pairs, builds its part of the model as a compact trie, and scores
-all pairs it was sent; sums for each text flow back. Pairs of very frequent
+all pairs it was sent; sums for each text flow back. The counts of first words
+are sent to the tasks that hold pairs of them, except for the most frequent
+words, which every task knows. Pairs of very frequent
 words are dealt out by both words, so that no task gets a large share.
 """
 
@@ -74,9 +75,35 @@ class Frequent:
     def count(self, hashes: np.ndarray) -> np.ndarray:
         return self._of(self.hashes, self.counts, hashes)
 
-    def weight(self, contexts: np.ndarray) -> np.ndarray:
-        """m(u) of contexts."""
-        return RARE_CONTEXT + CONTEXT_SHARE * self._of(self.contexts, self.counts, contexts)
+    def context_count(self, contexts: np.ndarray) -> np.ndarray:
+        return self._of(self.contexts, self.counts, contexts)
+
+
+def weight(counts: np.ndarray) -> np.ndarray:
+    """m(u) of contexts with these counts."""
+    return RARE_CONTEXT + CONTEXT_SHARE * counts
+
+
+def context_counts(counts: DataFrame) -> DataFrame:
+    """(context, count) of all words, by half their hash."""
+
+    def half(words: pd.Series) -> pd.Series:
+        return pd.Series([word_hash(w.encode("utf-8", "replace")) >> 32 for w in words], dtype="int64")
+
+    return counts.select(F.pandas_udf(half, "long")("word").alias("context"), "count").groupBy("context").agg(F.sum("count").alias("count"))
+
+
+def asked_counts(sent: DataFrame, counts: DataFrame) -> DataFrame:
+    """(task, context, count) for the contexts that each task asks for."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            asked = [np.frombuffer(x, np.uint32).astype(np.int64) for x in frame["asked"]]
+            if asked:
+                yield pd.DataFrame({"task": np.repeat(frame["task"].to_numpy(np.int64), list(map(len, asked))), "context": np.concatenate(asked)})
+
+    asked = sent.where("task is not null").select("task", "asked").mapInPandas(run, "task long, context long")
+    return asked.distinct().join(context_counts(counts), "context").select("task", "context", "count")
 
 
 def _packed(**arrays: np.ndarray) -> bytes:
@@ -92,13 +119,17 @@ def _small(values: np.ndarray) -> np.ndarray:
 
 
 def pairs_by_task(docs: DataFrame, frequent: Frequent, tasks: int) -> DataFrame:
-    """Rows (task, batch, pairs), and one row (null, batch, documents) for every batch of documents."""
+    """Rows (task, batch, pairs, asked), and one row (null, batch, documents, null) for every batch of documents.
+
+    ``asked`` has the contexts whose counts not every task knows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[bytes, int] = {}
         part = TaskContext.get().partitionId() << 32
         large = shared.value.large
+        common = np.sort(shared.value.contexts)
         for number, frame in enumerate(frames):
             if not len(frame):
                 continue
@@ -128,21 +159,29 @@ def pairs_by_task(docs: DataFrame, frequent: Frequent, tasks: int) -> DataFrame:
                     words, place = np.unique(word[mine], return_inverse=True)
                     contexts, ahead = np.unique(context[mine], return_inverse=True)
                     texts_held, counts = np.unique(owner[mine], return_counts=True)
+                    asked = np.setdiff1d(contexts, common, assume_unique=True).tobytes()
                     rows.append((i, _packed(words=words, word=_small(place), contexts=contexts, context=_small(ahead),
-                                            texts=_small(texts_held), counts=_small(counts), training=training[texts_held])))
+                                            texts=_small(texts_held), counts=_small(counts), training=training[texts_held]), asked))
             ids = frame["doc_id"].astype("Int64")
             head = _packed(ids=ids.fillna(0).to_numpy(np.int64), missing=ids.isna().to_numpy(bool), training=training, lengths=lengths)
-            yield pd.DataFrame({"task": [None, *(r[0] for r in rows)], "batch": part + number, "data": [head, *(r[1] for r in rows)]}).astype({"task": "Int64"})
+            yield pd.DataFrame({"task": [None, *(r[0] for r in rows)], "batch": part + number, "data": [head, *(r[1] for r in rows)], "asked": [None, *(r[2] for r in rows)]}).astype({"task": "Int64"})
 
     rows = docs.select("doc_id", text_or_empty(docs["text"]).alias("text"), in_fold(docs["doc_id"], FOLDS, HELD_OUT_FOLD).alias("held_out"))
-    return rows.mapInPandas(run, "task long, batch long, data binary")
+    return rows.mapInPandas(run, "task long, batch long, data binary, asked binary")
 
 
 class ModelPart:
-    """The counts and the trie of the pairs that one task holds."""
+    """The counts and the trie of the pairs that one task holds.
 
-    def __init__(self, batches: list[bytes], frequent: Frequent, total: int, distinct: int):
+    ``contexts`` and ``context_counts`` have the counts that the task asked for.
+    """
+
+    def __init__(
+        self, batches: list[bytes], frequent: Frequent, contexts: np.ndarray, context_counts: np.ndarray, total: int, distinct: int
+    ):
         self.frequent = frequent
+        order = np.argsort(contexts)
+        self.contexts, self.context_counts = contexts[order].astype(np.uint32), context_counts[order].astype(np.float64)
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         held = 0
         for data in batches:
@@ -162,7 +201,12 @@ class ModelPart:
         self.counts = np.where(known > 0, known, np.bincount(place, weights=counts, minlength=len(self.words)))
         self.norm = total + distinct + 1.0
         share = (self.counts + 1) / self.norm
-        self.trie = PairTrie(self.words, place, context, np.log10(counts + frequent.weight(context) * share[place]))
+        self.trie = PairTrie(self.words, place, context, np.log10(counts + self.weight(context) * share[place]))
+
+    def weight(self, contexts: np.ndarray) -> np.ndarray:
+        """m(u) of contexts."""
+        known = self.frequent.context_count(contexts)
+        return weight(np.where(known > 0, known, Frequent._of(self.contexts, self.context_counts, contexts)))
 
     @staticmethod
     def _added(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,11 +227,11 @@ class ModelPart:
         pairs, back = np.unique(keys, return_inverse=True)
         w, c = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
         contexts = b["contexts"][c]
-        unseen = np.log10(self.frequent.weight(contexts) * (count[w] + 1) / self.norm)
+        unseen = np.log10(self.weight(contexts) * (count[w] + 1) / self.norm)
         stored_value = self.trie.lookup(place[w], contexts)
         value = np.where(np.isnan(stored_value), unseen, stored_value)
         # Every word is a context once, so its own divisor is paid here.
-        own = np.log10(count + self.frequent.weight((b["words"] >> np.uint64(32)).astype(np.uint32)))
+        own = np.log10(count + weight(count))
         score = value[back] - own[b["word"]]
         base = np.log10(count + 1)[b["word"]]
         starts = np.cumsum(b["counts"].astype(np.int64)) - b["counts"]
@@ -220,14 +264,20 @@ def scored(docs: DataFrame) -> DataFrame:
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # All pairs of a task arrive together: they are counted first and scored then.
         by_task: dict[int, list[tuple[int, bytes]]] = {}
+        told = [np.zeros((3, 0), np.int64)]
         for frame in frames:
+            counted = frame["context"].notna()
+            told.append(frame.loc[counted, ["task", "context", "count"]].to_numpy(np.int64).T)
+            frame = frame[~counted]
             for task, batch, data in zip(frame["task"], frame["batch"], frame["data"]):
                 if pd.isna(task):
                     yield pd.DataFrame({"batch": [batch], "head": [True], "data": [data]})
                 else:
                     by_task.setdefault(int(task), []).append((batch, data))
-        for held in by_task.values():
-            part = ModelPart([d for _, d in held], frequent.value, total, distinct)
+        owner, context, count = np.concatenate(told, axis=1)
+        for task, held in by_task.items():
+            mine = owner == task
+            part = ModelPart([d for _, d in held], frequent.value, context[mine], count[mine], total, distinct)
             for batch, data in held:
                 yield pd.DataFrame({"batch": [batch], "head": [False], "data": [part.sums(data)]})
 
@@ -252,9 +302,11 @@ def scored(docs: DataFrame) -> DataFrame:
 
     # Documents' own rows go anywhere; those of a task go to one partition.
     key = F.coalesce("task", F.col("batch"))
-    sent = pairs_by_task(docs, frequent.value, tasks).repartition(tasks, key)
+    pairs = stored(pairs_by_task(docs, frequent.value, tasks), "word_pairs")
+    sent = pairs.drop("asked").unionByName(asked_counts(pairs, counts), allowMissingColumns=True)
     return (
-        sent.mapInPandas(score, "batch long, head boolean, data binary")
+        sent.repartition(tasks, key)
+        .mapInPandas(score, "batch long, head boolean, data binary")
         .groupBy("batch")
         .applyInPandas(collected, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     )

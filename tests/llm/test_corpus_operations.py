@@ -213,7 +213,9 @@ def test_edit_fingerprints(spark, docs, texts):
     assert edit_fingerprints.compared_with_next(empty(spark)).count() == 0
 
 
-def test_language_model(spark, docs):
+@pytest.mark.parametrize("frequent_words", [20_000, 20])
+def test_language_model(spark, docs, monkeypatch, frequent_words):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent_words)
     rows = docs.collect()
     train = [words(r["text"]) + ["\n"] for r in rows if r["doc_id"] is None or crc32(str(r["doc_id"]).encode()) % 7 != 2]
     single = Counter(w for t in train for w in t)
