@@ -213,6 +213,18 @@ def test_edit_fingerprints(spark, docs, texts):
     assert edit_fingerprints.compared_with_next(empty(spark)).count() == 0
 
 
+def test_near_copies_behind_a_shared_opening(spark):
+    rng = random.Random(11)
+    opening = made_up_text(rng, 300)
+    bodies = [made_up_text(rng, 300) for _ in range(12)]
+    texts = [f"{opening} {bodies[i % 12]}{' end' * (i // 12)}" for i in range(24)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    copies = {r["doc_id"]: r["copy_of"] for r in edit_fingerprints.near_copies(edit_fingerprints.fingerprinted(docs)).collect()}
+    assert copies == {i: i - 12 for i in range(12, 24)}
+    groups = {r["doc_id"]: r["group_id"] for r in edit_fingerprints.with_groups(edit_fingerprints.compared_with_next(docs)).collect()}
+    assert groups == {i: i % 12 for i in range(24)}
+
+
 @pytest.mark.parametrize("frequent_words", [20_000, 20])
 def test_language_model(spark, docs, monkeypatch, frequent_words):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent_words)
