@@ -97,5 +97,9 @@ class Lexicon:
         out[fit[found]] = number[found]
         return out
 
-    def output(self, number: int) -> np.ndarray:
-        return self.ids[self.starts[number] : self.starts[number + 1]]
+    def outputs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the numbered words one after another, with each word's start and number of ids."""
+        counts = (self.starts[numbers + 1] - self.starts[numbers]).astype(np.int64)
+        starts = np.cumsum(counts) - counts
+        places = np.repeat(self.starts[numbers] - starts, counts) + np.arange(counts.sum())
+        return self.ids[places], starts, counts

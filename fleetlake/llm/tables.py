@@ -34,6 +34,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def most_frequent(counts: DataFrame, size: int, least: int = 1) -> DataFrame:
+    """The rows of ``counts`` with the largest ``count``, about ``size`` and never more.
+
+    Counts are first put into classes an eighth of a power of two wide. Their
+    histogram, a few hundred rows, tells which classes fit in whole, so that no
+    task sends the driver its own candidates.
+    """
+    frequent = counts.where(F.col("count") >= least).withColumn("_class", F.floor(F.log2("count") * 8))
+    bound, held = None, 0
+    for row in sorted(frequent.groupBy("_class").agg(F.count("*").alias("rows")).collect(), reverse=True):
+        held += row["rows"]
+        if held > size:
+            break
+        bound = row["_class"]
+    return frequent.where(F.col("_class") >= F.lit(bound)).drop("_class")
+
+
 def text_or_empty(column: str | Column = "text") -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
