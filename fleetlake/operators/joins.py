@@ -85,6 +85,17 @@ def latest_snapshot(df: DataFrame, load_col: str) -> DataFrame:
     return df.join(F.broadcast(newest), F.col(load_col) == F.col("_newest"), "inner").drop("_newest")
 
 
+def busy_keys(df: DataFrame, key: str, shares: int) -> dict:
+    """Keys with more than one in ``shares`` of all rows, and how many shares each fills.
+
+    Counts come from a frequent-items sketch of fixed size. At most ``shares``
+    keys can qualify, however large the table is.
+    """
+    sketch = F.expr(f"approx_top_k(`{key}`, {shares}, {64 * shares})").alias("top")
+    top, rows = df.agg(sketch, F.count("*")).first()
+    return {item: -(-count * shares // rows) for item, count in top or [] if item is not None and count * shares > rows}
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,
@@ -93,16 +104,23 @@ def salted_join(
     salts: int = 16,
     salt_seed: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Inner equi-join that spreads every key of ``big`` over ``salts`` tasks.
+    """Inner equi-join in which no task gets much more than one in ``salts`` of the rows of ``big``.
 
-    Each big row gets a deterministic salt in [0, salts) from a hash of
-    ``salt_seed`` columns; each small row is replicated once per salt. The
-    result equals the plain join; a hot key is handled by ``salts`` tasks.
+    A busy key of ``big`` gets as many salts as the shares it fills, and its rows
+    are dealt over them by a hash of the ``salt_seed`` columns. Only its rows of
+    ``small`` are repeated, once for each salt; rare keys have a single one. The
+    result equals the plain join.
     """
     small_key = small_key or key
+    busy = busy_keys(big, key, salts)
+    table = F.create_map(*[F.lit(v) for pair in busy.items() for v in pair]) if busy else None
+
+    def parts(column: str) -> Column:
+        return F.coalesce(F.element_at(table, F.col(column)), F.lit(1)) if busy else F.lit(1)
+
     seed = [F.col(c) for c in (salt_seed or big.columns)]
-    b = big.withColumn("_salt", F.pmod(F.xxhash64(*seed), F.lit(salts)).cast("int"))
-    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    b = big.withColumn("_salt", F.pmod(F.xxhash64(*seed), parts(key)).cast("int"))
+    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), (parts(small_key) - 1).cast("int"))))
     cond = (F.col(key) == s[small_key]) & (b["_salt"] == s["_salt"])
     return b.join(s, cond, "inner").drop(b["_salt"]).drop(s["_salt"])
 

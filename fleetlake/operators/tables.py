@@ -86,11 +86,30 @@ def z_value(cols: Sequence[Column], bits: int = 16) -> Column:
     return z
 
 
-def scaled(col: Column, lo: Column, hi: Column, bits: int = 16) -> Column:
-    """Map a numeric column onto [0, 2^bits - 1] given its range."""
-    top = (1 << bits) - 1
-    span = F.greatest(hi - lo, F.lit(1))
-    return F.least(F.greatest(F.floor((col - lo) * F.lit(top) / span), F.lit(0)), F.lit(top)).cast("long")
+def equal_depth(df: DataFrame, column: str, bits: int = 16, quantiles: int = 64) -> Column:
+    """Map a numeric column onto [0, 2^bits - 1] so that equal ranges hold about equally many rows of ``df``.
+
+    The share of rows below a value is read from a quantile sketch, with straight
+    lines between its points. Nulls become 0.
+    """
+    shares = [i / quantiles for i in range(quantiles + 1)]
+    points = df.agg(F.percentile_approx(column, shares, 100 * quantiles)).first()[0] or [0]
+    steps: dict = {}  # a frequent value fills several quantiles and starts at the first of them
+    for value, share in zip(points, shares):
+        steps.setdefault(value, share)
+    values, top = list(steps), (1 << bits) - 1
+
+    def between(low: int, high: int) -> Column:
+        """Binary search for the two quantiles around the value."""
+        if high - low <= 1:
+            a, b = values[low], values[min(high, len(values) - 1)]
+            slope = (steps[b] - steps[a]) / (b - a) if b > a else 0.0
+            return F.lit(steps[a]) + (F.col(column) - F.lit(a)) * F.lit(slope)
+        middle = (low + high) // 2
+        return F.when(F.col(column) < F.lit(values[middle]), between(low, middle)).otherwise(between(middle, high))
+
+    share = F.least(F.greatest(between(0, len(values) - 1), F.lit(0.0)), F.lit(1.0))
+    return F.coalesce(F.floor(share * top), F.lit(0)).cast("long")
 
 
 @dataclass
@@ -153,13 +172,26 @@ class PartitionedTable:
         self._remove(staging)
         return filled
 
+    def _in_partitions(self, rows: DataFrame, values: DataFrame, how: str) -> DataFrame:
+        """Semi or anti join of ``rows`` on partition values, null equal to null.
+
+        Rows without a null value are joined by plain equality, which lets Spark
+        read only the partitions that match.
+        """
+        null = F.lit(False)
+        for c in self.partition_by:
+            null = null | F.col(c).isNull()
+        some = values.where(null)
+        safe = [rows[c].eqNullSafe(some[c]) for c in self.partition_by]
+        return rows.where(~null).join(values, self.partition_by, how).unionByName(rows.where(null).join(some, safe, how))
+
     def rewrite(self, changed: DataFrame, transform) -> None:
         """Apply ``transform`` to the partitions holding ``changed`` rows and replace them.
 
         A touched partition left with no rows is dropped (owned tables only).
         """
         touched = self.touched(changed).checkpoint()
-        part = self.read().join(touched, self.partition_by, "left_semi")
+        part = self._in_partitions(self.read(), touched, "left_semi")
         self.replace_touched(touched, transform(part))
 
     def replace_touched(self, touched: DataFrame, content: DataFrame) -> None:
@@ -170,7 +202,7 @@ class PartitionedTable:
         """
         touched = touched.select(*self.partition_by).distinct().checkpoint()
         filled = self.replace_partitions(content)
-        emptied = touched.join(filled, self.partition_by, "left_anti")
+        emptied = self._in_partitions(touched, filled, "left_anti")
         if emptied.limit(1).count():
             self.drop_partitions(emptied)
 

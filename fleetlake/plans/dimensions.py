@@ -1,6 +1,5 @@
 """Vehicle and device dimensions: dense and surrogate ids, newly seen
-vehicles, the type-1 vehicle dimension upsert, fleet vehicle resolution,
-trip bound backfill and the skew-safe join of points to connect events."""
+vehicles, the type-1 vehicle dimension upsert, trip bound backfill and the skew-safe join of points to connect events."""
 
 from __future__ import annotations
 
@@ -22,8 +21,8 @@ DIMENSION_CUTOFF = "2024-02-01 00:00:00"
 UPSERT_CUTOFF = "2024-03-01 00:00:00"
 # Existing maximum surrogate id of the vehicle dimension.
 MAX_VEHICLE_SK = 1000
-# Salts spreading one vehicle's points over tasks.
-POINT_SALTS = 16
+# No task gets more than about one in so many points of the join.
+POINT_SHARES = 64
 
 
 def dense_trip_ids(trip_points: DataFrame, start: int = 2) -> DataFrame:
@@ -126,30 +125,14 @@ def latest_connects(device_events: DataFrame) -> DataFrame:
                       F.col("device_id").alias("connect_device_id"))
 
 
-def points_with_latest_connect(trip_points: DataFrame, device_events: DataFrame, salts: int = POINT_SALTS) -> DataFrame:
-    """Every point joined to its vehicle's latest connect; each vehicle's points
-    are spread over ``salts`` tasks, so no single task handles a busy vehicle."""
+def points_with_latest_connect(trip_points: DataFrame, device_events: DataFrame, shares: int = POINT_SHARES) -> DataFrame:
+    """Every point joined to its vehicle's latest connect; the points of busy
+    vehicles are spread over several tasks, as many as their number asks for."""
     p = trip_points.select("trip_id", "vehicle_id", "utc_time", "load_hr_ts")
-    j = salted_join(p, latest_connects(device_events), "vehicle_id", "connect_vehicle_id", salts=salts)
+    j = salted_join(p, latest_connects(device_events), "vehicle_id", "connect_vehicle_id", salts=shares)
     return j.select("trip_id", "vehicle_id", "utc_time", "load_hr_ts", "connect_ts", "connect_device_id")
 
 
-def resolve_fleet_vehicles(trip_summaries: DataFrame) -> DataFrame:
-    """Fleet trips keyed by account (source) and car (device serial) get the
-    vehicle of the newest mapping of that pair: enrolled, else detected, else NOKEY."""
-    m = trip_summaries.where(F.col("device_serial").isNotNull()).select(
-        F.col("source").alias("account"), F.col("device_serial").alias("car"), "load_hr_ts",
-        strict_vin(F.col("enrolled_vehicle_id")).alias("enrolled"), strict_vin(F.col("vehicle_id")).alias("detected"),
-    )
-    xref = latest_by_aggregate(m, ["account", "car"], [F.col("load_hr_ts"), F.col("enrolled"), F.col("detected")], ["enrolled", "detected"])
-    t = trip_summaries.select("trip_id", F.col("source").alias("account"), F.col("device_serial").alias("car"), "load_hr_ts")
-    j = t.join(xref, ["account", "car"], "left")
-    return j.select(
-        "trip_id", "account", "car", "load_hr_ts",
-        F.coalesce("enrolled", "detected", F.lit(NOKEY)).alias("vehicle_id"),
-    )
-
-
 # ---------------------------------------------------------------- jobs
 
 
@@ -203,11 +186,6 @@ def salted_vehicle_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return points_with_latest_connect(session.table(spark, tables_dir, "trip_points"), session.table(spark, tables_dir, "device_events"))
 
 
-def resolve_fleet_vehicles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fleet trips with the vehicle of the newest account-and-car mapping."""
-    return resolve_fleet_vehicles(session.table(spark, tables_dir, "trip_summaries"))
-
-
 # ---------------------------------------------------------------- reference SQL
 
 DENSE_TRIP_IDS_SQL = """

@@ -6,9 +6,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake import session
 from fleetlake.functions.columns import CURRENT_REVISION_DATE, NOKEY, SENTINEL_TS, date_lit, ts_lit
+from fleetlake.operators.buckets import Bucket, BucketTable
 from fleetlake.operators.joins import asof_join, interval_join, latest_snapshot
 from fleetlake.operators.windows import drop_unchanged, latest_by_aggregate, latest_with_ties
 from fleetlake.plans import trips as trip_plans
@@ -260,31 +262,56 @@ def history_from_snapshots(legacy: DataFrame) -> DataFrame:
 
 
 def merge_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Merge one snapshot into a type-2 history; returns the new rows of the
-    touched keys only (keys absent from the snapshot are not part of the result).
+    """The new history of the keys of one snapshot.
 
-    Idempotent: merging the same snapshot again changes nothing.
+    Versions are read as the snapshots in which they first appeared, so merging
+    the same snapshot again gives the same versions.
     """
-    keys = ["vehicle_id", "instance_id"]
-    snap = snapshot.withColumn("vehicle_id", F.trim("vehicle_id")).select(*keys, *LEGACY_TRACKED, "load_dt").distinct()
-    touched = history.join(snap.select(*keys).distinct(), keys, "left_semi")
-    current = touched.where(F.col("current_flag") == "Y")
-    cur = current.select(*keys, F.struct(*LEGACY_TRACKED).alias("_cur"), F.col("eff_date").alias("_cur_eff"))
-    s = snap.join(cur, keys, "left").withColumn("_new", F.struct(*LEGACY_TRACKED))
-    changed = s.where(
-        (F.col("_cur").isNull() | ~F.col("_cur").eqNullSafe(F.col("_new"))) & (F.coalesce(F.col("_cur_eff") < F.col("load_dt"), F.lit(True)))
-    )
-    new_rows = changed.select(
-        *keys, F.col("load_dt").alias("eff_date"), *LEGACY_TRACKED,
-        date_lit(OPEN_HISTORY_DATE).alias("exp_date"), F.lit("Y").alias("current_flag"),
-    )
-    closing = changed.select(*keys, F.col("load_dt").alias("_close_at"))
-    closed = touched.join(closing, keys, "left").select(
-        *keys, "eff_date", *LEGACY_TRACKED,
-        F.when((F.col("current_flag") == "Y") & F.col("_close_at").isNotNull(), F.col("_close_at")).otherwise(F.col("exp_date")).alias("exp_date"),
-        F.when((F.col("current_flag") == "Y") & F.col("_close_at").isNotNull(), F.lit("N")).otherwise(F.col("current_flag")).alias("current_flag"),
-    )
-    return closed.unionByName(new_rows)
+    columns = ["vehicle_id", "instance_id", *LEGACY_TRACKED, "load_dt"]
+    rows = snapshot.withColumn("vehicle_id", F.trim("vehicle_id")).select(*columns)
+    keys = rows.select(F.col("vehicle_id").alias("_v"), F.col("instance_id").alias("_i")).distinct()
+    same = F.col("vehicle_id").eqNullSafe(F.col("_v")) & F.col("instance_id").eqNullSafe(F.col("_i"))
+    versions = history.withColumnRenamed("eff_date", "load_dt").join(keys, same, "left_semi").select(*columns)
+    return history_from_snapshots(versions.unionByName(rows))
+
+
+class HistoryStore:
+    """The stored type-2 history of program revisions, in small buckets by vehicle and instance."""
+
+    KEY = ["vehicle_id", "instance_id"]
+
+    def __init__(self, spark: SparkSession, path: str, bucket_rows: int = 1_000_000):
+        schema = (
+            "vehicle_id string, instance_id long, eff_date date, device_id string, state string, status string, "
+            "enrolled_date date, active_begin date, active_end date, exp_date date, current_flag string"
+        )
+        self.table = BucketTable(spark, path, StructType.fromDDL(schema), self.KEY, bucket_rows)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def load(self, snapshots: DataFrame) -> None:
+        """Fill an empty history from any number of snapshots at once."""
+        history = history_from_snapshots(snapshots)
+        self.table.merge(0, history, lambda empty: history.select(*empty.columns))
+
+    def merge(self, snapshot: DataFrame) -> list[Bucket]:
+        """Merge one later snapshot; returns the buckets rewritten.
+
+        Only buckets with a new or closed version are rewritten; a snapshot
+        merged twice rewrites none.
+        """
+        held = self.table.read(snapshot.withColumn("vehicle_id", F.trim("vehicle_id")))
+        merged = merge_snapshot(held, snapshot).checkpoint()
+        changed = merged.subtract(held.select(*merged.columns)).select(*self.KEY).distinct().checkpoint()
+
+        def of_changed(rows: DataFrame, how: str) -> DataFrame:
+            return rows.join(changed, [rows[k].eqNullSafe(changed[k]) for k in self.KEY], how)
+
+        def change(stored: DataFrame) -> DataFrame:
+            return of_changed(stored, "left_anti").unionByName(of_changed(merged, "left_semi"))
+
+        return self.table.merge(max(self.table.batches(), default=0) + 1, changed, change)
 
 
 # ---------------------------------------------------------------- jobs
@@ -360,11 +387,14 @@ def check_open_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_vehicle_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type-2 history of legacy program revisions, written as a table."""
-    from fleetlake.sources.sinks import write_and_read
-
-    df = history_from_snapshots(session.table(spark, tables_dir, "legacy_enrollment"))
-    return write_and_read(df, session.fresh_path(spark, "vehicle_program_history"))
+    """Type-2 history of legacy program revisions: the newest snapshot is merged
+    into the stored history of the earlier ones."""
+    legacy = session.table(spark, tables_dir, "legacy_enrollment")
+    newest = legacy.agg(F.max("load_dt")).first()[0]
+    store = HistoryStore(spark, session.fresh_path(spark, "vehicle_program_history"))
+    store.load(legacy.where(F.col("load_dt") < F.lit(newest)))
+    store.merge(legacy.where(F.col("load_dt") == F.lit(newest)))
+    return store.read()
 
 
 # ---------------------------------------------------------------- reference SQL

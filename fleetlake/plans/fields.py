@@ -137,17 +137,15 @@ def recode_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def union_distinct_ignoring_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redelivered trip summaries collapsed to distinct business rows with first load and copies."""
-    df = union_distinct(
+    return union_distinct(
         [session.table(spark, tables_dir, "trip_summaries")], ignore=("load_dt", "load_hr_ts"), load_col="load_hr_ts"
     )
-    return df.select("trip_id", "source", "vehicle_id", "trip_start", "trip_end", "distance", "first_load_hr_ts", "copies")
 
 
 def scan_partitioned_slice_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Yesterday's connected-car and mobile trip summaries, read as a table slice."""
     session.prepare(spark)
-    df = scan_partitioned(spark, f"{tables_dir.rstrip('/')}/trip_summaries.parquet", TRIP_SLICE, session.as_of(spark, as_of))
-    return df.select("trip_id", "source", "vehicle_id", "distance", "load_dt", "load_hr_ts")
+    return scan_partitioned(spark, f"{tables_dir.rstrip('/')}/trip_summaries.parquet", TRIP_SLICE, session.as_of(spark, as_of))
 
 
 def split_event_kinds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,15 +221,12 @@ FROM (SELECT DISTINCT 'trip_summaries' AS table_name, source FROM trip_summaries
 """
 
 UNION_DISTINCT_IGNORING_LOAD_SQL = """
-SELECT trip_id, source, vehicle_id, trip_start, trip_end, distance, min(load_hr_ts) AS first_load_hr_ts, count(*) AS copies
-FROM trip_summaries
-GROUP BY trip_id, source, vehicle_id, enrolled_vehicle_id, device_serial, device_identifier, trip_start, trip_end,
-  tzo, distance, duration, adjusted_miles, plausible_miles, driving_seconds, plausible_seconds, idle_seconds,
-  plausible_idle_seconds, brake_count, accel_count, stop_count, max_speed, state
+SELECT * EXCLUDE (load_dt, load_hr_ts), min(load_hr_ts) AS first_load_hr_ts, count(*) AS copies
+FROM trip_summaries GROUP BY ALL
 """
 
 SCAN_PARTITIONED_SLICE_SQL = f"""
-SELECT trip_id, source, vehicle_id, distance, load_dt, load_hr_ts FROM trip_summaries
+SELECT * FROM trip_summaries
 WHERE source IN ('CCAR_A', 'MOBILE') AND load_dt = DATE '{_AS_OF[:10]}' - INTERVAL 1 DAY
 """
 

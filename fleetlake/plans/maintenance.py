@@ -18,8 +18,8 @@ from fleetlake.operators.tables import (
     cluster,
     compact,
     delete_matching,
+    equal_depth,
     purge_duplicates,
-    scaled,
     update_where,
 )
 from fleetlake.operators.windows import ranked_ids
@@ -27,7 +27,12 @@ from fleetlake.operators.windows import ranked_ids
 POINT_COLUMNS = ["trip_id", "source", "utc_time", "miles", "load_hr_ts"]
 # Scope of the point de-duplication: March 2024 loads.
 PURGE_SCOPE = ("2024-03-01 00:00:00", "2024-04-01 00:00:00")
+# Copies of a point that agree in load, miles and speed are told apart by these.
+POINT_TIES = ["vehicle_id", "device_id", "source", "tzo", "latitude", "longitude", "too_gappy", "hard_brake", "hard_accel",
+              "driving", "idle", "stopped", "night", "plausible"]
 SNAPSHOT_RETENTION_DAYS = 7
+# Size of a file of a clustered table.
+FILE_BYTES = 256 * 1024 * 1024
 
 
 def _points_by_day(
@@ -76,11 +81,9 @@ def purge_duplicate_points_job(spark: SparkSession, tables_dir: str) -> DataFram
     lo, hi = (ts_lit(v) for v in PURGE_SCOPE)
     scope = (F.col("load_hr_ts") >= lo) & (F.col("load_hr_ts") < hi)
     order = [F.col("load_hr_ts").desc_nulls_last(), F.col("miles").desc_nulls_last(), F.col("speed").desc_nulls_last()]
-    rest = ["vehicle_id", "device_id", "tzo", "latitude", "longitude", "too_gappy", "hard_brake", "hard_accel",
-            "driving", "idle", "stopped", "night", "plausible"]
-    order += [F.col(c).desc_nulls_last() for c in rest]
+    order += [F.col(c).desc_nulls_last() for c in POINT_TIES]
     t.rewrite(t.read().where(scope), lambda part: purge_duplicates(part, ["trip_id", "utc_time"], order, scope))
-    return t.read().select("trip_id", "vehicle_id", "source", "utc_time", "speed", "miles", "load_hr_ts")
+    return t.read().drop("load_date")
 
 
 def repartition_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,23 +102,30 @@ def compact_partitions_job(spark: SparkSession, tables_dir: str, as_of: str | No
     return t.read().select(*POINT_COLUMNS)
 
 
+def files_for(df: DataFrame, file_bytes: int = FILE_BYTES, least: int = 8) -> int:
+    """How many files of about ``file_bytes`` a table read from storage fills, ``least`` at least."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(least, -(-size // file_bytes))
+
+
 def z_order_points(points: DataFrame, path: str, files: int) -> None:
-    """Write points in Z-order on (vehicle rank, time)."""
+    """Write points in Z-order on (vehicle, time), both by their share of rows.
+
+    Quantiles of both columns turn values into equally filled steps, so a busy
+    vehicle or a busy week takes as much of the order as it has rows.
+    """
     ranks = ranked_ids(points, "vehicle_id", 0).withColumnRenamed("seq", "_vrank")
-    top = ranks.agg(F.max("_vrank")).first()[0] or 0
-    lo, hi = points.agg(F.min(F.unix_seconds("utc_time")), F.max(F.unix_seconds("utc_time"))).first()
-    p = points.join(ranks, "vehicle_id", "left")
-    v = scaled(F.coalesce(F.col("_vrank"), F.lit(0)), F.lit(0), F.lit(top))
-    ts = scaled(F.coalesce(F.unix_seconds("utc_time"), F.lit(lo or 0)), F.lit(lo or 0), F.lit(hi or 0))
-    keyed = p.withColumns({"_v": v, "_t": ts}).drop("_vrank")
+    ranked = points.join(ranks, "vehicle_id", "left").withColumn("_second", F.unix_seconds("utc_time"))
+    vehicle = equal_depth(ranked, "_vrank")
+    keyed = ranked.withColumns({"_v": vehicle, "_t": equal_depth(ranked, "_second")}).drop("_vrank", "_second")
     cluster(keyed, path, [F.col("_v"), F.col("_t")], files)
 
 
-def cluster_points_job(spark: SparkSession, tables_dir: str, files: int = 16) -> DataFrame:
+def cluster_points_job(spark: SparkSession, tables_dir: str, files: int | None = None) -> DataFrame:
     """Point table rewritten in Z-order on vehicle and time."""
     points = session.table(spark, tables_dir, "trip_points")
     path = session.fresh_path(spark, "trip_points_zorder")
-    z_order_points(points, path, files)
+    z_order_points(points, path, files or files_for(points))
     return spark.read.parquet(path).select("trip_id", "vehicle_id", "utc_time", "miles", "load_hr_ts")
 
 
@@ -132,14 +142,11 @@ DELETE_OLD_SNAPSHOTS_SQL = f"""
 SELECT * FROM legacy_enrollment WHERE load_dt IS NULL OR DATE '{session.DEFAULT_AS_OF[:10]}' - load_dt < {SNAPSHOT_RETENTION_DAYS}
 """
 
-_REST = ["vehicle_id", "device_id", "tzo", "latitude", "longitude", "too_gappy", "hard_brake", "hard_accel",
-         "driving", "idle", "stopped", "night", "plausible"]
-
 PURGE_DUPLICATE_POINTS_SQL = f"""
-SELECT trip_id, vehicle_id, source, utc_time, speed, miles, load_hr_ts FROM (
+SELECT * FROM (
 WITH s AS (SELECT * FROM trip_points WHERE timezone('UTC', load_hr_ts) >= TIMESTAMP '{PURGE_SCOPE[0]}' AND timezone('UTC', load_hr_ts) < TIMESTAMP '{PURGE_SCOPE[1]}'),
 k AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY trip_id, utc_time ORDER BY load_hr_ts DESC NULLS LAST,
-  miles DESC NULLS LAST, speed DESC NULLS LAST, {', '.join(c + ' DESC NULLS LAST' for c in _REST)}) AS rn FROM s) WHERE rn = 1)
+  miles DESC NULLS LAST, speed DESC NULLS LAST, {', '.join(c + ' DESC NULLS LAST' for c in POINT_TIES)}) AS rn FROM s) WHERE rn = 1)
 SELECT * FROM k
 UNION ALL
 SELECT * FROM trip_points WHERE NOT (timezone('UTC', load_hr_ts) >= TIMESTAMP '{PURGE_SCOPE[0]}' AND timezone('UTC', load_hr_ts) < TIMESTAMP '{PURGE_SCOPE[1]}'))

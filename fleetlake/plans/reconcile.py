@@ -171,12 +171,9 @@ def replay_report(queued: DataFrame, table_name: str) -> DataFrame:
 
 def queued_rows(spark: SparkSession, path: str | None, like: DataFrame) -> DataFrame | None:
     """Rows that earlier runs queued in the change-log table at ``path``; None without one."""
-    if path is None:
-        return None
-    try:
-        return spark.read.schema(like.schema).parquet(path)
-    except Exception:
+    if path is None or session.folders(spark, path) is None:
         return None
+    return spark.read.schema(like.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- jobs

@@ -9,6 +9,8 @@ silent for more than eight days.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ TIMELINE_COLUMNS = [
     "unavailable_in",
 ]
 
+# What a timeline is built from.
+STATUS_COLUMNS = ["vehicle_id", "fingerprint", "device_id", "source", "event_type", "start_ts", "end_ts", "event_set_id"]
+
 # Silence after which a status row is flagged unavailable.
 SILENCE_LIMIT = "INTERVAL 192 HOURS"
 
@@ -110,6 +115,7 @@ def trip_status_events(trip_summaries: DataFrame) -> DataFrame:
         "event_type",
         "start_ts",
         "end_ts",
+        F.lit(None).cast("string").alias("event_set_id"),
     )
 
 
@@ -122,6 +128,7 @@ def device_status_events(device_events: DataFrame) -> DataFrame:
         "source",
         "event_type",
         F.col("start_ts"),
+        "event_set_id",
     ).where(F.col("vehicle_id").isNotNull())
     return e.select(
         "vehicle_id",
@@ -133,6 +140,7 @@ def device_status_events(device_events: DataFrame) -> DataFrame:
         "event_type",
         "start_ts",
         F.col("start_ts").alias("end_ts"),
+        "event_set_id",
     )
 
 
@@ -149,12 +157,13 @@ def status_events(trip_summaries: DataFrame | None, device_events: DataFrame | N
     return out
 
 
-def build_timeline(events: DataFrame, as_of: str, split: str = "day") -> DataFrame:
+def build_timeline(events: DataFrame, as_of: str, split: str = "day", keep: Sequence[str] = ()) -> DataFrame:
     """Timeline rows from status events (vehicle_id, fingerprint, device_id, source,
-    event_type, start_ts, end_ts).
+    event_type, start_ts, end_ts and, for device events, event_set_id). Columns
+    named in ``keep`` follow the timeline's own.
 
     Order per vehicle: start, a disconnect before other events at one instant,
-    fingerprint, then device and source. The next row's start and end come from
+    fingerprint, then event set, device and source. The next row's start and end come from
     ``next_row_values``, which windows per (vehicle, ``split``) - a day, or an
     hour for keys busy enough that one day is too much for a task - and
     stitches the pieces, so a busy vehicle is spread over many tasks.
@@ -162,11 +171,12 @@ def build_timeline(events: DataFrame, as_of: str, split: str = "day") -> DataFra
     e = events.withColumns(
         {
             "_disc_last": F.when(F.col("event_type") == "DISCONNECT_EVENT", 0).otherwise(1),
+            "_set": F.coalesce(F.col("event_set_id"), F.lit("")) if "event_set_id" in events.columns else F.lit(""),
             "_dev": F.coalesce(F.col("device_id"), F.lit("")),
             "_src": F.coalesce(F.col("source"), F.lit("")),
         }
     )
-    order = ["start_ts", "_disc_last", "fingerprint", "_dev", "_src"]
+    order = ["start_ts", "_disc_last", "fingerprint", "_set", "_dev", "_src"]
     e = next_row_values(
         e,
         key=["vehicle_id"],
@@ -189,6 +199,7 @@ def build_timeline(events: DataFrame, as_of: str, split: str = "day") -> DataFra
         F.when(horizon > F.col("end_ts") + F.expr(SILENCE_LIMIT), F.lit("Y"))
         .otherwise(F.lit("N"))
         .alias("unavailable_in"),
+        *keep,
     )
 
 
@@ -372,12 +383,12 @@ def _events_timeline_sql(event_filter: str) -> str:
 SELECT vid AS vehicle_id, fp AS fingerprint, s AS effective_ts,
   coalesce(lead(s) OVER w, TIMESTAMP '9999-01-01 00:00:00') AS expiry_ts
 FROM (
-  SELECT {duck_vehicle_key('vehicle_id')} AS vid, device_id, source, event_type, {duck_utc('start_ts')} AS s,
+  SELECT {duck_vehicle_key('vehicle_id')} AS vid, event_set_id, device_id, source, event_type, {duck_utc('start_ts')} AS s,
     md5({duck_vehicle_key('vehicle_id')} || event_type || strftime({duck_utc('start_ts')}, '%Y-%m-%d %H:%M:%S.%f')) AS fp
   FROM ({_DEDUP_EVENTS_SQL.replace("FROM device_events)", f"FROM device_events WHERE {event_filter})")})
 ) WHERE vid IS NOT NULL
 WINDOW w AS (PARTITION BY vid ORDER BY s, CASE WHEN event_type = 'DISCONNECT_EVENT' THEN 0 ELSE 1 END,
-              fp, coalesce(device_id, ''), coalesce(source, ''))
+              fp, coalesce(event_set_id, ''), coalesce(device_id, ''), coalesce(source, ''))
 """
 
 
@@ -391,17 +402,17 @@ WITH tr AS (
 ), trips AS (
   SELECT {duck_vehicle_key('coalesce(enrolled_vehicle_id, vehicle_id)')} AS vid, trip_id,
          device_serial AS device_id, source, 'TRIP' AS event_type,
-         {duck_feed_time('trip_start')} AS s, {duck_feed_time('trip_end')} AS e
+         {duck_feed_time('trip_start')} AS s, {duck_feed_time('trip_end')} AS e, NULL AS event_set_id
   FROM tr
 ), ev AS (
   SELECT {duck_vehicle_key('vehicle_id')} AS vid, device_id, source, event_type,
-         {duck_utc('start_ts')} AS s
+         {duck_utc('start_ts')} AS s, event_set_id
   FROM ({_DEDUP_EVENTS_SQL})
 ), u AS (
-  SELECT vid, md5(vid || trip_id) AS fp, device_id, source, event_type, s, e
+  SELECT vid, md5(vid || trip_id) AS fp, device_id, source, event_type, s, e, event_set_id
   FROM trips WHERE vid IS NOT NULL AND s IS NOT NULL AND e IS NOT NULL AND s <= e
   UNION ALL
-  SELECT vid, md5(vid || event_type || strftime(s, '%Y-%m-%d %H:%M:%S.%f')), device_id, source, event_type, s, s
+  SELECT vid, md5(vid || event_type || strftime(s, '%Y-%m-%d %H:%M:%S.%f')), device_id, source, event_type, s, s, event_set_id
   FROM ev WHERE vid IS NOT NULL
 ), tl AS (
   SELECT vid AS vehicle_id, fp AS fingerprint, device_id, source, event_type,
@@ -411,7 +422,7 @@ WITH tr AS (
     CASE WHEN coalesce(lead(e) OVER w, TIMESTAMP '{{as_of}}') > e + INTERVAL 192 HOUR THEN 'Y' ELSE 'N' END AS unavailable_in
   FROM u
   WINDOW w AS (PARTITION BY vid ORDER BY s, CASE WHEN event_type = 'DISCONNECT_EVENT' THEN 0 ELSE 1 END,
-                fp, coalesce(device_id, ''), coalesce(source, ''))
+                fp, coalesce(event_set_id, ''), coalesce(device_id, ''), coalesce(source, ''))
 )
 """
 

@@ -75,6 +75,14 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{base}/fleetlake/{name}/{uuid.uuid4().hex}"
 
 
+def folders(spark: SparkSession, path: str) -> list[str] | None:
+    """Names of what lies in a folder of any file system, or None if it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else None
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used with ``os`` calls."""
     return path[5:] if path.startswith("file:") else path

@@ -14,6 +14,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.session import folders
+
 
 def write_layout(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows of a partition value together, with large partitions split over several tasks."""
@@ -100,11 +102,8 @@ def append_with_schema(df: DataFrame, path: str, evolve: bool) -> None:
     layer does) or rejecting them (the raw layer). Readers of an evolving table
     use ``mergeSchema``."""
     spark = df.sparkSession
-    try:
+    if folders(spark, path) is not None:
         existing = spark.read.option("mergeSchema", True).parquet(path).schema
-    except Exception:
-        existing = None
-    if existing is not None:
         known = {f.name.lower() for f in existing.fields}
         added = [c for c in df.columns if c.lower() not in known]
         if added and not evolve:

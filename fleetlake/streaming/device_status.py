@@ -1,238 +1,135 @@
 """Incremental device timelines, folded micro-batch by micro-batch.
 
-State lives in tables below one store folder:
+Three stored tables lie below one folder, each in small buckets by key:
 
-* ``trip_rows`` / ``event_rows`` - every delivered change-log row, partitioned
-  by a hash bucket of its key (trip id, or event set + type + start), one
-  folder per batch id: a retried batch overwrites its own folder.
-* ``status_events`` - the current status event of every trip and device
-  event, partitioned by vehicle bucket.
-* ``timeline`` - the stored timeline, partitioned by vehicle bucket.
+* ``trips`` and ``events`` - the newest delivery of every trip and device event;
+* ``timeline`` - the timeline, with the item that each of its rows comes from.
 
-A batch recomputes only the vehicles it touches: the vehicles of its keys'
-previous newest rows and of their new newest rows. Only their buckets of
-``status_events`` and ``timeline`` are rewritten. Because each step depends on
-the set of rows, not their order, the final timeline equals the batch
-timeline over all input whatever the batch boundaries or arrival order, and a
-replayed batch changes nothing.
+A batch first finds which of its trips and events change at all. Only their
+vehicles, old and new, get a new timeline, and only the buckets that hold them
+are rewritten. A stored row depends on the set of deliveries and not on their
+order, so the final timeline equals the batch timeline over all input whatever
+the batch boundaries, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake.functions.columns import ts_text, vehicle_key
-from fleetlake.operators.tables import PartitionedTable
+from fleetlake.operators.buckets import BucketTable
 from fleetlake.plans.timeline import (
     DEVICE_EVENT_COLUMNS,
+    STATUS_COLUMNS,
     TIMELINE_COLUMNS,
     build_timeline,
     dedup_device_events,
+    device_status_events,
     newest_trip_rows,
     trip_status_events,
-    vehicle_bucket,
 )
-from fleetlake.sources.sinks import write_layout
 
-KEY_BUCKETS = 32
 TRIP_COLUMNS = ["trip_id", "source", "vehicle_id", "enrolled_vehicle_id", "device_serial", "trip_start", "trip_end", "load_hr_ts"]
-STATUS_COLUMNS = ["item_key", "vehicle_id", "fingerprint", "device_id", "source", "event_type", "start_ts", "end_ts"]
+EVENT_KEY = ["event_set_id", "event_type", "start_ts"]
+BUCKET_ROWS = 1_000_000
+
+TRIPS = (
+    "trip_id STRING, source STRING, vehicle_id STRING, enrolled_vehicle_id STRING, device_serial STRING, "
+    "trip_start STRING, trip_end STRING, load_hr_ts TIMESTAMP"
+)
+EVENTS = (
+    "event_set_id STRING, event_type STRING, start_ts TIMESTAMP, vehicle_id STRING, device_id STRING, source STRING, "
+    "end_ts TIMESTAMP, latitude DOUBLE, longitude DOUBLE, reference_value DOUBLE, load_hr_ts TIMESTAMP"
+)
+TIMELINE = (
+    "vehicle_id STRING, fingerprint STRING, device_id STRING, source STRING, event_type STRING, connected_in STRING, "
+    "effective_ts TIMESTAMP, last_activity_ts TIMESTAMP, expiry_ts TIMESTAMP, unavailable_in STRING, "
+    "event_set_id STRING, item STRING"
+)
 
 
-def _event_key() -> F.Column:
-    return F.concat_ws("|", F.col("event_set_id"), F.col("event_type"), ts_text(F.col("start_ts")))
+def trip_items(trips: DataFrame) -> DataFrame:
+    """Status events of distinct trips, each with its ``item``."""
+    vehicle = vehicle_key(F.coalesce("enrolled_vehicle_id", "vehicle_id"))
+    named = trips.select(F.md5(F.concat(vehicle, "trip_id")).alias("fingerprint"), F.concat(F.lit("T|"), "trip_id").alias("item"))
+    return trip_status_events(trips).join(named, "fingerprint").select(*STATUS_COLUMNS, "item")
 
 
-def _bucket(col: F.Column, buckets: int = KEY_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+def event_items(events: DataFrame) -> DataFrame:
+    """Status events of distinct device events, each with its ``item``."""
+    item = F.concat_ws("|", F.lit("E"), "event_set_id", "event_type", ts_text(F.col("start_ts")))
+    return device_status_events(events).withColumn("item", item).select(*STATUS_COLUMNS, "item")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def unlike(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows of ``a`` that ``b`` does not hold."""
+    return a.subtract(b.select(*a.columns))
 
 
 class DeviceStatusStore:
     """The stored state of incremental device timelines."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str, key_buckets: int = KEY_BUCKETS):
-        """``key_buckets`` splits the stored change-log rows; a batch's key lookup
-        reads only the buckets its keys fall in, so grow it with the history."""
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.as_of = as_of
-        self.key_buckets = key_buckets
-
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _rows(self, name: str, columns: list[str]) -> DataFrame | None:
-        path = self._path(name)
-        if not _exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path)
-
-    def _table(self, name: str, like: DataFrame) -> PartitionedTable:
-        return PartitionedTable(self.spark, self._path(name), ["vehicle_bucket"], owned=False, schema=like.schema)
-
-    # -- one micro-batch -------------------------------------------------
+    def __init__(self, spark: SparkSession, root: str, as_of: str, bucket_rows: int = BUCKET_ROWS):
+        self.spark, self.as_of = spark, as_of
+        tables = {"trips": (TRIPS, ["trip_id"]), "events": (EVENTS, EVENT_KEY), "timeline": (TIMELINE, ["vehicle_id"])}
+        self.tables = {
+            name: BucketTable(spark, f"{root.rstrip('/')}/{name}", StructType.fromDDL(ddl), key, bucket_rows)
+            for name, (ddl, key) in tables.items()
+        }
 
     def fold(self, trips: DataFrame | None, events: DataFrame | None, batch_id: int) -> None:
         """Fold one batch of trip summary rows and device event rows into the store."""
-        new_status, batch_keys, affected = [], [], []
+        changes = []
         if trips is not None:
-            s, k, v = self._fold_trips(trips.select(*TRIP_COLUMNS), batch_id)
-            new_status.append(s)
-            batch_keys.append(k)
-            affected.append(v)
+            rows = trips.select(*TRIP_COLUMNS).where(F.col("trip_id").isNotNull())
+            changes.append(self._newest("trips", rows, lambda df: newest_trip_rows(df, ["trip_id"]), trip_items, batch_id))
         if events is not None:
-            s, k, v = self._fold_events(events.select(*DEVICE_EVENT_COLUMNS), batch_id)
-            new_status.append(s)
-            batch_keys.append(k)
-            affected.append(v)
-        if not new_status:
-            return
-        status = _union(new_status)
-        keys = _union(batch_keys).distinct()
-        vehicles = _union(affected).where(F.col("vehicle_id").isNotNull()).distinct()
-        vehicles = vehicles.withColumn("vehicle_bucket", vehicle_bucket(F.col("vehicle_id"))).checkpoint()
-        if vehicles.limit(1).count() == 0:
-            return
-        self._rewrite_status(status, keys, vehicles)
-        self._rewrite_timeline(vehicles)
-
-    def _write_rows(self, rows: DataFrame, name: str, key: F.Column, batch_id: int) -> DataFrame:
-        """Store a batch's rows by key bucket, sorted by key inside each file so
-        that Parquet min/max statistics let later key lookups skip row groups."""
-        out = rows.withColumn("key_bucket", _bucket(key, self.key_buckets)).withColumn("_k", key)
-        out = write_layout(out, ["key_bucket"]).sortWithinPartitions("key_bucket", "_k").drop("_k")
-        path = f"{self._path(name)}/batch_id={batch_id}"
-        out.write.mode("overwrite").partitionBy("key_bucket").parquet(path)
-        return self.spark.read.parquet(self._path(name))
-
-    def _fold_trips(self, trips: DataFrame, batch_id: int):
-        stored = self._write_rows(trips, "trip_rows", F.col("trip_id"), batch_id)
-        ids = trips.select("trip_id").where(F.col("trip_id").isNotNull()).distinct().withColumn(
-            "key_bucket", _bucket(F.col("trip_id"), self.key_buckets)
-        )
-        rows = stored.join(F.broadcast(ids.select("key_bucket").distinct()), "key_bucket", "left_semi").join(ids, ["trip_id", "key_bucket"], "left_semi")
-        before = rows.where(F.col("batch_id") != batch_id).select(*TRIP_COLUMNS)
-        after = rows.select(*TRIP_COLUMNS)
-        old_v = newest_trip_rows(before, ["trip_id"]).select(vehicle_key(F.coalesce("enrolled_vehicle_id", "vehicle_id")).alias("vehicle_id"))
-        new_v = newest_trip_rows(after, ["trip_id"]).select(vehicle_key(F.coalesce("enrolled_vehicle_id", "vehicle_id")).alias("vehicle_id"))
-        status = _with_trip_key(after, trip_status_events(after))
-        keys = ids.select(F.concat(F.lit("T|"), F.col("trip_id")).alias("item_key"))
-        return status, keys, old_v.unionByName(new_v)
-
-    def _fold_events(self, events: DataFrame, batch_id: int):
-        stored = self._write_rows(events, "event_rows", _event_key(), batch_id)
-        ids = events.select(_event_key().alias("ekey")).distinct().withColumn(
-            "key_bucket", _bucket(F.col("ekey"), self.key_buckets)
-        )
-        rows = stored.join(F.broadcast(ids.select("key_bucket").distinct()), "key_bucket", "left_semi").withColumn(
-            "ekey", _event_key()
-        ).join(ids, ["ekey", "key_bucket"], "left_semi")
-        before = rows.where(F.col("batch_id") != batch_id).select(*DEVICE_EVENT_COLUMNS)
-        after = rows.select(*DEVICE_EVENT_COLUMNS)
-        old_v = dedup_device_events(before).select(vehicle_key(F.col("vehicle_id")).alias("vehicle_id"))
-        new_v = dedup_device_events(after).select(vehicle_key(F.col("vehicle_id")).alias("vehicle_id"))
-        status = event_status_rows(after)
-        keys = ids.select(F.concat(F.lit("E|"), F.col("ekey")).alias("item_key"))
-        return status, keys, old_v.unionByName(new_v)
-
-    def _rewrite_status(self, status: DataFrame, keys: DataFrame, vehicles: DataFrame) -> None:
-        new_rows = status.select(*STATUS_COLUMNS).withColumn("vehicle_bucket", vehicle_bucket(F.col("vehicle_id")))
-        existing = self._rows("status_events", STATUS_COLUMNS)
-        table = self._table("status_events", new_rows)
-        touched = vehicles.select("vehicle_bucket").unionByName(new_rows.select("vehicle_bucket")).distinct()
-        if existing is None:
-            new_rows.write.mode("overwrite").partitionBy("vehicle_bucket").parquet(table.path)
+            rows = events.select(*DEVICE_EVENT_COLUMNS)
+            changes.append(self._newest("events", rows, dedup_device_events, event_items, batch_id))
+        if not changes:
             return
-        kept = (
-            table.read()
-            .join(F.broadcast(touched), "vehicle_bucket", "left_semi")
-            .join(keys, "item_key", "left_anti")
-        )
-        table.replace_touched(touched, kept.unionByName(new_rows.select(*kept.columns)))
-
-    def _rewrite_timeline(self, vehicles: DataFrame) -> None:
-        status = self.spark.read.parquet(self._path("status_events"))
-        mine = status.join(F.broadcast(vehicles.select("vehicle_bucket").distinct()), "vehicle_bucket", "left_semi").join(
-            vehicles.select("vehicle_id"), "vehicle_id", "left_semi"
-        )
-        fresh = build_timeline(mine.select(*STATUS_COLUMNS[1:]), self.as_of).withColumn(
-            "vehicle_bucket", vehicle_bucket(F.col("vehicle_id"))
-        )
-        table = self._table("timeline", fresh)
-        if not _exists(self.spark, table.path):
-            fresh.write.mode("overwrite").partitionBy("vehicle_bucket").parquet(table.path)
-            return
-        others = table.read().join(F.broadcast(vehicles.select("vehicle_bucket").distinct()), "vehicle_bucket", "left_semi").join(
-            vehicles.select("vehicle_id"), "vehicle_id", "left_anti"
-        )
-        table.replace_touched(vehicles.select("vehicle_bucket"), others.unionByName(fresh.select(*others.columns)))
+        gone, new = changes[0]
+        for more_gone, more_new in changes[1:]:
+            gone, new = gone.unionByName(more_gone), new.unionByName(more_new)
+        gone, new = gone.checkpoint(), new.checkpoint()
+        vehicles = gone.select("vehicle_id").union(new.select("vehicle_id")).distinct()
+
+        def change(stored: DataFrame) -> DataFrame:
+            others = stored.join(vehicles, "vehicle_id", "left_anti")
+            status = stored.join(vehicles, "vehicle_id", "left_semi").join(gone.select("item"), "item", "left_anti")
+            status = status.withColumnsRenamed({"effective_ts": "start_ts", "last_activity_ts": "end_ts"})
+            status = status.select(*STATUS_COLUMNS, "item").unionByName(new)
+            return others.unionByName(build_timeline(status, self.as_of, keep=["event_set_id", "item"]))
+
+        self.tables["timeline"].merge(batch_id, vehicles, change)
+
+    def _newest(
+        self, name: str, rows: DataFrame, newest: Callable[[DataFrame], DataFrame], items: Callable[[DataFrame], DataFrame], batch_id: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Store the newest delivery of each key; returns the status events that this removes and adds."""
+        table = self.tables[name]
+        stored = table.read(rows, batch_id).select(*rows.columns).checkpoint()
+        after = newest(stored.unionByName(rows)).select(*rows.columns)
+        changed = unlike(after, stored).checkpoint()
+        same = [stored[k].eqNullSafe(changed[k]) for k in table.key]
+        replaced = stored.join(changed, same, "left_semi")
+
+        def change(held: DataFrame) -> DataFrame:
+            return held.join(changed, [held[k].eqNullSafe(changed[k]) for k in table.key], "left_anti").unionByName(changed.select(*held.columns))
+
+        table.merge(batch_id, changed, change)
+        return items(replaced), items(changed)
 
     def timeline(self) -> DataFrame:
-        path = self._path("timeline")
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], build_timeline_schema(self.spark))
-        return self.spark.read.parquet(path).select(*TIMELINE_COLUMNS)
-
-
-def _union(dfs: list[DataFrame]) -> DataFrame:
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out
-
-
-def _with_trip_key(rows: DataFrame, status: DataFrame) -> DataFrame:
-    """Attach ``item_key`` (T|trip_id) to trip status events via their fingerprint."""
-    newest = newest_trip_rows(rows, ["trip_id"]).select(
-        "trip_id", vehicle_key(F.coalesce("enrolled_vehicle_id", "vehicle_id")).alias("vehicle_id")
-    )
-    keyed = newest.withColumn("fingerprint", F.md5(F.concat(F.col("vehicle_id"), F.col("trip_id"))))
-    return status.join(keyed.select("vehicle_id", "fingerprint", "trip_id"), ["vehicle_id", "fingerprint"]).select(
-        F.concat(F.lit("T|"), F.col("trip_id")).alias("item_key"), *STATUS_COLUMNS[1:]
-    )
-
-
-def event_status_rows(rows: DataFrame) -> DataFrame:
-    """Device status events of the newest delivery per event, keyed E|set|type|start."""
-    newest = dedup_device_events(rows).select(
-        "event_set_id", "event_type", "start_ts", vehicle_key(F.col("vehicle_id")).alias("vehicle_id"),
-        "device_id", "source",
-    ).where(F.col("vehicle_id").isNotNull())
-    return newest.select(
-        F.concat(F.lit("E|"), _event_key()).alias("item_key"),
-        "vehicle_id",
-        F.md5(F.concat(F.col("vehicle_id"), F.col("event_type"), ts_text(F.col("start_ts")))).alias("fingerprint"),
-        "device_id", "source", "event_type", "start_ts", F.col("start_ts").alias("end_ts"),
-    )
-
-
-def build_timeline_schema(spark: SparkSession):
-    """Schema of an empty stored timeline."""
-    return (
-        "vehicle_id STRING, fingerprint STRING, device_id STRING, source STRING, event_type STRING, "
-        "connected_in STRING, effective_ts TIMESTAMP, last_activity_ts TIMESTAMP, expiry_ts TIMESTAMP, unavailable_in STRING"
-    )
+        return self.tables["timeline"].read().select(*TIMELINE_COLUMNS)
 
 
 # -- streaming driver ----------------------------------------------------
 
-TRIP_STREAM_DDL = (
-    "trip_id STRING, source STRING, vehicle_id STRING, enrolled_vehicle_id STRING, device_serial STRING, "
-    "trip_start STRING, trip_end STRING, load_hr_ts TIMESTAMP"
-)
-EVENT_STREAM_DDL = (
-    "event_set_id STRING, event_type STRING, start_ts TIMESTAMP, vehicle_id STRING, device_id STRING, source STRING, "
-    "end_ts TIMESTAMP, latitude DOUBLE, longitude DOUBLE, reference_value DOUBLE, load_hr_ts TIMESTAMP"
-)
-
-
 def run_device_status_stream(
     spark: SparkSession, trips_dir: str, events_dir: str, store_root: str, checkpoint: str, as_of: str,
     files_per_batch: int = 4,
@@ -240,8 +137,8 @@ def run_device_status_stream(
     """Fold the trip and device-event change logs (Parquet folders) into the
     store, a few files per micro-batch, until everything available is in."""
     store = DeviceStatusStore(spark, store_root, as_of)
-    t = spark.readStream.schema(TRIP_STREAM_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(trips_dir)
-    e = spark.readStream.schema(EVENT_STREAM_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(events_dir)
+    t = spark.readStream.schema(TRIPS).option("maxFilesPerTrigger", files_per_batch).parquet(trips_dir)
+    e = spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", files_per_batch).parquet(events_dir)
     u = t.withColumn("_kind", F.lit("trip")).unionByName(e.withColumn("_kind", F.lit("event")), allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -29,6 +29,9 @@ TABLES = [
     "trip_archives",
     "model_scores",
     "event_codes",
+    "fleet_trips",
+    "fleet_xref",
+    "driver_reports",
 ]
 
 

@@ -45,3 +45,26 @@ def test_incremental_merge_equals_batch(spark, mid_dir):
     untouched = history.join(again.select(*keys).distinct(), keys, "left_anti")
     assert normalize(untouched.unionByName(again).collect()) == normalize(history.collect())
     assert normalize(history.collect()) == normalize(enrollment.history_from_snapshots(legacy).collect())
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_stored_history_rewrites_only_changed_buckets(spark, request, which):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from fleetlake import session
+
+    legacy = session.table(spark, request.getfixturevalue(which), "legacy_enrollment")
+    newest = legacy.agg(F.max("load_dt")).first()[0]
+    store = enrollment.HistoryStore(spark, session.fresh_path(spark, "history_test"), bucket_rows=5)
+    store.load(legacy.where(F.col("load_dt") < F.lit(newest)))
+    before = {f: os.path.getmtime(f) for f in session.list_files(store.table.path + "/rows")}
+    snapshot = legacy.where(F.col("load_dt") == F.lit(newest))
+    rewritten = store.merge(snapshot)
+    expected = normalize(enrollment.history_from_snapshots(legacy).collect())
+    assert normalize(store.read().collect()) == expected
+    assert 0 < len(rewritten) < len(store.table.directory())
+    assert all(os.path.getmtime(f) == t for f, t in before.items())
+    assert store.merge(snapshot) == []
+    assert normalize(store.read().collect()) == expected

@@ -118,3 +118,21 @@ def test_new_distinct_rows(spark):
     stored = spark.createDataFrame([("a", None, 9), ("c", "z", 9)], "k string, v string, load int")
     got = sorted(tuple(r) for r in new_distinct_rows(batch, stored, ["load"]).collect())
     assert got == [("b", "x"), ("c", "y")]
+
+
+def test_only_busy_keys_are_salted(spark):
+    from pyspark.sql import functions as F
+
+    from fleetlake.operators import joins
+
+    # Key 0 has half of the rows, key 1 a tenth; the others have a few each.
+    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 == 1, 1).otherwise(F.col("id") % 997 + 2)
+    big = spark.range(20_000).select("id", key.alias("k")).unionByName(spark.range(5).select("id", F.lit(None).cast("long").alias("k")))
+    small = spark.range(1, 1500).select(F.col("id").alias("sk"), F.col("id").alias("v")).unionByName(
+        spark.createDataFrame([(0, 7), (0, 8), (None, 9)], "sk long, v long"))
+    busy = joins.busy_keys(big, "k", 20)
+    assert set(busy) == {0, 1} and 10 <= busy[0] <= 12 and 2 <= busy[1] <= 3
+    got = joins.salted_join(big, small, "k", "sk", salts=20).select("id", "k", "v")
+    want = big.join(small, big["k"] == small["sk"]).select("id", "k", "v")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert joins.salted_join(big.limit(0), small, "k", "sk").count() == 0

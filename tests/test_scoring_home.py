@@ -135,28 +135,32 @@ def test_participation_flags(spark):
     assert got["V1"]["first_heartbeat_ts"] == datetime(2024, 2, 1) and got["V1"]["last_heartbeat_ts"] == datetime(2024, 2, 3)
 
 
-def test_resolve_fleet_vehicles(spark, small_dir):
+def test_resolve_fleet_vehicles(spark):
     from datetime import datetime
 
-    from fleetlake import session
-    from fleetlake.plans import dimensions
-
-    cols = session.table(spark, small_dir, "trip_summaries").schema
-
-    def trip(tid, serial, enrolled, detected, hour):
-        base = {f.name: None for f in cols.fields}
-        base.update(trip_id=tid, source="CCAR_A", device_serial=serial, enrolled_vehicle_id=enrolled,
-                    vehicle_id=detected, load_hr_ts=datetime(2024, 3, 1, hour))
-        return tuple(base[f.name] for f in cols.fields)
-
-    # Made-up fleet trips: car S1 first mapped to an enrolled VIN, later only detected; car S2 has no VIN at all.
-    df = spark.createDataFrame([
-        trip("a", "S1", "1EEEEEEEEEEEEEEEE", "1DDDDDDDDDDDDDDDD", 1),
-        trip("b", "S1", None, "1FFFFFFFFFFFFFFFF", 2),
-        trip("c", "S2", "bad", None, 3),
-    ], cols)
-    got = {r["trip_id"]: r["vehicle_id"] for r in dimensions.resolve_fleet_vehicles(df).collect()}
-    assert got == {"a": "1FFFFFFFFFFFFFFFF", "b": "1FFFFFFFFFFFFFFFF", "c": "NOKEY"}
+    from fleetlake.plans import fleet
+
+    # Made-up mappings: car C1 changes hands, has two mappings in one hour, and is delivered again; C2 has no usable VIN.
+    e, f, d = "1EEEEEEEEEEEEEEEE", "1FFFFFFFFFFFFFFFF", "1DDDDDDDDDDDDDDDD"
+    xref = spark.createDataFrame(
+        [
+            ("A", "C1", e, d, datetime(2024, 3, 1, 1)),
+            ("A", "C1", "N/A", d, datetime(2024, 3, 1, 1)),
+            ("A", "C1", e.lower() + " ", None, datetime(2024, 3, 1, 2)),
+            ("A", "C1", None, f + "  ", datetime(2024, 3, 1, 5)),
+            ("A", "C2", "", "UNINITIALIZED", datetime(2024, 3, 1, 1)),
+            (None, "C3", e, e, datetime(2024, 3, 1, 1)),
+        ],
+        "account_key string, car_key string, enrolled_vin string, reported_vin string, load_hr_ts timestamp",
+    )
+    mappings = sorted((r["car_key"], r["vehicle_id"], r["valid_from"].hour, r["current_flag"]) for r in fleet.fleet_mappings(xref).collect())
+    assert mappings == [("C1", e, 1, "N"), ("C1", f, 5, "Y"), ("C2", "NOKEY", 1, "Y")]
+    trips = [(t, "FLEET", a, c, datetime(2024, 3, 1), datetime(2024, 3, 1, h)) for t, a, c, h in
+             [("a", "A", "C1", 0), ("b", "A", "C1", 4), ("c", "A", "C1", 5), ("d", "A", "C2", 9), ("e", None, "C3", 9), ("f", "A", None, 9), ("f", "A", None, 9)]]
+    rows = spark.createDataFrame(trips, "trip_id string, source string, account_key string, car_key string, start_ts timestamp, load_hr_ts timestamp")
+    got = sorted((r["trip_id"], r["vehicle_id"], r["vehicle_id_then"]) for r in fleet.resolve_fleet_vehicles(rows, xref).collect())
+    no = ("NOKEY", None)
+    assert got == [("a", f, None), ("b", f, e), ("c", f, f), ("d", "NOKEY", "NOKEY"), ("e", *no), ("f", *no), ("f", *no)]
 
 
 def test_replay_messages(spark):

@@ -117,3 +117,49 @@ def test_z_order_files_cover_narrow_ranges(spark, mid_dir):
     full_span = points.agg({"utc_time": "max"}).first()[0] - points.agg({"utc_time": "min"}).first()[0]
     assert sum(n for n, _s in spans) / len(spans) < total
     assert sum((s.total_seconds() for _n, s in spans)) / len(spans) < full_span.total_seconds()
+
+
+@pytest.mark.parametrize("owned", [True, False])
+def test_rewrites_keep_rows_with_a_null_partition_value(spark, owned):
+    from pyspark.sql import functions as F
+
+    from fleetlake.operators import tables
+
+    rows = [(1, "a", "x"), (2, None, "x"), (3, None, "x"), (4, "b", None), (5, None, None), (5, None, None)]
+    df = spark.createDataFrame(rows, "id INT, part STRING, kind STRING")
+    t = tables.PartitionedTable.create(df, session.fresh_path(spark, "null_partitions"), ["part", "kind"])
+    t.owned = owned
+    t.rewrite(df.where("id = 2"), lambda part: tables.update_where(part, F.col("id") == 2, {"id": F.lit(20)}))
+    t.rewrite(df.where("id = 4"), lambda part: tables.delete_where(part, F.col("id") == 4))
+    t.rewrite(df.where("id = 5"), lambda part: tables.purge_duplicates(part, ["id"], [F.col("id")], F.lit(True)))
+    assert sorted(r["id"] for r in t.read().collect()) == [1, 3, 5, 20]
+
+
+def test_clustered_files_skip_on_both_columns_with_skewed_rows(spark):
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    # One vehicle has half of all rows, and half of all rows fall into one of a hundred days.
+    day = F.when(F.rand(1) < 0.5, 50).otherwise(F.floor(F.rand(2) * 100))
+    vehicle = F.when(F.rand(3) < 0.5, F.lit("V050")).otherwise(F.format_string("V%03d", F.floor(F.rand(4) * 100)))
+    second = (day * 86400 + F.floor(F.rand(5) * 86400)).cast("long")
+    points = spark.range(40_000).select("id", vehicle.alias("vehicle_id"), F.timestamp_seconds(second).alias("utc_time")).checkpoint()
+    path = session.fresh_path(spark, "zorder_skew")
+    maintenance.z_order_points(points, path, 64)
+    files = [pq.read_table(f).to_pandas() for f in session.list_files(path)]
+    assert sum(map(len, files)) == 40_000 and len(files) > 40 and max(map(len, files)) < 4 * 40_000 / len(files)
+
+    def read(column, value):
+        """Share of the files whose smallest and largest value leave room for one value."""
+        return sum(f[column].min() <= value <= f[column].max() for f in files) / len(files)
+
+    assert read("vehicle_id", "V020") < 0.35 and read("vehicle_id", "V080") < 0.35
+    middle = files[0]["utc_time"].min().normalize()
+    days = [middle.replace(month=1, day=20), middle.replace(month=3, day=20)]
+    assert all(read("utc_time", d) < 0.35 for d in days)
+
+
+def test_file_count_follows_table_size(spark, small_dir, mid_dir):
+    small, mid = (session.table(spark, d, "trip_points") for d in (small_dir, mid_dir))
+    assert maintenance.files_for(mid, 20_000, 1) > 4 * maintenance.files_for(small, 20_000, 1)
+    assert maintenance.files_for(small) == 8
