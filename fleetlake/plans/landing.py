@@ -9,6 +9,8 @@ so the same code runs on a landing folder or on a table of landed files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from fleetlake import session
 from fleetlake.functions.columns import ts_lit, week_anchor
 from fleetlake.operators import quality
 from fleetlake.operators.windows import latest_per_key
-from fleetlake.sources.sinks import export_csv
+from fleetlake.sources.files import delimited_records
+from fleetlake.sources.sinks import export_csv, write_and_read
 
 # Job routes: a case-insensitive pattern anchored at the end of the path; a
 # leading '~' negates it. A file may match several jobs.
@@ -145,23 +148,37 @@ def leak_event_checks(files: DataFrame) -> DataFrame:
     return iff.unionByName(missing)
 
 
-def assist_rows(files: DataFrame, kind: str) -> DataFrame:
-    """Rows of one kind of weekly assist CSV file, with load date from the name
-    and lineage; header and empty lines are skipped."""
+def assist_records(files: DataFrame, kind: str) -> DataFrame:
+    """Parsed records ``r`` of one kind of weekly assist CSV file, header and empty ones skipped.
+
+    A record that doesn't fit its columns stands in ``r.bad_record`` as delivered.
+    """
     mine = files.where(F.col("file_path").rlike("(?i)" + LANDING_ROUTES[f"assist_{kind}"] + "$"))
     load_dt = F.try_to_date(F.regexp_extract("file_path", r"(?i)_(\d{8})\.csv$", 1), "yyyyMMdd")
-    lines = mine.select(
-        "file_path", load_dt.alias("load_dt"),
-        F.posexplode(F.split(F.regexp_replace("content", "\r", ""), "\n")).alias("line_no", "line"),
-    ).where((F.col("line_no") > 0) & (F.trim("line") != ""))
+    records = mine.select("file_path", load_dt.alias("load_dt"), F.posexplode(delimited_records(F.col("content"))).alias("record_no", "record"))
+    records = records.where((F.col("record_no") > 0) & (F.trim("record") != ""))
+    options = {"columnNameOfCorruptRecord": "bad_record", "escape": '"'}
+    return records.withColumn("r", F.from_csv("record", f"{ASSIST_DDL[kind]}, bad_record STRING", options))
+
+
+def assist_rows(files: DataFrame, kind: str) -> DataFrame:
+    """Rows of one kind of weekly assist CSV file, with load date from the name and lineage."""
     cols = [c.split()[0] for c in ASSIST_DDL[kind].split(", ")]
-    parsed = lines.withColumn("r", F.from_csv("line", ASSIST_DDL[kind]))
-    return parsed.select(
+    return assist_records(files, kind).where("r.bad_record IS NULL").select(
         *[F.col(f"r.{c}").alias(c) for c in cols], F.lit(ASSIST_SOURCE).alias("src_sys_cd"), "load_dt",
         F.to_timestamp("load_dt").alias("load_hr_ts"), "file_path",
     )
 
 
+def assist_bad_records(files: DataFrame) -> DataFrame:
+    """Records of all weekly assist CSV files that don't fit their columns, as delivered."""
+    parts = [
+        assist_records(files, kind).where("r.bad_record IS NOT NULL").select(F.lit(kind).alias("kind"), "file_path", "load_dt", "record_no", "record")
+        for kind in ASSIST_DDL
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def assist_control_totals(files: DataFrame) -> DataFrame:
     """Per vehicle and load: trip sums against the declared totals (3 places)
     and the assisted share of distance against the declared score (2 places)."""
@@ -188,6 +205,13 @@ def assist_control_totals(files: DataFrame) -> DataFrame:
     return j.withColumn("failed_checks", failed).where(F.size("failed_checks") > 0)
 
 
+def loads_repeating_rows(df: DataFrame, load_col: str) -> DataFrame:
+    """The loads with a row that an earlier load already held."""
+    business = [c for c in df.columns if c != load_col]
+    loads = df.groupBy(*business).agg(F.array_sort(F.collect_set(load_col)).alias("_loads"))
+    return loads.select(F.explode(F.expr("slice(_loads, 2, size(_loads))")).alias(load_col)).distinct()
+
+
 def assist_audit_scorecard(files: DataFrame, as_of: str) -> DataFrame:
     """Four rows (arrival, references, redelivery, nulls) with the number of
     tables failing each check for this week's and last week's Friday loads."""
@@ -205,7 +229,7 @@ def assist_audit_scorecard(files: DataFrame, as_of: str) -> DataFrame:
     missing = quality.check_arrivals(observed, expected, ["kind", "load_dt"])
     trips, points = assist_rows(files, "trips"), assist_rows(files, "points")
     refs = quality.check_references(points, trips, "trip_id", ["load_dt"])
-    redelivered = quality.check_redelivery(trips.drop("file_path", "load_hr_ts", "src_sys_cd"), "load_dt")
+    redelivered = loads_repeating_rows(trips.drop("file_path", "load_hr_ts", "src_sys_cd"), "load_dt")
     nulls = trips.where(F.col("vin").isNull() | F.col("trip_id").isNull()).select("load_dt")
 
     def row(check: str, tables: DataFrame, current: Column, previous: Column) -> DataFrame:
@@ -219,7 +243,7 @@ def assist_audit_scorecard(files: DataFrame, as_of: str) -> DataFrame:
     parts = [
         row("arrival", missing.withColumn("t", F.col("kind")), cur, prev),
         row("references", refs.withColumn("t", F.col("direction")), cur, prev),
-        row("redelivery", redelivered.withColumn("t", F.lit("trips")), F.lit(True), F.lit(False)),
+        row("redelivery", redelivered.withColumn("t", F.lit("trips")), cur, prev),
         row("nulls", nulls.withColumn("t", F.lit("trips")), cur, prev),
     ]
     out = parts[0]
@@ -285,6 +309,12 @@ def assist_control_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return assist_control_totals(_files(spark, tables_dir))
 
 
+def assist_bad_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the weekly CSV deliveries that don't fit their columns, kept in a table of their own."""
+    bad = assist_bad_records(session.table(spark, tables_dir, "landing_files"))
+    return write_and_read(bad, session.fresh_path(spark, "assist_bad_records"))
+
+
 def assist_audit_scorecard_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """The four-row weekly audit of the driver-assistance files."""
     return assist_audit_scorecard(_files(spark, tables_dir), session.as_of(spark, as_of))

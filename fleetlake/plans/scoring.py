@@ -227,52 +227,56 @@ def score_features(
 INCLUDE_DAYS = 46
 
 
+def latest_installs(installs: DataFrame) -> DataFrame:
+    """(instance_id, install_date, installed_days, cancel_date) of the newest delivery of each current revision."""
+    current = installs.where(F.col("revision_end") == date_lit(CURRENT_REVISION_DATE))
+    return latest_by_aggregate(
+        current, ["instance_id"], ["load_dt", "install_date", "installed_days"], ["install_date", "installed_days", "cancel_date"]
+    )
+
+
+def latest_discounts(discounts: DataFrame) -> DataFrame:
+    """(instance_id, discount_type, discount_pct) of each program's last calculation.
+
+    A maximum is what a program could still earn, so it is dropped and not
+    replaced by an older discount. Of several others the largest counts.
+    """
+    last = discounts.groupBy("instance_id").agg(F.max("calc_date").alias("calc_date"))
+    rows = discounts.join(last, ["instance_id", "calc_date"]).where(F.col("discount_type") != "MAXIMUM")
+    return latest_by_aggregate(rows, ["instance_id"], ["discount_pct", "discount_type"], ["discount_type", "discount_pct"])
+
+
 def participation_report(
-    events: DataFrame, legacy: DataFrame, device_events: DataFrame, model_scores: DataFrame, as_of: str
+    legacy: DataFrame, installs: DataFrame, discounts: DataFrame, device_events: DataFrame, model_scores: DataFrame, as_of: str
 ) -> DataFrame:
     """Stalled-enrollment flags per program.
 
     Programs are the current revisions of the newest legacy snapshot (status E
-    or C). Days of data run from enrollment to cancellation (active end of a
-    cancelled revision, or the cancelled event's effective date) or as_of;
-    46 or more means 'Include'. Installed days are the distinct days with
-    device events since enrollment; 0 means 'Not Installed'. Data is bad when
-    installed days are null, negative or above days of data, or days of data
-    are negative. The latest rated DRV7 score is the discount; one at the cap
-    (995) is of type MAXIMUM and is dropped. The heartbeat span closes the row.
+    or C). Days of data run from enrollment to the cancellation of the
+    installation or, without one, to as_of; 46 or more means 'Include'.
+    Installed days are as the device's installation record reports them; 0
+    means 'Not Installed'. Data is bad when installed days are null, negative or
+    above days of data, or days of data are negative. The latest discount, the
+    latest rated DRV7 score and the heartbeat span close the row.
     """
     today = F.to_date(ts_lit(as_of))
     newest = legacy.agg(F.max("load_dt").alias("_m"))
-    progs = legacy.join(F.broadcast(newest), F.col("load_dt") == F.col("_m")).where(
+    programs = legacy.join(F.broadcast(newest), F.col("load_dt") == F.col("_m")).where(
         (F.col("active_end") == date_lit(CURRENT_REVISION_DATE)) & F.col("status").isin("E", "C")
     ).select(F.trim("vehicle_id").alias("vehicle_id"), "instance_id", "status", "enrolled_date", "active_begin").distinct()
-    cancels = events.where(F.col("program_status") == "CANCELLED").groupBy(F.trim("vehicle_id").alias("vehicle_id")).agg(
-        F.max("effective_date").alias("cancel_date")
-    )
-    p = progs.join(cancels, "vehicle_id", "left")
-    end = F.when(F.col("status") == "C", F.coalesce(F.col("cancel_date"), today)).otherwise(today)
-    p = p.withColumn("days_of_data", F.datediff(end, F.col("enrolled_date")))
-    dev = device_events.select(F.upper(F.trim("vehicle_id")).alias("vehicle_id"), F.to_date("start_ts").alias("d")).distinct()
-    inst = p.select("vehicle_id", "instance_id", "enrolled_date").join(dev, "vehicle_id").where(F.col("d") >= F.col("enrolled_date"))
-    inst = inst.groupBy("vehicle_id", "instance_id").agg(F.count(F.lit(1)).alias("installed_days"))
-    p = p.join(inst, ["vehicle_id", "instance_id"], "left").withColumn(
-        "installed_days", F.coalesce(F.col("installed_days"), F.lit(0)).cast("long")
-    )
-    disc = latest_drv7_rated(model_scores).withColumn(
-        "discount_type", F.when(F.col("latest_rated_score") == 995, F.lit("MAXIMUM")).otherwise(F.lit("SCORED"))
-    ).where(F.col("discount_type") != "MAXIMUM")
-    hb = activity_span(device_events)
-    p = p.join(disc, "vehicle_id", "left").join(hb, "vehicle_id", "left")
+    p = programs.join(latest_installs(installs), "instance_id", "left").join(latest_discounts(discounts), "instance_id", "left")
+    p = p.join(latest_drv7_rated(model_scores), "vehicle_id", "left").join(activity_span(device_events), "vehicle_id", "left")
+    p = p.withColumn("days_of_data", F.datediff(F.coalesce("cancel_date", today), F.col("enrolled_date")))
     bad = (
         F.col("installed_days").isNull() | (F.col("installed_days") < 0)
         | (F.col("installed_days") > F.col("days_of_data")) | (F.col("days_of_data") < 0)
     )
     return p.select(
-        "vehicle_id", "instance_id", "status", "enrolled_date", "days_of_data", "installed_days",
+        "vehicle_id", "instance_id", "status", "enrolled_date", "days_of_data", "install_date", "installed_days",
         F.when(F.col("days_of_data") >= INCLUDE_DAYS, F.lit("Include")).otherwise(F.lit("Exclude")).alias("include_flag"),
         F.when(F.col("installed_days") == 0, F.lit("Not Installed")).otherwise(F.lit("Installed")).alias("install_flag"),
         F.when(bad, F.lit("Y")).otherwise(F.lit("N")).alias("bad_data_flag"),
-        F.col("latest_rated_score").alias("latest_discount"),
+        "discount_type", F.col("discount_pct").alias("latest_discount"), "latest_rated_score",
         "first_heartbeat_ts", "last_heartbeat_ts",
     )
 
@@ -335,8 +339,8 @@ def participation_report_job(spark: SparkSession, tables_dir: str, as_of: str |
     """Stalled-enrollment flags per legacy program."""
     at = session.as_of(spark, as_of)
     return participation_report(
-        session.table(spark, tables_dir, "auto_enrollment_events"), session.table(spark, tables_dir, "legacy_enrollment"),
-        session.table(spark, tables_dir, "device_events"), session.table(spark, tables_dir, "model_scores"), at,
+        *(session.table(spark, tables_dir, t) for t in ("legacy_enrollment", "program_installs", "policy_discounts", "device_events", "model_scores")),
+        at,
     )
 
 

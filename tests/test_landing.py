@@ -150,3 +150,22 @@ def test_ingestion_of_all_landed_files(spark, request, tables, tmp_path):
         assert log[job.name]["rows_loaded"] == loaded if job.name in log else not staged
     landing_ingest.ingest_landing_files_job(spark, tables, target)
     assert spark.read.parquet(f"{target}/batch_log").count() == len(log)
+
+
+def test_quoted_line_breaks_and_bad_records(spark):
+    from fleetlake.plans import landing
+
+    # Made-up delivery: a quoted id with a line break and a doubled quote, an empty line, a bad number, a missing end quote.
+    content = 'vin,trip_id,utc_time,tzo,speed\r\nV1,"a\nb ""x""",t,-300,1.5\n\nV2,c,t,-300,fast\nV3,d,t,-300,2\nV4,"e,t,-300,3\nV5,f,t,-300,4\n'
+    files = spark.createDataFrame([("landing/assist/points/points_001_20240329.csv", content)], "file_path string, content string")
+    rows = {r["vin"]: (r["trip_id"], r["speed"]) for r in landing.assist_rows(files, "points").collect()}
+    assert set(rows) == {"V1", "V3"} and rows["V3"] == ("d", 2.0) and rows["V1"][0].startswith("a\nb")
+    bad = {r["record_no"]: r["record"] for r in landing.assist_bad_records(files).collect()}
+    assert bad == {2: "V2,c,t,-300,fast", 4: 'V4,"e,t,-300,3\nV5,f,t,-300,4\n'}
+
+
+def test_loads_that_repeat_rows(spark):
+    from fleetlake.plans import landing
+
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 2), ("b", 2), ("c", 3), ("d", 1), ("d", 4)], "trip_id string, load int")
+    assert sorted(r["load"] for r in landing.loads_repeating_rows(df, "load").collect()) == [2, 4]

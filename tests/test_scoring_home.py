@@ -110,11 +110,22 @@ def test_participation_flags(spark):
         ("V3", 3, "D3", "OH", "E", date(2024, 3, 20), date(2024, 3, 20), date(3500, 1, 1), date(2024, 3, 22)),
     ], "vehicle_id string, instance_id bigint, device_id string, state string, status string, enrolled_date date, "
        "active_begin date, active_end date, load_dt date")
-    events = spark.createDataFrame(
-        [("V2", "c2", "D2", "V", "OH", "CANCELLED", "ACTIVE", "P", 1, date(2024, 3, 10), date(2024, 3, 1), date(2025, 3, 1), date(2024, 3, 10))],
-        "vehicle_id string, collection_id string, device_id string, vendor string, state string, program_status string, "
-        "collection_status string, program_type string, event_time bigint, effective_date date, term_begin date, term_end date, load_dt date",
-    )
+    open_end = date(3500, 1, 1)
+    installs = spark.createDataFrame([
+        (1, "V1 ", date(2024, 1, 5), 2, None, date(2024, 2, 1), date(2024, 2, 1)),
+        (1, "V1 ", date(2024, 1, 5), 1, None, open_end, date(2024, 3, 1)),
+        (1, "V1 ", date(2024, 1, 5), 3, None, open_end, date(2024, 3, 8)),
+        (2, "V2", None, 0, date(2024, 3, 10), open_end, date(2024, 3, 8)),
+        (3, "V3", date(2024, 3, 21), 400, None, open_end, date(2024, 3, 8)),
+    ], "instance_id bigint, vehicle_id string, install_date date, installed_days int, cancel_date date, revision_end date, load_dt date")
+    discounts = spark.createDataFrame([
+        (1, date(2024, 2, 1), "EARNED", 5.0, date(2024, 2, 1)),
+        (1, date(2024, 3, 1), "MAXIMUM", 30.0, date(2024, 3, 1)),
+        (1, None, "EARNED", 9.0, date(2024, 3, 1)),
+        (3, date(2024, 3, 1), "MAXIMUM", 30.0, date(2024, 3, 1)),
+        (3, date(2024, 3, 1), "PARTICIPATION", 10.0, date(2024, 3, 1)),
+        (3, date(2024, 3, 1), "EARNED", None, date(2024, 3, 1)),
+    ], "instance_id bigint, calc_date date, discount_type string, discount_pct double, load_dt date")
     dev = spark.createDataFrame(
         [("e1", "V1", "D1", "CCAR_A", "HEARTBEAT", datetime(2024, 2, d), datetime(2024, 2, d), None, None, None, datetime(2024, 2, d))
          for d in (1, 2, 2, 3)]
@@ -128,10 +139,11 @@ def test_participation_flags(spark):
     ], "request_id bigint, vehicle_id string, device_id string, enrollment_id string, model string, score int, "
        "scored_ts timestamp, installed_pct double, plausible_pct double, annual_miles double, disconnected_seconds bigint, "
        "connect_count int, disconnect_count int, load_dt date")
-    got = {r["vehicle_id"]: r for r in scoring.participation_report(events, legacy, dev, scores, "2024-04-01 00:00:00").collect()}
+    got = {r["vehicle_id"]: r for r in scoring.participation_report(legacy, installs, discounts, dev, scores, "2024-04-01 00:00:00").collect()}
     assert (got["V1"]["days_of_data"], got["V1"]["include_flag"], got["V1"]["installed_days"], got["V1"]["latest_discount"]) == (91, "Include", 3, None)
     assert (got["V2"]["days_of_data"], got["V2"]["include_flag"], got["V2"]["install_flag"]) == (9, "Exclude", "Not Installed")
-    assert (got["V3"]["days_of_data"], got["V3"]["installed_days"], got["V3"]["latest_discount"], got["V3"]["bad_data_flag"]) == (12, 1, 500, "N")
+    assert (got["V3"]["days_of_data"], got["V3"]["installed_days"], got["V3"]["latest_discount"], got["V3"]["bad_data_flag"]) == (12, 400, 10.0, "Y")
+    assert (got["V1"]["bad_data_flag"], got["V2"]["bad_data_flag"], got["V3"]["latest_rated_score"]) == ("N", "N", 500)
     assert got["V1"]["first_heartbeat_ts"] == datetime(2024, 2, 1) and got["V1"]["last_heartbeat_ts"] == datetime(2024, 2, 3)
 
 
