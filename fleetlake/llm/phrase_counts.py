@@ -98,9 +98,9 @@ def hash_filter(hashes: DataFrame) -> Broadcast:
     """A bit for every value of the one column of ``hashes``, sent to all executors."""
     at = F.expr(f"shiftrightunsigned(shiftleft(h, {64 - FILTER_BITS}), {70 - FILTER_BITS})")
     bit = F.expr("shiftleft(1L, cast(h & 63 as int))")
-    rows = hashes.toDF("h").groupBy(at.alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    rows = hashes.toDF("h").groupBy(at.alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    table[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    table[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return hashes.sparkSession.sparkContext.broadcast(table)
 
 
