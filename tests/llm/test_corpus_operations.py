@@ -225,6 +225,18 @@ def test_near_copies_behind_a_shared_opening(spark):
     assert groups == {i: i % 12 for i in range(24)}
 
 
+@pytest.mark.parametrize("crowd", [200, 2])
+def test_crowded_bands_find_the_same_groups(spark, monkeypatch, crowd):
+    monkeypatch.setattr(edit_fingerprints, "CROWD", crowd)
+    rng = random.Random(5)
+    opening = made_up_text(rng, 300)
+    bodies = [made_up_text(rng, 300) for _ in range(30)]
+    texts = [f"{opening} {bodies[i % 30]}{' end' * (i // 30)}" for i in range(60)] + ["", None, "a"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r["doc_id"]: r["group_id"] for r in edit_fingerprints.with_groups(edit_fingerprints.compared_with_next(docs)).collect()}
+    assert groups == {i: i % 30 for i in range(60)} | {60: 60, 61: 60, 62: 62}
+
+
 @pytest.mark.parametrize("frequent_words", [20_000, 20])
 def test_language_model(spark, docs, monkeypatch, frequent_words):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent_words)
@@ -334,6 +346,19 @@ def test_nearest_vectors(spark):
     assert hits >= 72 and {r["query_id"] for r in found} == set(range(0, 800, 100))
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 11, 40])
+def test_nearest_of_few_vectors(spark, count):
+    rng = np.random.default_rng(count)
+    vectors = rng.normal(size=(count, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    want = []
+    for q in range(count):
+        others = sorted((np.sqrt(((vectors[i] - vectors[q]) ** 2).sum()), i) for i in range(count) if i != q)
+        want += [(q, rank, i) for rank, (_, i) in enumerate(others[:10], 1)]
+    got = sorted((r["query_id"], r["rank"], r["vec_id"]) for r in neighbours.search(table, table, probes=1, tables=1).collect())
+    assert len(got) == len(want) and (count > 11 or got == want)
+
+
 def test_main_text(spark):
     page = """<html><head><title>Site</title><style>p{}</style></head><body><nav><ul><li><a href="/">Home</a></ul></nav>
     <div class="cookie-notice">We use cookies on this site.</div><article><h1>A  day &amp; night</h1><p>First <b>bold</b>
