@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -39,13 +38,26 @@ LARGE_SHARE = 0.001
 TASK_PAIRS = 2_000_000
 END = b"\n"
 RARE_CONTEXT, CONTEXT_SHARE = 5.0, 0.5
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 
 def word_hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word)
 
 
+class WordHashes(dict[bytes, int]):
+    """Hashes of the words met so far, forgotten when there are too many."""
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = word_hash(word)
+        return found
+
+    def hashes(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
 def training_counts(docs: DataFrame) -> DataFrame:
     """(word, count) in the training texts of ``docs``, A-Z in lower case."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -126,20 +138,17 @@ def pairs_by_task(docs: DataFrame, frequent: Frequent, tasks: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, int] = {}
+        known = WordHashes()
         part = TaskContext.get().partitionId() << 32
         large = shared.value.large
         common = np.sort(shared.value.contexts)
         for number, frame in enumerate(frames):
             if not len(frame):
                 continue
-            texts = [t.encode("utf-8", "replace").lower().split() + [END] for t in frame["text"]]
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            new = set().union(*texts).difference(known)
-            known.update(zip(new, map(word_hash, new)))
+            # One text at a time, so that only one is held as separate words.
+            texts = [known.hashes(t.encode("utf-8", "replace").lower().split() + [END]) for t in frame["text"]]
             lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-            word = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.uint64, lengths.sum())
+            word = np.concatenate(texts)
             before = np.roll(word, 1)
             before[np.cumsum(lengths) - lengths] = word_hash(END)
             context = (before >> np.uint64(32)).astype(np.uint32)
