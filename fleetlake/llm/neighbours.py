@@ -3,7 +3,7 @@
 A fast pseudo-rotation (sign flips and Hadamard transforms) sends each unit
 vector to the nearest of the signed axes, once for every table. A query probes
 the axes nearest to it in each table; all vectors found there are ranked by
-their exact distance.
+their exact distance. A query that finds too few of them looks everywhere.
 """
 
 from __future__ import annotations
@@ -73,6 +73,13 @@ def in_buckets(rows: DataFrame, tables: int, probes: int) -> DataFrame:
     return probed.select("id", "vector", ((size * tables + F.floor(F.col("place") / probes)) * 2 * size * 2 + F.col("axis")).alias("bucket"))
 
 
+def every_bucket(rows: DataFrame, tables: int) -> DataFrame:
+    """A row for each bucket of the first table, which together hold all vectors of a length."""
+    size = F.size("vector").cast("long")
+    first = size * tables * 2 * size * 2
+    return rows.select("id", "vector", F.explode(F.sequence(first, first + 4 * size - 1)).alias("bucket"))
+
+
 def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``nearest`` rows found for each query by Euclidean distance.
 
@@ -80,7 +87,8 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, table
     with the query's own id is no candidate. Null ids, and vectors that are
     null, zero or hold null or non-finite components, take no part; vectors
     meet only those of their own length. Repeated ids count once, with their
-    nearest vector.
+    nearest vector. Fewer than ``nearest`` rows come only where there are no
+    more candidates, and none from empty inputs.
     """
     good = F.col("id").isNotNull() & usable(F.col("vector"))
     rows = stored(in_buckets(vectors.where(good), tables, 1), "vector_buckets")
@@ -90,11 +98,6 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, table
     )
     parts = stored(parts, "bucket_parts")
     split = rows.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    asked = (
-        in_buckets(queries.where(good), tables, probes)
-        .join(parts, "bucket")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
 
     def closest(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -110,15 +113,25 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, table
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     keys = ["bucket", "part"]
-    candidates = (
-        asked.select("id", "vector", *keys)
-        .groupBy(*keys)
-        .cogroup(split.select("id", "vector", *keys).groupBy(*keys))
-        .applyInPandas(closest, "query_id long, vec_id long, score double")
-    )
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = candidates.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
+
+    def ranked(probed: DataFrame) -> DataFrame:
+        asked = probed.join(parts, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        candidates = (
+            asked.select("id", "vector", *keys)
+            .groupBy(*keys)
+            .cogroup(split.select("id", "vector", *keys).groupBy(*keys))
+            .applyInPandas(closest, "query_id long, vec_id long, score double")
+        )
+        found = candidates.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
+
+    queries = queries.where(good).select("id", "vector")
+    near = stored(ranked(in_buckets(queries, tables, probes)), "near_vectors")
+    full = near.where(F.col("rank") == nearest).select(F.col("query_id").alias("id"))
+    short = stored(queries.join(full, "id", "left_anti"), "short_queries")
+    rest = ranked(every_bucket(short, tables))
+    return near.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(*rest.columns).unionByName(rest)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
