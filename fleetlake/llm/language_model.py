@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -35,7 +36,9 @@ FREQUENT_WORDS = 20_000
 # A word with a larger share of the corpus has its pairs dealt out by both words.
 LARGE_SHARE = 0.001
 # Pairs that one task gets on average.
-TASK_PAIRS = 2_000_000
+TASK_PAIRS = 1_000_000
+# Counts that are packed together on their way to the tasks.
+TOLD_ROWS = 500_000
 END = b"\n"
 RARE_CONTEXT, CONTEXT_SHARE = 5.0, 0.5
 CACHED_WORDS = 200_000
@@ -106,7 +109,7 @@ def context_counts(counts: DataFrame) -> DataFrame:
 
 
 def asked_counts(sent: DataFrame, counts: DataFrame) -> DataFrame:
-    """(task, context, count) for the contexts that each task asks for."""
+    """Rows (task, told) with the counts of the contexts that each task asks for, many in one row."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -115,7 +118,28 @@ def asked_counts(sent: DataFrame, counts: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"task": np.repeat(frame["task"].to_numpy(np.int64), list(map(len, asked))), "context": np.concatenate(asked)})
 
     asked = sent.where("task is not null").select("task", "asked").mapInPandas(run, "task long, context long")
-    return asked.distinct().join(context_counts(counts), "context").select("task", "context", "count")
+    told = asked.distinct().join(context_counts(counts), "context").select("task", "context", "count")
+
+    def joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        task, context, count = (np.concatenate([b[i].to_numpy() for b in batches]) for i in range(3))
+        order = np.argsort(task, kind="stable")
+        tasks, starts = np.unique(task[order], return_index=True)
+        rows = [_packed(contexts=context[mine].astype(np.uint32), counts=_small(count[mine])) for mine in np.split(order, starts[1:])]
+        return pa.RecordBatch.from_pydict({"task": tasks, "told": pa.array(rows, pa.binary())})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            if len(batch):
+                held.append(batch)
+                rows += len(batch)
+            if rows >= TOLD_ROWS:
+                yield joined(held)
+                held, rows = [], 0
+        if held:
+            yield joined(held)
+
+    return told.mapInArrow(pack, "task long, told binary")
 
 
 def _packed(**arrays: np.ndarray) -> bytes:
@@ -273,20 +297,20 @@ def scored(docs: DataFrame) -> DataFrame:
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # All pairs of a task arrive together: they are counted first and scored then.
         by_task: dict[int, list[tuple[int, bytes]]] = {}
-        told = [np.zeros((3, 0), np.int64)]
+        told: dict[int, list[dict[str, np.ndarray]]] = {}
         for frame in frames:
-            counted = frame["context"].notna()
-            told.append(frame.loc[counted, ["task", "context", "count"]].to_numpy(np.int64).T)
-            frame = frame[~counted]
-            for task, batch, data in zip(frame["task"], frame["batch"], frame["data"]):
-                if pd.isna(task):
+            for task, batch, data, counted in zip(frame["task"], frame["batch"], frame["data"], frame["told"]):
+                if counted is not None:
+                    told.setdefault(int(task), []).append(_unpacked(counted))
+                elif pd.isna(task):
                     yield pd.DataFrame({"batch": [batch], "head": [True], "data": [data]})
                 else:
                     by_task.setdefault(int(task), []).append((batch, data))
-        owner, context, count = np.concatenate(told, axis=1)
         for task, held in by_task.items():
-            mine = owner == task
-            part = ModelPart([d for _, d in held], frequent.value, context[mine], count[mine], total, distinct)
+            known = told.pop(task, [])
+            context = np.concatenate([np.zeros(0, np.uint32), *(k["contexts"] for k in known)])
+            count = np.concatenate([np.zeros(0, np.int64), *(k["counts"] for k in known)])
+            part = ModelPart([d for _, d in held], frequent.value, context, count, total, distinct)
             for batch, data in held:
                 yield pd.DataFrame({"batch": [batch], "head": [False], "data": [part.sums(data)]})
 
