@@ -5,10 +5,10 @@ found without comparing all pairs: a fingerprint's 32 two-bit segments are
 mapped to their bit counts, and the Manhattan distance of two count vectors
 never exceeds the fingerprints' bit distance. Cut into ``max_bits + 3`` groups
 of segments, two linked vectors must agree wholly on three groups at least, so
-each vector goes to one grid cell for every three groups. A cell is split by
-which bits make up its counts, as linked fingerprints agree on those too. Only
-vectors that share a cell are compared: first by Manhattan distance, then bit
-by bit.
+each vector goes to one grid cell for every three groups. Only vectors that
+share a cell are compared: first by Manhattan distance, then bit by bit. Cells
+that hold many vectors are split by which bits make up the counts, as linked
+fingerprints agree wholly on three groups of those too.
 
 Families of near copies can fill a cell with so many fingerprints that their
 pairs would outgrow the input. Those are linked through midpoints instead: two
@@ -32,6 +32,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEGMENTS = 32
 SHARED_GROUPS = 3
+FULL_CELL = 64
 EVEN_BITS = 0x5555555555555555
 
 
@@ -88,18 +89,47 @@ def midpoint_links(points: DataFrame, max_bits: int) -> DataFrame:
     return linked.select("a", F.col("fingerprint").alias("b")).distinct()
 
 
-def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, crowd: int | None = None) -> DataFrame:
+def cells_over(cells: DataFrame, size: int) -> DataFrame:
+    """The cells (groups, cell) that hold more than ``size`` fingerprints."""
+    counts = cells.groupBy("groups", "cell").count()
+    return stored(counts.where(F.col("count") > size).drop("count"), "full_cells")
+
+
+def grid_cells(points: DataFrame, max_bits: int, full: int = FULL_CELL) -> DataFrame:
+    """(fingerprint, groups, cell): every cell of segment counts that a fingerprint lies in.
+
+    Cells of more than ``full`` fingerprints are replaced by cells of plain bits,
+    whose ``groups`` are numbered on from those of the counts.
+    """
+    masks = [F.lit(m) for m in cell_masks(max_bits)]
+
+    def placed(value: Column) -> Column:
+        return F.posexplode(F.array(*[value.bitwiseAND(m) for m in masks])).alias("groups", "cell")
+
+    cells = points.select("fingerprint", placed(segment_counts(F.col("fingerprint"))))
+    crowded = cells_over(cells, full)
+    if crowded.isEmpty():
+        return cells
+    bits = F.col("fingerprint").bitwiseAND(F.element_at(F.array(*masks), F.col("groups") + 1))
+    split = cells.join(crowded, ["groups", "cell"], "left_semi").select(
+        "fingerprint", (F.col("groups") + len(masks)).alias("groups"), bits.alias("cell")
+    )
+    return cells.join(crowded, ["groups", "cell"], "left_anti").select(*split.columns).unionByName(split)
+
+
+def fingerprint_links(
+    fingerprints: DataFrame, max_bits: int = MAX_BITS, crowd: int | None = None, full: int = FULL_CELL
+) -> DataFrame:
     """Pairs (a, b) of distinct values of ``fingerprint`` at most ``max_bits`` bits apart.
 
     They connect all values that near pairs connect. Every near pair is among
-    them, except within cells of over ``crowd`` values, by default the number of
-    midpoints that a value has to list.
+    them, except within cells that hold over ``crowd`` values even when split, by
+    default the number of midpoints that a value has to list.
     """
     crowd = 65 ** ((max_bits + 1) // 2) if crowd is None else crowd
     points = fingerprints.select("fingerprint").distinct()
-    masks = [F.col("fingerprint").bitwiseAND(F.lit(m)) for m in cell_masks(max_bits)]
-    cells = points.select("fingerprint", F.posexplode(F.array(*masks)).alias("groups", "cell"))
-    crowded = stored(cells.groupBy("groups", "cell").count().where(F.col("count") > crowd).drop("count"), "crowded_cells")
+    cells = grid_cells(points, max_bits, min(full, crowd))
+    crowded = cells_over(cells, crowd)
     some_crowded = not crowded.isEmpty()
     sparse = cells.join(crowded, ["groups", "cell"], "left_anti") if some_crowded else cells
     left, right = (sparse.withColumnRenamed("fingerprint", side) for side in "ab")

@@ -104,12 +104,13 @@ def test_simhash_groups(spark, docs):
     assert simhash.near_duplicate_groups(empty(spark)).count() == 0
 
 
-def test_links_equal_all_pairs(spark):
+@pytest.mark.parametrize("full", [0, 2, 64])
+def test_links_equal_all_pairs(spark, full):
     rng = random.Random(2)
     values = [rng.getrandbits(64) for _ in range(40)]
     values += [v ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 6))) for v in values for _ in range(3)]
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
-    got = simhash.fingerprint_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long")).distinct().collect()
+    got = simhash.fingerprint_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), full=full).distinct().collect()
     want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % (1 << 64)).bit_count() <= 4}
     assert {tuple(r) for r in got} == want
 
