@@ -63,16 +63,20 @@ ASSIST_DDL = {
 ASSIST_SOURCE = "ASSIST"
 
 
-def route_files(files: DataFrame, routes: dict[str, str] = LANDING_ROUTES) -> DataFrame:
-    """One row per (file, matching job); files matching no job get job null (quarantine)."""
+def matching_jobs(routes: dict[str, str] = LANDING_ROUTES) -> Column:
+    """Names of all jobs whose pattern ``file_path`` matches."""
     hits = []
     for job, pattern in routes.items():
         negate = pattern.startswith("~")
         rx = "(?i)" + (pattern[1:] if negate else pattern) + "$"
         m = F.col("file_path").rlike(rx)
         hits.append(F.when(~m if negate else m, F.lit(job)))
-    jobs = F.filter(F.array(*hits), lambda x: x.isNotNull())
-    return files.select("file_path", "length", F.explode_outer(jobs).alias("job"))
+    return F.filter(F.array(*hits), lambda x: x.isNotNull())
+
+
+def route_files(files: DataFrame, routes: dict[str, str] = LANDING_ROUTES) -> DataFrame:
+    """One row per (file, matching job); files matching no job get job null (quarantine)."""
+    return files.select("file_path", "length", F.explode_outer(matching_jobs(routes)).alias("job"))
 
 
 def load_date_from_path(path: Column, pattern: str = r"(?i)(\d{4})_(\d{2})_(\d{2})\.json$") -> tuple[Column, Column]:

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators.quality import batch_log, quarantine_blank
-from fleetlake.plans.landing import route_files
+from fleetlake.plans.landing import matching_jobs
+from fleetlake.sources.sinks import write_and_read
 from fleetlake.streaming.ingest import stamp_lineage
 
 WHOLE_FILE_DDL = "value STRING"
@@ -44,33 +46,34 @@ def ingest_routed(spark: SparkSession, landing_root: str, jobs: list[RoutedJob],
 
 
 def ingest_file_rows(stream: DataFrame, jobs: list[RoutedJob], target: str, checkpoint: str) -> None:
-    """Ingest a stream of whole files (file_path, length, content) into the routed jobs' tables."""
-    routes = {j.name: j.pattern for j in jobs}
+    """Ingest a stream of whole files (file_path, length, content) into the routed jobs' tables.
+
+    A batch is read once and kept sorted by job, so that a job scans its own
+    files only. Each job parses them once, into its stage table; the raw and
+    error tables and the log are made from that table.
+    """
+    jobs_of_file = matching_jobs({j.name: j.pattern for j in jobs})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_path", "length", "content").persist()
-        routed = route_files(files, routes).persist()
+        def store(df: DataFrame, table: str) -> DataFrame:
+            return write_and_read(df, f"{target}/{table}/batch_id={batch_id}")
+
+        routed = batch.select("file_path", "length", "content", F.explode_outer(jobs_of_file).alias("job"))
+        routed = routed.repartitionByRange("job", "file_path").persist()
         try:
-            routed.where(F.col("job").isNull()).write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")
-            logs = []
+            store(routed.where(F.col("job").isNull()).drop("content"), "quarantine")
+            errors, rows = [], []
             for job in jobs:
-                mine = files.join(routed.where(F.col("job") == job.name).select("file_path"), "file_path", "left_semi")
-                parsed = job.parse(mine)
-                parsed.write.mode("overwrite").parquet(f"{target}/{job.name}/stage/batch_id={batch_id}")
-                ok, bad, _ = quarantine_blank(parsed, job.required)
-                bad.write.mode("overwrite").parquet(f"{target}/{job.name}/errors/batch_id={batch_id}")
-                stamp_lineage(ok, job.source).write.mode("overwrite").parquet(f"{target}/{job.name}/raw/batch_id={batch_id}")
-                read = mine.select(F.lit(job.name).alias("batch"), "file_path")
-                errs = bad.select(F.lit(job.name).alias("batch"), "file_path")
-                rows = ok.select(F.lit(job.name).alias("batch"))
-                logs.append(batch_log(read, errs, rows).withColumn("batch_id", F.lit(batch_id)))
-            out = logs[0]
-            for lg in logs[1:]:
-                out = out.unionByName(lg)
-            out.write.mode("overwrite").parquet(f"{target}/batch_log/batch_id={batch_id}")
+                staged = store(job.parse(routed.where(F.col("job") == job.name).drop("job")), f"{job.name}/stage")
+                accepted, refused, _ = quarantine_blank(staged, job.required)
+                errors.append(store(refused, f"{job.name}/errors").select(F.lit(job.name).alias("batch"), "file_path"))
+                loaded = store(stamp_lineage(accepted, job.source), f"{job.name}/raw")
+                rows.append(loaded.select(F.lit(job.name).alias("batch")))
+            read = routed.where(F.col("job").isNotNull()).select(F.col("job").alias("batch"), "file_path")
+            log = batch_log(read, reduce(DataFrame.unionByName, errors), reduce(DataFrame.unionByName, rows))
+            store(log.withColumn("batch_id", F.lit(batch_id)), "batch_log")
         finally:
             routed.unpersist()
-            files.unpersist()
 
     q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
