@@ -90,31 +90,34 @@ def midpoint_links(points: DataFrame, max_bits: int) -> DataFrame:
 
 
 def cells_over(cells: DataFrame, size: int) -> DataFrame:
-    """The cells (groups, cell) that hold more than ``size`` fingerprints."""
-    counts = cells.groupBy("groups", "cell").count()
-    return stored(counts.where(F.col("count") > size).drop("count"), "full_cells")
+    """(groups, cell, count) of the cells that hold more than ``size`` fingerprints."""
+    return stored(cells.groupBy("groups", "cell").count().where(F.col("count") > size), "full_cells")
 
 
-def grid_cells(points: DataFrame, max_bits: int, full: int = FULL_CELL) -> DataFrame:
-    """(fingerprint, groups, cell): every cell of segment counts that a fingerprint lies in.
+def grid_cells(points: DataFrame, max_bits: int, full: int, crowd: int) -> tuple[DataFrame, DataFrame | None]:
+    """Every cell that a fingerprint lies in, and those over ``crowd`` fingerprints, None if there are none.
 
-    Cells of more than ``full`` fingerprints are replaced by cells of plain bits,
-    whose ``groups`` are numbered on from those of the counts.
+    Cells are keyed on segment counts. Those of more than ``full`` fingerprints
+    are replaced by cells of plain bits, whose ``groups`` are numbered on from
+    those of the counts.
     """
     masks = [F.lit(m) for m in cell_masks(max_bits)]
-
-    def placed(value: Column) -> Column:
-        return F.posexplode(F.array(*[value.bitwiseAND(m) for m in masks])).alias("groups", "cell")
-
-    cells = points.select("fingerprint", placed(segment_counts(F.col("fingerprint"))))
-    crowded = cells_over(cells, full)
-    if crowded.isEmpty():
-        return cells
+    counts = segment_counts(F.col("fingerprint"))
+    places = F.posexplode(F.array(*[counts.bitwiseAND(m) for m in masks])).alias("groups", "cell")
+    cells = points.select("fingerprint", places)
+    to_split = cells_over(cells, min(full, crowd))
+    largest = to_split.agg(F.max("count")).first()[0]
+    if largest is None:
+        return cells, None
+    is_full = F.col("count").isNotNull()
     bits = F.col("fingerprint").bitwiseAND(F.element_at(F.array(*masks), F.col("groups") + 1))
-    split = cells.join(crowded, ["groups", "cell"], "left_semi").select(
-        "fingerprint", (F.col("groups") + len(masks)).alias("groups"), bits.alias("cell")
+    cells = cells.join(to_split, ["groups", "cell"], "left").select(
+        "fingerprint",
+        F.when(is_full, F.col("groups") + len(masks)).otherwise(F.col("groups")).alias("groups"),
+        F.when(is_full, bits).otherwise(F.col("cell")).alias("cell"),
     )
-    return cells.join(crowded, ["groups", "cell"], "left_anti").select(*split.columns).unionByName(split)
+    crowded = cells_over(cells, crowd).drop("count") if largest > crowd else None
+    return cells, None if crowded is None or crowded.isEmpty() else crowded
 
 
 def fingerprint_links(
@@ -128,15 +131,13 @@ def fingerprint_links(
     """
     crowd = 65 ** ((max_bits + 1) // 2) if crowd is None else crowd
     points = fingerprints.select("fingerprint").distinct()
-    cells = grid_cells(points, max_bits, min(full, crowd))
-    crowded = cells_over(cells, crowd)
-    some_crowded = not crowded.isEmpty()
-    sparse = cells.join(crowded, ["groups", "cell"], "left_anti") if some_crowded else cells
+    cells, crowded = grid_cells(points, max_bits, full, crowd)
+    sparse = cells if crowded is None else cells.join(crowded, ["groups", "cell"], "left_anti")
     left, right = (sparse.withColumnRenamed("fingerprint", side) for side in "ab")
     manhattan = F.bit_count(segment_counts(F.col("a")).bitwiseXOR(segment_counts(F.col("b"))))
     near = (F.col("a") < F.col("b")) & (manhattan <= max_bits) & (distance("a", "b") <= max_bits)
     pairs = left.join(right, ["groups", "cell"]).where(near).select("a", "b")
-    if not some_crowded:
+    if crowded is None:
         return pairs
     members = cells.join(crowded, ["groups", "cell"], "left_semi").select("fingerprint").distinct()
     return pairs.unionByName(midpoint_links(members, max_bits))
