@@ -253,13 +253,14 @@ def _listed(spans: str) -> Column:
     )
 
 
+def _count_of(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts by pattern, a digest of the pattern spans, and all spans of every document."""
     rows = find_secrets(text_table(spark, tables_dir, "documents"))
-    counts = [
-        F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(KINDS[:3])
-    ]
+    counts = [_count_of("base", i).alias(f"n_{kind}") for i, kind in enumerate(KINDS[:3])]
     return rows.select(
         "doc.doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans")
     )

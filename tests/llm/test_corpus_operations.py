@@ -176,6 +176,14 @@ def test_secrets(spark):
     assert cleaned[301]["n_chars"] == len(cleaned[301]["text"])
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    # Credentials made up for this test.
+    texts = ["0123456789abcdef" * 2, "AKIAABCDEFGHIJKL", "AKIAABCDEFGHIJKL token=abcdefgh secret=ABCDEFGH", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    counts = secrets.secret_scan(spark, str(tmp_path)).select("doc_id", "n_assign", "n_access", "n_hex")
+    assert sorted(map(tuple, counts.collect())) == [(0, 0, 0, 1), (1, 0, 1, 0), (2, 2, 1, 0), (3, 0, 0, 0)]
+
+
 def test_random_tokens_are_told_from_words(spark):
     rng = random.Random(5)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
