@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetlake.llm.components import connected_components
-from fleetlake.llm.edit_walk import band_keys, bands_for, fingerprints, likeness, width_for
+from fleetlake.llm.edit_walk import (
+    band_keys,
+    bands_for,
+    fingerprints,
+    likeness,
+    links_among,
+    samples_at,
+    steps_apart,
+    width_for,
+)
 from fleetlake.llm.tables import small_batches, stored, text_or_empty, text_table
 
 LIKE = 0.8
-# Unlike members of a band are compared with each other up to so many; more get wider bands.
+# Members of a band that the first one leaves open are compared with each other up to so many; more get wider bands.
 CROWD = 200
 WIDER, WIDEST = 4, 16
 
@@ -48,51 +57,53 @@ def band_links(prints: DataFrame, least: float, width: int) -> tuple[DataFrame,
     """Links between fingerprints that agree on ``width`` sampled steps, and the ``prints`` left to wider bands.
 
     Each member of a band is compared with its smallest doc_id. Those under
-    ``least`` are compared among themselves, the smallest of them first, unless
-    the band holds a crowd of them.
+    ``least`` are compared among themselves and with the similar members that
+    can be like them: steps apart obey the triangle inequality, so members much
+    closer to the first than an unlike one can't be. Where that leaves a crowd,
+    its members go on to wider bands.
     """
 
     def keys(column: pd.Series) -> pd.Series:
         return column.map(lambda f: band_keys(f, bands_for(least, width), width))
 
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([likeness(x, y) for x, y in zip(a, b)], dtype="float64")
+    def compared(level: pd.Series, a: pd.Series, b: pd.Series) -> pd.DataFrame:
+        rows = [(likeness(x, y), steps_apart(x, y, n), (1 - least) * len(samples_at(x, n))) for n, x, y in zip(level, a, b)]
+        return pd.DataFrame(rows, columns=["likeness", "apart", "allowed"])
 
     def among(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for members in frame["members"]:
-                left = sorted((m["doc_id"], bytes(m["fingerprint"])) for m in members)
-                while left:
-                    (first, own), *others = left
-                    left = []
-                    for doc_id, other in others:
-                        like = likeness(own, other)
-                        if like < least:
-                            left.append((doc_id, other))
-                        elif doc_id > first:
-                            rows.append((doc_id, first, like))
+                rows += links_among([m["doc_id"] for m in members], [bytes(m["fingerprint"]) for m in members], least)
             yield pd.DataFrame(rows, columns=["doc_id", "copy_of", "likeness"])
 
-    exploded = prints.select("doc_id", F.explode(F.pandas_udf(keys, "array<binary>")("fingerprint")).alias("band"))
-    bands = exploded.select("doc_id", F.xxhash64("band").alias("band"))
-    # Few bands have several members; the others are dropped before anything is joined.
-    first = bands.groupBy("band").agg(F.min("doc_id").alias("copy_of"), F.max("doc_id").alias("last")).where("last > copy_of")
-    met = stored(bands.join(stored(first.drop("last"), "shared_bands"), "band").where("copy_of < doc_id"), "band_members")
-    both = met.select("doc_id", "copy_of").distinct().join(prints, "doc_id").join(
+    exploded = prints.select("doc_id", F.explode(F.pandas_udf(keys, "array<binary>")("fingerprint")).alias("key"))
+    level = F.conv(F.hex(F.substring("key", 1, 1)), 16, 10).cast("int")
+    bands = exploded.select("doc_id", F.xxhash64("key").alias("band"), level.alias("level"))
+    # Few bands have several members; the others are dropped before anything is compared.
+    shared = stored(bands.groupBy("band").count().where("count > 1").select("band"), "shared_bands")
+    first = F.min("doc_id").over(Window.partitionBy("band"))
+    members = bands.join(shared, "band", "left_semi").withColumn("copy_of", first).where("copy_of < doc_id")
+    members = stored(members, "band_members")
+    pair = ["level", "doc_id", "copy_of"]
+    both = members.select(pair).distinct().join(prints, "doc_id").join(
         prints.select(F.col("doc_id").alias("copy_of"), F.col("fingerprint").alias("other")), "copy_of"
     )
-    scored = both.select("doc_id", "copy_of", F.pandas_udf(alike, "double")("fingerprint", "other").alias("likeness"))
-    found = stored(scored.where(F.col("likeness") >= least), "near_links")
-    failed = stored(met.join(found, ["doc_id", "copy_of"], "left_anti").select("band", "doc_id"), "unlike_members")
-    sizes = failed.groupBy("band").count().where("count > 1")
-    several = failed.join(sizes, "band")
+    measures = F.pandas_udf(compared, "likeness double, apart long, allowed double")("level", "fingerprint", "other")
+    scored = stored(both.select(*pair, measures.alias("m")).select(*pair, "m.*"), "near_links")
+    found = scored.where(F.col("likeness") >= least)
+    failed = stored(members.join(scored.where(F.col("likeness") < least), pair).select("band", "doc_id", "apart", "allowed"), "unlike_members")
+    closest = failed.groupBy("band").agg(F.min("apart").alias("closest"), F.max("allowed").alias("most"))
+    kin = members.join(closest, "band").join(found, pair).where(F.col("apart") + F.greatest("allowed", "most") >= F.col("closest"))
+    open_members = stored(failed.select("band", "doc_id").unionByName(kin.select("band", "doc_id")), "open_members")
+    several = open_members.join(open_members.groupBy("band").count().where("count > 1"), "band")
     few = F.col("count") <= (CROWD if width < WIDEST else float("inf"))
     groups = (
         several.where(few).join(prints, "doc_id").groupBy("band").agg(F.collect_list(F.struct("doc_id", "fingerprint")).alias("members"))
     )
     crowded = prints.join(several.where(~few).select("doc_id").distinct(), "doc_id", "left_semi")
-    return found.unionByName(groups.select("members").mapInPandas(among, found.schema)), stored(crowded, "crowded_fingerprints")
+    links = found.select("doc_id", "copy_of", "likeness")
+    return links.unionByName(groups.select("members").mapInPandas(among, links.schema)), stored(crowded, "crowded_fingerprints")
 
 
 def near_links(prints: DataFrame, least: float = LIKE) -> DataFrame:

@@ -81,6 +81,79 @@ def likeness(a: bytes, b: bytes) -> float:
     return float((x[:shared] == y[:shared]).sum() / most) if most else 1.0
 
 
+def samples_at(fingerprint: bytes, level: int) -> np.ndarray:
+    """The sampled steps that remain at ``level``, which is the fingerprint's own or a coarser one."""
+    return np.frombuffer(fingerprint, np.uint8)[1 :: 1 << (level - fingerprint[0])]
+
+
+def steps_apart(a: bytes, b: bytes, level: int) -> int:
+    """How many steps sampled at ``level`` differ; those that only one text has count too."""
+    x, y = samples_at(a, level), samples_at(b, level)
+    shared = min(len(x), len(y))
+    return max(len(x), len(y)) - int((x[:shared] == y[:shared]).sum())
+
+
+class Lined:
+    """Fingerprints side by side, to compare one of them with many at once."""
+
+    def __init__(self, prints: list[bytes]):
+        self.prints = prints
+        self.levels = np.array([f[0] for f in prints])
+        self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def table(self, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """One row of samples for each fingerprint, filled up with -1, and the samples' number."""
+        if level not in self.tables:
+            rows = [samples_at(f, level) if f[0] <= level else np.zeros(0, np.uint8) for f in self.prints]
+            lengths = np.array(list(map(len, rows)))
+            table = np.full((len(rows), lengths.max()), -1, np.int16)
+            for line, row in zip(table, rows):
+                line[: len(row)] = row
+            self.tables[level] = table, lengths
+        return self.tables[level]
+
+    def likeness(self, one: int, others: np.ndarray) -> np.ndarray:
+        """``likeness`` of a fingerprint and each of ``others``, all given by their places."""
+        out = np.ones(len(others))
+        levels = np.maximum(self.levels[others], self.levels[one])
+        for level in np.unique(levels).tolist():
+            table, lengths = self.table(level)
+            own, mine = table[one, : lengths[one]], levels == level
+            most = np.maximum(lengths[others[mine]], len(own))
+            agree = (table[others[mine], : len(own)] == own).sum(axis=1)
+            out[mine] = np.where(most > 0, agree / np.maximum(most, 1), 1.0)
+        return out
+
+
+def links_among(ids: list[int], prints: list[bytes], least: float) -> list[tuple[int, int, float]]:
+    """(id, smaller id, likeness) of similar fingerprints, out of all pairs.
+
+    Where many are alike, not every pair is returned, but enough to join all
+    that are linked, and for each id the pair with its smallest similar one.
+    """
+    order = sorted(range(len(ids)), key=ids.__getitem__)
+    ids, lined = np.array(ids)[order], Lined([prints[i] for i in order])
+    links = []
+    left = np.arange(len(ids))
+    while len(left) > 1:
+        first, left = int(left[0]), left[1:]
+        like = lined.likeness(first, left)
+        near = like >= least
+        links += [(ids[i], ids[first], x) for i, x in zip(left[near], like[near])]
+        kin, left = left[near], left[~near]
+        tied = np.zeros(len(left), bool)
+        for one in kin.tolist() if len(left) else ():
+            # Those unlike the first may still be like one that is.
+            like = lined.likeness(one, left)
+            met = like >= least
+            wanted = met & ~tied
+            if met.any():
+                wanted[np.argmax(met)] = True
+            links += [(max(ids[i], ids[one]), min(ids[i], ids[one]), x) for i, x in zip(left[wanted], like[wanted])]
+            tied |= met
+    return [(int(a), int(b), float(x)) for a, b, x in links]
+
+
 def bands_for(least: float, width: int) -> int:
     """Bands of ``width`` steps needed for two fingerprints of likeness ``least`` to share one."""
     return ceil(log(MISSED) / log(1 - least**width))

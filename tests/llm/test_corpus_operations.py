@@ -234,6 +234,50 @@ def test_near_copies_behind_a_shared_opening(spark):
     assert groups == {i: i % 12 for i in range(24)}
 
 
+@pytest.mark.parametrize("crowd", [200, 1])
+def test_near_copies_of_near_copies_are_linked(spark, monkeypatch, crowd):
+    monkeypatch.setattr(edit_fingerprints, "CROWD", crowd)
+    monkeypatch.setattr(edit_fingerprints, "band_keys", lambda fingerprint, bands, width: [fingerprint[:1]])  # one band for all
+    rng = np.random.default_rng(2)
+    # Made-up fingerprints in chains: each differs from the one before in 15 of 100 steps, so only neighbours are similar.
+    rows = []
+    for chain in range(20):
+        steps = rng.integers(0, 250, 100)
+        for link, doc_id in enumerate((0, 2, 1, 3)):
+            steps[15 * link : 15 * link + 15] += 1
+            rows.append((4 * chain + doc_id, (bytes([3]) + bytes(steps.tolist())).hex()))
+    prints = dict(rows)
+    links = edit_fingerprints.near_links(spark.createDataFrame(rows, "doc_id long, fingerprint string")).collect()
+    assert {(r["doc_id"], r["copy_of"]) for r in links} == {(4 * c + a, 4 * c + b) for c in range(20) for a, b in ((2, 0), (2, 1), (3, 1))}
+    assert all(r["likeness"] == edit_fingerprints.likeness(*(bytes.fromhex(prints[r[c]]) for c in ("doc_id", "copy_of"))) for r in links)
+
+
+def test_links_in_one_band_equal_all_pairs():
+    rng = np.random.default_rng(3)
+    seeds = [rng.integers(0, 256, 130) for _ in range(3)]
+    prints = []
+    for i in range(150):
+        steps = np.where(rng.random(130) < rng.choice([0.02, 0.1, 0.2]), rng.integers(0, 256, 130), seeds[i % 3])
+        prints.append(bytes([4]) + bytes(steps[: rng.integers(60, 130)].tolist()) if i % 4 else bytes([5]) + bytes(steps[::2].tolist()))
+    ids = rng.permutation(150).tolist()
+    pairs = [(max(ids[i], ids[j]), min(ids[i], ids[j]), edit_fingerprints.likeness(prints[i], prints[j])) for i in range(150) for j in range(i)]
+    similar = {p for p in pairs if p[2] >= 0.8}
+    links = edit_fingerprints.links_among(ids, prints, 0.8)
+    assert set(links) <= similar
+
+    def groups(found):
+        root = list(range(150))
+        for _ in root:
+            for a, b, _like in found:
+                root[a] = root[b] = min(root[a], root[b])
+        return root
+
+    def smallest(found):
+        return {a: min(b for x, b, _like in found if x == a) for a, *_ in found}
+
+    assert groups(links) == groups(similar) and smallest(links) == smallest(similar)
+
+
 @pytest.mark.parametrize("crowd", [200, 2])
 def test_crowded_bands_find_the_same_groups(spark, monkeypatch, crowd):
     monkeypatch.setattr(edit_fingerprints, "CROWD", crowd)
