@@ -5,12 +5,13 @@ share: (c(u, v) + m(u) p(v)) / (c(u) + m(u)), where p(v) = (c(v) + 1) / (N + V +
 m(u) grows with the count of u.
 
 The model is never in one place. Texts are cut into words where they lie, and
-every pair goes to the task that its second word's hash names. That task counts
-the training pairs, builds its part of the model as a compact trie, and scores
-all pairs it was sent; sums for each text flow back. The counts of first words
-are sent to the tasks that hold pairs of them, except for the most frequent
-words, which every task knows. Pairs of very frequent
-words are dealt out by both words, so that no task gets a large share.
+every pair goes to the task that the hash of one of its words names. That task
+counts the training pairs, builds its part of the model as a compact trie, and
+scores all pairs it was sent; sums for each text flow back. Every task knows the
+counts of the most frequent words. A pair with one rarer word goes to that word's
+task, which counts it; a pair of two goes to the second word's, and only for these
+are counts of first words sent along. Pairs of very frequent words are dealt out
+by both words, so that no task gets a large share.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ class Frequent:
         hashes = np.array([word_hash(w) for w in words], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.counts = hashes[order], np.fromiter(words.values(), np.float64, len(words))[order]
-        self.large = self.hashes[self.counts > LARGE_SHARE * total]
+        self.large = LARGE_SHARE * total
         # Contexts are known by half their hash.
         self.contexts = (self.hashes >> np.uint64(32)).astype(np.uint32)
 
@@ -108,16 +110,8 @@ def context_counts(counts: DataFrame) -> DataFrame:
     return counts.select(F.pandas_udf(half, "long")("word").alias("context"), "count").groupBy("context").agg(F.sum("count").alias("count"))
 
 
-def asked_counts(sent: DataFrame, counts: DataFrame) -> DataFrame:
+def asked_counts(asked: DataFrame, counts: DataFrame) -> DataFrame:
     """Rows (task, told) with the counts of the contexts that each task asks for, many in one row."""
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            asked = [np.frombuffer(x, np.uint32).astype(np.int64) for x in frame["asked"]]
-            if asked:
-                yield pd.DataFrame({"task": np.repeat(frame["task"].to_numpy(np.int64), list(map(len, asked))), "context": np.concatenate(asked)})
-
-    asked = sent.where("task is not null").select("task", "asked").mapInPandas(run, "task long, context long")
     told = asked.distinct().join(context_counts(counts), "context").select("task", "context", "count")
 
     def joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -154,59 +148,91 @@ def _small(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max()) if len(values) else 0))
 
 
-def pairs_by_task(docs: DataFrame, frequent: Frequent, tasks: int) -> DataFrame:
-    """Rows (task, batch, pairs, asked), and one row (null, batch, documents, null) for every batch of documents.
+class TextPairs:
+    """The word pairs of a batch of texts, and the task that each pair goes to.
 
-    ``asked`` has the contexts whose counts not every task knows.
+    ``common`` marks known second words, ``rare`` pairs of two words that are not known.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def __init__(self, texts: pd.Series, known: WordHashes, frequent: Frequent, tasks: int):
+        # One text at a time, so that only one is held as separate words.
+        hashed = [known.hashes(t.encode("utf-8", "replace").lower().split() + [END]) for t in texts]
+        self.lengths = np.fromiter(map(len, hashed), np.int64, len(hashed))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.word = np.concatenate(hashed)
+        end = np.uint64(word_hash(END))
+        before = np.roll(self.word, 1)
+        before[self.starts] = end
+        self.count = frequent.count(self.word)
+        common = self.count > 0
+        common_before = np.roll(common, 1)
+        common_before[self.starts] = frequent.count(np.array([end]))[0] > 0
+        key = np.where(common & ~common_before, before, self.word)
+        large = np.flatnonzero(common_before & (self.count > frequent.large))
+        key[large] ^= before[large] * np.uint64(0x9E3779B97F4A7C15)
+        self.task = (key % np.uint64(tasks)).astype(np.min_scalar_type(tasks))
+        self.context = (before >> np.uint64(32)).astype(np.uint32)
+        self.common, self.rare = common, ~(common | common_before)
+
+
+def asked_contexts(docs: DataFrame, frequent: Broadcast, tasks: int) -> DataFrame:
+    """(task, context) of the first words whose counts a task can't know by itself."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
+        for frame in frames:
+            if len(frame):
+                pairs = TextPairs(frame["text"], known, frequent.value, tasks)
+                keys = np.unique(pairs.task[pairs.rare].astype(np.int64) << 32 | pairs.context[pairs.rare])
+                del pairs
+                yield pd.DataFrame({"task": keys >> 32, "context": keys & 0xFFFFFFFF})
+
+    return docs.select(text_or_empty(docs["text"]).alias("text")).mapInPandas(run, "task long, context long")
+
+
+def pairs_by_task(docs: DataFrame, frequent: Broadcast, tasks: int) -> DataFrame:
+    """Rows (task, batch, pairs), and one row (null, batch, documents) for every batch of documents."""
+
+    def cut(frame: pd.DataFrame, known: WordHashes, batch: int) -> pd.DataFrame:
+        pairs = TextPairs(frame["text"], known, frequent.value, tasks)
+        lengths, word, context = pairs.lengths, pairs.word, pairs.context
+        # Words whose counts are known here need no answer from a task.
+        base = np.add.reduceat(np.log10(pairs.count + 1), pairs.starts)
+        seen = np.add.reduceat(pairs.common.astype(np.int64), pairs.starts)
+        owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        training = ~frame["held_out"].to_numpy(bool)
+        order = np.argsort(pairs.task, kind="stable").astype(np.int32)
+        cuts = np.r_[0, np.cumsum(np.bincount(pairs.task, minlength=tasks))]
+        del pairs
+        rows = []
+        for i in np.flatnonzero(np.diff(cuts)).tolist():
+            mine = order[cuts[i] : cuts[i + 1]]
+            words, place = np.unique(word[mine], return_inverse=True)
+            contexts, ahead = np.unique(context[mine], return_inverse=True)
+            texts_held, counts = np.unique(owner[mine], return_counts=True)
+            rows.append((i, _packed(words=words, word=_small(place), contexts=contexts, context=_small(ahead),
+                                    texts=_small(texts_held), counts=_small(counts), training=training[texts_held])))
+        ids = frame["doc_id"].astype("Int64")
+        head = _packed(ids=ids.fillna(0).to_numpy(np.int64), missing=ids.isna().to_numpy(bool), training=training,
+                       lengths=lengths, base=base, known=seen)
+        return pd.DataFrame({"task": [None, *(r[0] for r in rows)], "batch": batch, "data": [head, *(r[1] for r in rows)]}).astype({"task": "Int64"})
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         part = TaskContext.get().partitionId() << 32
-        large = shared.value.large
-        common = np.sort(shared.value.contexts)
         for number, frame in enumerate(frames):
-            if not len(frame):
-                continue
-            # One text at a time, so that only one is held as separate words.
-            texts = [known.hashes(t.encode("utf-8", "replace").lower().split() + [END]) for t in frame["text"]]
-            lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-            word = np.concatenate(texts)
-            before = np.roll(word, 1)
-            before[np.cumsum(lengths) - lengths] = word_hash(END)
-            context = (before >> np.uint64(32)).astype(np.uint32)
-            mixed = word
-            if len(large):
-                at = np.minimum(np.searchsorted(large, word), len(large) - 1)
-                mixed = np.where(large[at] == word, word ^ (before * np.uint64(0x9E3779B97F4A7C15)), word)
-            task = (mixed % np.uint64(tasks)).astype(np.int64)
-            owner = np.repeat(np.arange(len(texts)), lengths)
-            training = ~frame["held_out"].to_numpy(bool)
-            order = np.argsort(task, kind="stable")
-            cuts = np.searchsorted(task[order], np.arange(tasks + 1))
-            rows = []
-            for i in range(tasks):
-                mine = order[cuts[i] : cuts[i + 1]]
-                if len(mine):
-                    words, place = np.unique(word[mine], return_inverse=True)
-                    contexts, ahead = np.unique(context[mine], return_inverse=True)
-                    texts_held, counts = np.unique(owner[mine], return_counts=True)
-                    asked = np.setdiff1d(contexts, common, assume_unique=True).tobytes()
-                    rows.append((i, _packed(words=words, word=_small(place), contexts=contexts, context=_small(ahead),
-                                            texts=_small(texts_held), counts=_small(counts), training=training[texts_held]), asked))
-            ids = frame["doc_id"].astype("Int64")
-            head = _packed(ids=ids.fillna(0).to_numpy(np.int64), missing=ids.isna().to_numpy(bool), training=training, lengths=lengths)
-            yield pd.DataFrame({"task": [None, *(r[0] for r in rows)], "batch": part + number, "data": [head, *(r[1] for r in rows)], "asked": [None, *(r[2] for r in rows)]}).astype({"task": "Int64"})
+            if len(frame):
+                yield cut(frame, known, part + number)
 
     rows = docs.select("doc_id", text_or_empty(docs["text"]).alias("text"), in_fold(docs["doc_id"], FOLDS, HELD_OUT_FOLD).alias("held_out"))
-    return rows.mapInPandas(run, "task long, batch long, data binary, asked binary")
+    return rows.mapInPandas(run, "task long, batch long, data binary")
 
 
 class ModelPart:
     """The counts and the trie of the pairs that one task holds.
 
-    ``contexts`` and ``context_counts`` have the counts that the task asked for.
+    ``contexts`` and ``context_counts`` have the counts that the task asked for;
+    those of its own words it finds itself.
     """
 
     def __init__(
@@ -238,8 +264,11 @@ class ModelPart:
 
     def weight(self, contexts: np.ndarray) -> np.ndarray:
         """m(u) of contexts."""
-        known = self.frequent.context_count(contexts)
-        return weight(np.where(known > 0, known, Frequent._of(self.contexts, self.context_counts, contexts)))
+        found = self.frequent.context_count(contexts)
+        own = (self.words >> np.uint64(32)).astype(np.uint32)
+        for keys, counts in ((self.contexts, self.context_counts), (own, self.counts)):
+            found = np.where(found > 0, found, Frequent._of(keys, counts, contexts))
+        return weight(found)
 
     @staticmethod
     def _added(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -252,7 +281,7 @@ class ModelPart:
         return word[first], context[first], np.add.reduceat(counts[order], first) if len(first) else np.zeros(0)
 
     def sums(self, data: bytes) -> bytes:
-        """For each text of a batch: model score, base score and known words over the pairs held here."""
+        """For each text of a batch: the model score of the pairs held here, base score and known words of the rarer words."""
         b = _unpacked(data)
         place = self.trie.words.find(b["words"])
         count = np.maximum(self.frequent.count(b["words"]), np.where(place >= 0, self.counts[place] if len(self.counts) else 0, 0))
@@ -266,13 +295,14 @@ class ModelPart:
         # Every word is a context once, so its own divisor is paid here.
         own = np.log10(count + weight(count))
         score = value[back] - own[b["word"]]
-        base = np.log10(count + 1)[b["word"]]
+        rarer = np.where(self.frequent.count(b["words"]) > 0, 0, count)
+        base = np.log10(rarer + 1)[b["word"]]
         starts = np.cumsum(b["counts"].astype(np.int64)) - b["counts"]
         return _packed(
             texts=b["texts"],
             score=np.add.reduceat(score, starts),
             base=np.add.reduceat(base, starts).astype(np.float64),
-            known=_small(np.add.reduceat((count > 0)[b["word"]].astype(np.int64), starts)),
+            known=_small(np.add.reduceat((rarer > 0)[b["word"]].astype(np.int64), starts)),
         )
 
 
@@ -316,7 +346,7 @@ def scored(docs: DataFrame) -> DataFrame:
 
     def collected(batch: pd.DataFrame) -> pd.DataFrame:
         head = _unpacked(batch["data"][batch["head"]].iloc[0])
-        sums = {k: np.zeros(len(head["ids"])) for k in ("score", "base", "known")}
+        sums = {"score": np.zeros(len(head["ids"])), "base": head["base"].copy(), "known": head["known"].astype(np.float64)}
         for data in batch["data"][~batch["head"]]:
             part = _unpacked(data)
             for k, values in sums.items():
@@ -335,8 +365,9 @@ def scored(docs: DataFrame) -> DataFrame:
 
     # Documents' own rows go anywhere; those of a task go to one partition.
     key = F.coalesce("task", F.col("batch"))
-    pairs = stored(pairs_by_task(docs, frequent.value, tasks), "word_pairs")
-    sent = pairs.drop("asked").unionByName(asked_counts(pairs, counts), allowMissingColumns=True)
+    # Cutting the texts twice costs less than keeping all pairs until the counts are there.
+    told = asked_counts(asked_contexts(docs, frequent, tasks), counts)
+    sent = pairs_by_task(docs, frequent, tasks).unionByName(told, allowMissingColumns=True)
     return (
         sent.repartition(tasks, key)
         .mapInPandas(score, "batch long, head boolean, data binary")

@@ -314,6 +314,13 @@ def test_language_model(spark, docs, monkeypatch, frequent_words):
     assert language_model.scored(empty(spark)).count() == 0
 
 
+def test_only_pairs_of_two_rarer_words_ask_for_counts(spark):
+    frequent = language_model.Frequent({b"the": 9, b"\n": 3}, 1_000_000)
+    docs = spark.createDataFrame([(1, "the owl the elk saw"), (3, "fox the")], "doc_id long, text string")
+    asked = language_model.asked_contexts(docs, spark.sparkContext.broadcast(frequent), 12).collect()
+    assert [r["context"] for r in asked] == [language_model.word_hash(b"elk") >> 32]
+
+
 def test_passages(spark):
     rng = random.Random(6)
     shared = made_up_text(rng, 60)
