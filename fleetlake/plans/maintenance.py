@@ -31,8 +31,9 @@ PURGE_SCOPE = ("2024-03-01 00:00:00", "2024-04-01 00:00:00")
 POINT_TIES = ["vehicle_id", "device_id", "source", "tzo", "latitude", "longitude", "too_gappy", "hard_brake", "hard_accel",
               "driving", "idle", "stopped", "night", "plausible"]
 SNAPSHOT_RETENTION_DAYS = 7
-# Size of a file of a clustered table.
-FILE_BYTES = 256 * 1024 * 1024
+# Size of a file of a clustered table. One task sorts the rows of a file, which
+# take many times the file's size in memory.
+FILE_BYTES = 32 * 1024 * 1024
 
 
 def _points_by_day(

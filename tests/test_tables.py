@@ -163,3 +163,8 @@ def test_file_count_follows_table_size(spark, small_dir, mid_dir):
     small, mid = (session.table(spark, d, "trip_points") for d in (small_dir, mid_dir))
     assert maintenance.files_for(mid, 20_000, 1) > 4 * maintenance.files_for(small, 20_000, 1)
     assert maintenance.files_for(small) == 8
+
+
+def test_no_task_sorts_a_large_file(spark):
+    two_gigabytes = spark.range(2**28)
+    assert maintenance.files_for(two_gigabytes) == 64
