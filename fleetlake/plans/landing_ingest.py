@@ -46,4 +46,4 @@ def ingest_landing_files_job(spark: SparkSession, tables_dir: str, target: str |
     schema = session.table(spark, tables_dir, "landing_files").schema
     files = table_stream(spark, f"{tables_dir.rstrip('/')}/landing_files.parquet", schema)
     ingest_file_rows(files, landing_jobs(), target, f"{target}_checkpoint")
-    return spark.read.parquet(f"{target}/batch_log")
+    return spark.read.parquet(f"{target}/batch_log").drop("load")

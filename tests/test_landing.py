@@ -152,6 +152,26 @@ def test_ingestion_of_all_landed_files(spark, request, tables, tmp_path):
     assert spark.read.parquet(f"{target}/batch_log").count() == len(log)
 
 
+def test_batches_are_loaded_together(spark, tmp_path):
+    # Made-up deliveries: three files of the table, one path in two of them.
+    report = '{"records": [{"partner_member_id": "m1", "live_status": "%s"}, {"live_status": "off"}]}'
+    names = [["a_2024_02_03.json"], ["b_2024_02_04.json", "c_2024_02_05.json"], ["a_2024_02_03.json"]]
+    for i, batch in enumerate(names):
+        rows = [(f"landing/home/live_systems/{n}", len(report), report % i) for n in batch]
+        df = spark.createDataFrame(rows, "file_path string, length long, content string").coalesce(1)
+        df.write.mode("append").parquet(str(tmp_path / "tables" / "landing_files.parquet"))
+    target = str(tmp_path / "landing")
+    log = landing_ingest.ingest_landing_files_job(spark, str(tmp_path / "tables"), target).collect()
+    assert sorted((r["batch"], r["files_read"], r["files_processed"], r["rows_loaded"]) for r in log) == [
+        ("home_live_systems", 1, 0, 1), ("home_live_systems", 1, 0, 1), ("home_live_systems", 2, 0, 2)
+    ]
+    assert len({r["batch_id"] for r in log}) == 3
+    raw = spark.read.parquet(f"{target}/home_live_systems/raw").collect()
+    assert {(r["batch_id"], r["file_path"].rpartition("/")[0]) for r in raw} == {(i, "landing/home/live_systems") for i in range(3)}
+    # One write for all batches.
+    assert len([f for f in os.listdir(f"{target}/home_live_systems/raw") if "=" in f]) == 1
+
+
 def test_quoted_line_breaks_and_bad_records(spark):
     from fleetlake.plans import landing
 
