@@ -334,6 +334,18 @@ def test_passages(spark):
     assert passages.repeated_passages(empty(spark)).count() == 0
 
 
+def test_seeds_are_matched_in_one_shuffle(spark):
+    rows = [(7, 5, 1), (7, 3, 9), (7, 3, 4), (8, 5, 2), (7, 9, 0)]
+    found = passages.matched(spark.createDataFrame(rows, "seed long, doc_id long, place int"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert sorted(map(tuple, found.collect())) == [(5, 1, 3, 4), (9, 0, 3, 4)]
+    # Runs of shared seeds stay within their text.
+    every = np.full(1 << 21, 2**64 - 1, np.uint64)
+    _, starts = passages.with_runs(np.arange(8), np.array([0] * 4 + [1] * 4), every)
+    assert starts.tolist() == [*range(8), 0, 1, 4, 5]
+
+
 def test_two_passages_with_unlike_words_between(spark):
     rng = random.Random(9)
     rows, want = [], set()
