@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,8 @@ from fleetlake.llm.edit_walk import (
 from fleetlake.llm.tables import small_batches, stored, text_or_empty, text_table
 
 LIKE = 0.8
-# Members of a band that the first one leaves open are compared with each other up to so many; more get wider bands.
-CROWD = 200
+# Up to so many members of a band are all compared with each other in one task.
+CROWD = 2000
 WIDER, WIDEST = 4, 16
 
 RESULT = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
@@ -53,38 +54,39 @@ def fingerprinted(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.pandas_udf(series, "string")(text_or_empty(docs["text"])).alias("fingerprint"))
 
 
-def band_links(prints: DataFrame, least: float, width: int) -> tuple[DataFrame, DataFrame]:
-    """Links between fingerprints that agree on ``width`` sampled steps, and the ``prints`` left to wider bands.
+def links_in_bands(members: DataFrame, prints: DataFrame, least: float) -> DataFrame:
+    """Links among all ``members`` (band, doc_id) of each band; a band lies in one task."""
+
+    def among(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, found = (column.to_pylist() for column in batch["members"].flatten().flatten())
+            ends = np.cumsum(batch["members"].value_lengths().to_numpy()).tolist()
+            links = {link for a, b in zip([0, *ends], ends) for link in links_among(ids[a:b], found[a:b], least)}
+            doc_id, copy_of, like = zip(*links) if links else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_id, pa.int64()), pa.array(copy_of, pa.int64()), pa.array(like, pa.float64())], ["doc_id", "copy_of", "likeness"]
+            )
+
+    groups = members.join(prints, "doc_id").groupBy("band").agg(F.collect_list(F.struct("doc_id", "fingerprint")).alias("members"))
+    return groups.select("members").mapInArrow(among, "doc_id long, copy_of long, likeness double")
+
+
+def crowd_links(members: DataFrame, prints: DataFrame, least: float, last: bool) -> tuple[DataFrame, DataFrame]:
+    """Links in bands of many ``members`` (band, level, doc_id), and the ``prints`` left to wider bands.
 
     Each member of a band is compared with its smallest doc_id. Those under
     ``least`` are compared among themselves and with the similar members that
     can be like them: steps apart obey the triangle inequality, so members much
     closer to the first than an unlike one can't be. Where that leaves a crowd,
-    its members go on to wider bands.
+    its members go on to wider bands, unless these are the ``last``.
     """
 
-    def keys(column: pd.Series) -> pd.Series:
-        return column.map(lambda f: band_keys(f, bands_for(least, width), width))
-
     def compared(level: pd.Series, a: pd.Series, b: pd.Series) -> pd.DataFrame:
         rows = [(likeness(x, y), steps_apart(x, y, n), (1 - least) * len(samples_at(x, n))) for n, x, y in zip(level, a, b)]
         return pd.DataFrame(rows, columns=["likeness", "apart", "allowed"])
 
-    def among(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for members in frame["members"]:
-                rows += links_among([m["doc_id"] for m in members], [bytes(m["fingerprint"]) for m in members], least)
-            yield pd.DataFrame(rows, columns=["doc_id", "copy_of", "likeness"])
-
-    exploded = prints.select("doc_id", F.explode(F.pandas_udf(keys, "array<binary>")("fingerprint")).alias("key"))
-    level = F.conv(F.hex(F.substring("key", 1, 1)), 16, 10).cast("int")
-    bands = exploded.select("doc_id", F.xxhash64("key").alias("band"), level.alias("level"))
-    # Few bands have several members; the others are dropped before anything is compared.
-    shared = stored(bands.groupBy("band").count().where("count > 1").select("band"), "shared_bands")
     first = F.min("doc_id").over(Window.partitionBy("band"))
-    members = bands.join(shared, "band", "left_semi").withColumn("copy_of", first).where("copy_of < doc_id")
-    members = stored(members, "band_members")
+    members = stored(members.withColumn("copy_of", first).where("copy_of < doc_id"), "band_members")
     pair = ["level", "doc_id", "copy_of"]
     both = members.select(pair).distinct().join(prints, "doc_id").join(
         prints.select(F.col("doc_id").alias("copy_of"), F.col("fingerprint").alias("other")), "copy_of"
@@ -97,13 +99,32 @@ def band_links(prints: DataFrame, least: float, width: int) -> tuple[DataFrame,
     kin = members.join(closest, "band").join(found, pair).where(F.col("apart") + F.greatest("allowed", "most") >= F.col("closest"))
     open_members = stored(failed.select("band", "doc_id").unionByName(kin.select("band", "doc_id")), "open_members")
     several = open_members.join(open_members.groupBy("band").count().where("count > 1"), "band")
-    few = F.col("count") <= (CROWD if width < WIDEST else float("inf"))
-    groups = (
-        several.where(few).join(prints, "doc_id").groupBy("band").agg(F.collect_list(F.struct("doc_id", "fingerprint")).alias("members"))
-    )
+    few = F.lit(True) if last else F.col("count") <= CROWD
     crowded = prints.join(several.where(~few).select("doc_id").distinct(), "doc_id", "left_semi")
-    links = found.select("doc_id", "copy_of", "likeness")
-    return links.unionByName(groups.select("members").mapInPandas(among, links.schema)), stored(crowded, "crowded_fingerprints")
+    links = found.select("doc_id", "copy_of", "likeness").unionByName(links_in_bands(several.where(few).select("band", "doc_id"), prints, least))
+    return links, stored(crowded, "crowded_fingerprints")
+
+
+def band_links(prints: DataFrame, least: float, width: int) -> tuple[DataFrame, DataFrame | None]:
+    """Links between fingerprints that agree on ``width`` sampled steps, and the ``prints`` left to wider bands, if any.
+
+    All members of a band are compared in one task, except in bands of more than ``CROWD``.
+    """
+
+    def keys(column: pd.Series) -> pd.Series:
+        return column.map(lambda f: band_keys(f, bands_for(least, width), width))
+
+    exploded = prints.select("doc_id", F.explode(F.pandas_udf(keys, "array<binary>")("fingerprint")).alias("key"))
+    level = F.conv(F.hex(F.substring("key", 1, 1)), 16, 10).cast("int")
+    bands = exploded.select("doc_id", F.xxhash64("key").alias("band"), level.alias("level"))
+    # Few bands have several members; the others are dropped before anything is compared.
+    shared = stored(bands.groupBy("band").count().where("count > 1"), "shared_bands")
+    small, large = (bands.join(shared.where(rows).select("band"), "band", "left_semi") for rows in (F.col("count") <= CROWD, F.col("count") > CROWD))
+    links = links_in_bands(small.select("band", "doc_id"), prints, least)
+    if shared.where(F.col("count") > CROWD).isEmpty():
+        return links, None
+    found, crowded = crowd_links(large, prints, least, last=width == WIDEST)
+    return links.unionByName(found), None if crowded.isEmpty() else crowded
 
 
 def near_links(prints: DataFrame, least: float = LIKE) -> DataFrame:
@@ -118,12 +139,10 @@ def near_links(prints: DataFrame, least: float = LIKE) -> DataFrame:
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct_fingerprints")
     same = prints.join(distinct.withColumnRenamed("doc_id", "copy_of"), "fingerprint").where("copy_of < doc_id")
     links = same.select("doc_id", "copy_of", F.lit(1.0).alias("likeness"))
-    width = width_for(least, distinct.count())
-    while width <= WIDEST:
-        found, distinct = band_links(distinct, least, width)
+    width, left = width_for(least, distinct.count()), distinct
+    while left is not None:
+        found, left = band_links(left, least, width)
         links = links.unionByName(found)
-        if width == WIDEST or distinct.isEmpty():
-            break
         width = min(width + WIDER, WIDEST)
     return links.distinct()
 

@@ -252,6 +252,19 @@ def test_near_copies_of_near_copies_are_linked(spark, monkeypatch, crowd):
     assert all(r["likeness"] == edit_fingerprints.likeness(*(bytes.fromhex(prints[r[c]]) for c in ("doc_id", "copy_of"))) for r in links)
 
 
+def test_a_band_of_hundreds_is_searched_once(spark, monkeypatch):
+    widths, search = [], edit_fingerprints.band_links
+    monkeypatch.setattr(edit_fingerprints, "band_keys", lambda fingerprint, bands, width: [fingerprint[:1]])  # one band for all
+    monkeypatch.setattr(edit_fingerprints, "band_links", lambda prints, least, width: widths.append(width) or search(prints, least, width))
+    # Made-up fingerprints: 150 unlike ones, and a near copy of each.
+    steps = np.random.default_rng(4).integers(0, 250, (150, 100))
+    copies = steps + (np.arange(100) < 10)
+    rows = [(i, (bytes([3]) + bytes(row.tolist())).hex()) for i, row in enumerate([*steps, *copies])]
+    links = edit_fingerprints.near_links(spark.createDataFrame(rows, "doc_id long, fingerprint string")).collect()
+    assert {tuple(r) for r in links} == {(150 + i, i, 0.9) for i in range(150)}
+    assert len(widths) == 1
+
+
 def test_links_in_one_band_equal_all_pairs():
     rng = np.random.default_rng(3)
     seeds = [rng.integers(0, 256, 130) for _ in range(3)]
