@@ -17,7 +17,10 @@ by both words, so that no task gets a large share.
 from __future__ import annotations
 
 import pickle
+from array import array
+from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.elias_fano import PairTrie
-from fleetlake.llm.tables import WORD, in_fold, small_batches, stored, text_or_empty, text_table
+from fleetlake.llm.tables import in_fold, small_batches, stored, text_or_empty, text_table
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 # So many of the most frequent words have known counts in every task.
@@ -51,24 +54,42 @@ def word_hash(word: bytes) -> int:
 
 
 class WordHashes(dict[bytes, int]):
-    """Hashes of the words met so far, forgotten when there are too many."""
+    """The words met so far, each with its place in ``hashes``."""
+
+    def __init__(self):
+        self.hashes = array("Q")
 
     def __missing__(self, word: bytes) -> int:
-        found = self[word] = word_hash(word)
-        return found
+        self.hashes.append(word_hash(word))
+        place = self[word] = len(self)
+        return place
 
-    def hashes(self, words: list[bytes]) -> np.ndarray:
+    def shrink(self) -> None:
+        """Forget all words if there are too many."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+            self.hashes = array("Q")
 
 
 def training_counts(docs: DataFrame) -> DataFrame:
     """(word, count) in the training texts of ``docs``, A-Z in lower case."""
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    texts = docs.where(~in_fold("doc_id", FOLDS, HELD_OUT_FOLD)).select(F.translate(text_or_empty(), upper, lower).alias("text"))
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
-    return words.groupBy("word").count()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update(text.as_py().lower().split())
+            if len(counts) > CACHED_WORDS:
+                yield rows(counts)
+                counts.clear()
+        yield rows(counts)
+
+    def rows(counts: Counter[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.binary()), "count": pa.array(counts.values(), pa.int64())})
+
+    texts = docs.where(~in_fold("doc_id", FOLDS, HELD_OUT_FOLD)).select(text_or_empty(docs["text"]).cast("binary").alias("text"))
+    words = texts.mapInArrow(count, "word binary, count long").select(F.col("word").cast("string").alias("word"), "count")
+    return words.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 class Frequent:
@@ -155,23 +176,24 @@ class TextPairs:
     """
 
     def __init__(self, texts: pd.Series, known: WordHashes, frequent: Frequent, tasks: int):
+        known.shrink()
         # One text at a time, so that only one is held as separate words.
-        hashed = [known.hashes(t.encode("utf-8", "replace").lower().split() + [END]) for t in texts]
-        self.lengths = np.fromiter(map(len, hashed), np.int64, len(hashed))
+        placed = [np.fromiter(map(known.__getitem__, [*t.encode("utf-8", "replace").lower().split(), END]), np.int32) for t in texts]
+        self.lengths = np.fromiter(map(len, placed), np.int64, len(placed))
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.word = np.concatenate(hashed)
-        end = np.uint64(word_hash(END))
-        before = np.roll(self.word, 1)
-        before[self.starts] = end
-        self.count = frequent.count(self.word)
-        common = self.count > 0
-        common_before = np.roll(common, 1)
-        common_before[self.starts] = frequent.count(np.array([end]))[0] > 0
-        key = np.where(common & ~common_before, before, self.word)
-        large = np.flatnonzero(common_before & (self.count > frequent.large))
-        key[large] ^= before[large] * np.uint64(0x9E3779B97F4A7C15)
+        # Words and those before them are places in ``hashes`` and ``counts``.
+        self.word = np.concatenate(placed)
+        self.before = np.roll(self.word, 1)
+        self.before[self.starts] = known[END]
+        self.hashes = np.array(known.hashes, np.uint64)
+        self.counts = frequent.count(self.hashes)
+        is_common = self.counts > 0
+        common, common_before = is_common[self.word], is_common[self.before]
+        key = self.hashes[np.where(common & ~common_before, self.before, self.word)]
+        large = np.flatnonzero(common_before & (self.counts > frequent.large)[self.word])
+        key[large] ^= self.hashes[self.before[large]] * np.uint64(0x9E3779B97F4A7C15)
         self.task = (key % np.uint64(tasks)).astype(np.min_scalar_type(tasks))
-        self.context = (before >> np.uint64(32)).astype(np.uint32)
+        self.contexts = (self.hashes >> np.uint64(32)).astype(np.uint32)
         self.common, self.rare = common, ~(common | common_before)
 
 
@@ -183,7 +205,7 @@ def asked_contexts(docs: DataFrame, frequent: Broadcast, tasks: int) -> DataFram
         for frame in frames:
             if len(frame):
                 pairs = TextPairs(frame["text"], known, frequent.value, tasks)
-                keys = np.unique(pairs.task[pairs.rare].astype(np.int64) << 32 | pairs.context[pairs.rare])
+                keys = np.unique(pairs.task[pairs.rare].astype(np.int64) << 32 | pairs.contexts[pairs.before[pairs.rare]])
                 del pairs
                 yield pd.DataFrame({"task": keys >> 32, "context": keys & 0xFFFFFFFF})
 
@@ -195,9 +217,9 @@ def pairs_by_task(docs: DataFrame, frequent: Broadcast, tasks: int) -> DataFrame
 
     def cut(frame: pd.DataFrame, known: WordHashes, batch: int) -> pd.DataFrame:
         pairs = TextPairs(frame["text"], known, frequent.value, tasks)
-        lengths, word, context = pairs.lengths, pairs.word, pairs.context
+        lengths, word, before, hashes, half = pairs.lengths, pairs.word, pairs.before, pairs.hashes, pairs.contexts
         # Words whose counts are known here need no answer from a task.
-        base = np.add.reduceat(np.log10(pairs.count + 1), pairs.starts)
+        base = np.add.reduceat(np.log10(pairs.counts + 1)[word], pairs.starts)
         seen = np.add.reduceat(pairs.common.astype(np.int64), pairs.starts)
         owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         training = ~frame["held_out"].to_numpy(bool)
@@ -208,9 +230,9 @@ def pairs_by_task(docs: DataFrame, frequent: Broadcast, tasks: int) -> DataFrame
         for i in np.flatnonzero(np.diff(cuts)).tolist():
             mine = order[cuts[i] : cuts[i + 1]]
             words, place = np.unique(word[mine], return_inverse=True)
-            contexts, ahead = np.unique(context[mine], return_inverse=True)
+            contexts, ahead = np.unique(before[mine], return_inverse=True)
             texts_held, counts = np.unique(owner[mine], return_counts=True)
-            rows.append((i, _packed(words=words, word=_small(place), contexts=contexts, context=_small(ahead),
+            rows.append((i, _packed(words=hashes[words], word=_small(place), contexts=half[contexts], context=_small(ahead),
                                     texts=_small(texts_held), counts=_small(counts), training=training[texts_held])))
         ids = frame["doc_id"].astype("Int64")
         head = _packed(ids=ids.fillna(0).to_numpy(np.int64), missing=ids.isna().to_numpy(bool), training=training,
@@ -228,6 +250,41 @@ def pairs_by_task(docs: DataFrame, frequent: Broadcast, tasks: int) -> DataFrame
     return rows.mapInPandas(run, "task long, batch long, data binary")
 
 
+class TaskPairs:
+    """The pairs of several batches, each different one once.
+
+    ``pairs`` are sorted and join a word's place in ``words`` with the context.
+    """
+
+    def __init__(self, batches: list[dict[str, np.ndarray]]):
+        self.texts = [b["texts"] for b in batches]
+        self.words, place = np.unique(np.concatenate([b["words"] for b in batches]), return_inverse=True)
+        places = np.split(place.astype(np.uint64) << np.uint64(32), np.cumsum([len(b["words"]) for b in batches])[:-1])
+        keys = np.concatenate([p[b["word"]] | b["contexts"][b["context"]] for p, b in zip(places, batches)])
+        self.pairs, back = np.unique(keys, return_inverse=True)
+        self.back = back.astype(np.int32)
+        lengths = np.concatenate([b["counts"] for b in batches]).astype(np.int64)
+        self.starts = np.cumsum(lengths) - lengths
+        training = np.repeat(np.concatenate([b["training"] for b in batches]), lengths)
+        self.counts = np.bincount(self.back[training], minlength=len(self.pairs))
+
+    def word_and_context(self) -> tuple[np.ndarray, np.ndarray]:
+        return (self.pairs >> np.uint64(32)).astype(np.int64), self.pairs.astype(np.uint32)
+
+
+def task_pairs(batches: list[bytes]) -> Iterator[TaskPairs]:
+    """The packed batches of a task, joined up to about ``TASK_PAIRS`` pairs."""
+    held, size = [], 0
+    for data in batches:
+        held.append(_unpacked(data))
+        size += len(held[-1]["word"])
+        if size >= TASK_PAIRS:
+            yield TaskPairs(held)
+            held, size = [], 0
+    if held:
+        yield TaskPairs(held)
+
+
 class ModelPart:
     """The counts and the trie of the pairs that one task holds.
 
@@ -236,25 +293,17 @@ class ModelPart:
     """
 
     def __init__(
-        self, batches: list[bytes], frequent: Frequent, contexts: np.ndarray, context_counts: np.ndarray, total: int, distinct: int
+        self, held: list[TaskPairs], frequent: Frequent, contexts: np.ndarray, context_counts: np.ndarray, total: int, distinct: int
     ):
         self.frequent = frequent
         order = np.argsort(contexts)
         self.contexts, self.context_counts = contexts[order].astype(np.uint32), context_counts[order].astype(np.float64)
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        held = 0
-        for data in batches:
-            b = _unpacked(data)
-            train = np.repeat(b["training"], b["counts"])
-            keys = b["word"][train].astype(np.uint64) << np.uint64(32) | b["context"][train]
-            pairs, counts = np.unique(keys, return_counts=True)
-            words, contexts = b["words"][(pairs >> np.uint64(32)).astype(np.int64)], b["contexts"][(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-            found.append((words, contexts, counts))
-            held += len(words)
-            if held > 4 * TASK_PAIRS:  # repeated pairs of many batches are added up early
-                found = [self._added(found)]
-                held = -2 * len(found[0][0])
-        word, context, counts = self._added(found)
+        found = []
+        for part in held:
+            seen = part.counts > 0
+            place, context = part.word_and_context()
+            found.append((part.words[place[seen]], context[seen], part.counts[seen]))
+        word, context, counts = found[0] if len(found) == 1 else self._added(found)
         self.words, place = np.unique(word, return_inverse=True)
         known = frequent.count(self.words)
         self.counts = np.where(known > 0, known, np.bincount(place, weights=counts, minlength=len(self.words)))
@@ -267,43 +316,37 @@ class ModelPart:
         found = self.frequent.context_count(contexts)
         own = (self.words >> np.uint64(32)).astype(np.uint32)
         for keys, counts in ((self.contexts, self.context_counts), (own, self.counts)):
-            found = np.where(found > 0, found, Frequent._of(keys, counts, contexts))
+            left = np.flatnonzero(found == 0)
+            found[left] = Frequent._of(keys, counts, contexts[left])
         return weight(found)
 
     @staticmethod
     def _added(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if not found:
-            return np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0)
         word, context, counts = (np.concatenate(x) for x in zip(*found))
         order = np.lexsort([context, word])
         word, context = word[order], context[order]
         first = np.flatnonzero(np.r_[len(word) > 0, (word[1:] != word[:-1]) | (context[1:] != context[:-1])][: len(word)])
         return word[first], context[first], np.add.reduceat(counts[order], first) if len(first) else np.zeros(0)
 
-    def sums(self, data: bytes) -> bytes:
-        """For each text of a batch: the model score of the pairs held here, base score and known words of the rarer words."""
-        b = _unpacked(data)
-        place = self.trie.words.find(b["words"])
-        count = np.maximum(self.frequent.count(b["words"]), np.where(place >= 0, self.counts[place] if len(self.counts) else 0, 0))
-        keys = b["word"].astype(np.uint64) << np.uint64(32) | b["context"]
-        pairs, back = np.unique(keys, return_inverse=True)
-        w, c = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        contexts = b["contexts"][c]
-        unseen = np.log10(self.weight(contexts) * (count[w] + 1) / self.norm)
-        stored_value = self.trie.lookup(place[w], contexts)
-        value = np.where(np.isnan(stored_value), unseen, stored_value)
+    def sums(self, held: TaskPairs) -> list[bytes]:
+        """For each text of each batch: the model score of the pairs held here, base score and known words of the rarer words."""
+        place = self.trie.words.find(held.words)
+        frequent = self.frequent.count(held.words)
+        count = np.maximum(frequent, np.where(place >= 0, self.counts[place] if len(self.counts) else 0, 0))
+        word, context = held.word_and_context()
+        value = self.trie.lookup(place[word], context)
+        unseen = np.flatnonzero(np.isnan(value))
+        value[unseen] = np.log10(self.weight(context[unseen]) * (count[word[unseen]] + 1) / self.norm)
         # Every word is a context once, so its own divisor is paid here.
-        own = np.log10(count + weight(count))
-        score = value[back] - own[b["word"]]
-        rarer = np.where(self.frequent.count(b["words"]) > 0, 0, count)
-        base = np.log10(rarer + 1)[b["word"]]
-        starts = np.cumsum(b["counts"].astype(np.int64)) - b["counts"]
-        return _packed(
-            texts=b["texts"],
-            score=np.add.reduceat(score, starts),
-            base=np.add.reduceat(base, starts).astype(np.float64),
-            known=_small(np.add.reduceat((rarer > 0)[b["word"]].astype(np.int64), starts)),
-        )
+        value -= np.log10(count + weight(count))[word]
+        rarer = np.where(frequent > 0, 0, count)
+        of_pairs = {"score": value, "base": np.log10(rarer + 1)[word], "known": (rarer > 0).astype(np.int64)[word]}
+        cuts = np.cumsum(list(map(len, held.texts)))[:-1]
+        sums = {k: np.split(np.add.reduceat(values[held.back], held.starts), cuts) for k, values in of_pairs.items()}
+        return [
+            _packed(texts=texts, score=score, base=base, known=_small(known))
+            for texts, score, base, known in zip(held.texts, sums["score"], sums["base"], sums["known"])
+        ]
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -340,9 +383,12 @@ def scored(docs: DataFrame) -> DataFrame:
             known = told.pop(task, [])
             context = np.concatenate([np.zeros(0, np.uint32), *(k["contexts"] for k in known)])
             count = np.concatenate([np.zeros(0, np.int64), *(k["counts"] for k in known)])
-            part = ModelPart([d for _, d in held], frequent.value, context, count, total, distinct)
-            for batch, data in held:
-                yield pd.DataFrame({"batch": [batch], "head": [False], "data": [part.sums(data)]})
+            pairs = list(task_pairs([data for _, data in held]))
+            part = ModelPart(pairs, frequent.value, context, count, total, distinct)
+            batches = iter([batch for batch, _ in held])
+            for some in pairs:
+                sums = part.sums(some)
+                yield pd.DataFrame({"batch": list(islice(batches, len(sums))), "head": False, "data": sums})
 
     def collected(batch: pd.DataFrame) -> pd.DataFrame:
         head = _unpacked(batch["data"][batch["head"]].iloc[0])

@@ -334,6 +334,23 @@ def test_only_pairs_of_two_rarer_words_ask_for_counts(spark):
     assert [r["context"] for r in asked] == [language_model.word_hash(b"elk") >> 32]
 
 
+@pytest.mark.parametrize("task_pairs, parts", [(1_000_000, 1), (1, 4)])
+def test_pairs_that_batches_repeat_are_held_once(monkeypatch, task_pairs, parts):
+    monkeypatch.setattr(language_model, "TASK_PAIRS", task_pairs)
+    # One made-up text with the pairs (5, 7), (9, 8) and (5, 7), in four batches.
+    words, contexts, places = np.array([9, 5], np.uint64), np.array([8, 7], np.uint32), np.array([1, 0, 1])
+    batch = language_model._packed(
+        words=words, word=places, contexts=contexts, context=places, texts=np.array([0]), counts=np.array([3]), training=np.array([True])
+    )
+    held = list(language_model.task_pairs([batch] * 4))
+    assert [len(h.pairs) for h in held] == [2] * parts and sum(h.counts for h in held).tolist() == [8, 4]
+    model = language_model.ModelPart(held, language_model.Frequent({}, 12), np.zeros(0), np.zeros(0), total=12, distinct=2)
+    sums = [language_model._unpacked(data) for h in held for data in model.sums(h)]
+    m, n = language_model.RARE_CONTEXT, 15
+    want = 2 * log10((8 + m * 9 / n) / (8 + language_model.weight(8))) + log10((4 + m * 5 / n) / (4 + language_model.weight(4)))
+    assert len(sums) == 4 and all(s["score"] == pytest.approx([want], abs=0.002) and s["known"] == [3] for s in sums)
+
+
 def test_passages(spark):
     rng = random.Random(6)
     shared = made_up_text(rng, 60)
